@@ -74,9 +74,14 @@ RECORD_COLUMNS = [
 
 def record_aggregates(obs: DataFrame) -> DataFrame:
     """One pass of dated extremes per station (all but the wettest day)."""
+    return obs.groupBy("station_id").agg(*record_exprs())
+
+
+def record_exprs() -> list[Column]:
+    """Dated extremes as aggregate expressions over rows carrying ``local_date``."""
     d = F.col("local_date")
     strikes = F.when(F.col("lightning_strike_count") > 0, F.col("lightning_strike_count"))
-    return obs.groupBy("station_id").agg(
+    return [
         argmin(d, F.col("dateTime")).alias("first_date"),
         argmax(F.struct(F.col("outTemp").alias("v"), d.alias("d")), F.col("outTemp")).alias("r_max_t"),
         argmin(F.struct(F.col("outTemp").alias("v"), d.alias("d")), F.col("outTemp")).alias("r_min_t"),
@@ -87,10 +92,10 @@ def record_aggregates(obs: DataFrame) -> DataFrame:
         argmax(F.struct(F.col("UV").alias("v"), d.alias("d")), F.col("UV")).alias("r_uv"),
         argmax(F.struct(F.col("pm10_0").alias("v"), d.alias("d")), F.col("pm10_0")).alias("r_pm"),
         argmax(F.struct(strikes.alias("v"), d.alias("d")), strikes).alias("r_ls"),
-    )
+    ]
 
 
-def record_fields(agg: DataFrame) -> list[Column]:
+def record_fields() -> list[Column]:
     uv = truncate(F.col("r_uv.v"))
     pm = truncate(F.col("r_pm.v"))
     return [
@@ -113,7 +118,7 @@ def record_fields(agg: DataFrame) -> list[Column]:
 
 def all_time_records(obs: DataFrame) -> DataFrame:
     """Dated all-time records per station, including the wettest local day."""
-    records = record_aggregates(obs).select(*record_fields(None))
+    records = record_aggregates(obs).select(*record_fields())
     wettest = wettest_days(daily_rain(obs), 1).select(
         "station_id", F.col("rain_mm").alias("wettest_day_rain"), F.col("local_date").alias("wettest_day"))
     return records.join(wettest, "station_id", "left").select(RECORD_COLUMNS)
