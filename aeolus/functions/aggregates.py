@@ -26,3 +26,13 @@ def newest(value: Column, time: Column | None = None, where: Column | None = Non
     time = F.col("dateTime") if time is None else time
     cond = value.isNotNull() if where is None else where
     return F.max_by(value, F.when(cond, time))
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum of doubles that does not depend on row order.
+
+    Each value is taken exactly to 18 decimal places and added as a decimal,
+    so every partitioning and engine gets the same total before it is turned
+    back into a double (and then converted and rounded for reports).
+    """
+    return F.sum(value.cast("decimal(38,18)")).cast("double")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeolus.functions.aggregates import argmax, argmin, newest
+from aeolus.functions.aggregates import argmax, argmin, exact_sum, newest
 from aeolus.functions.compass import compass16, compass16_up, compass8
 from aeolus.functions.ratings import comfort_rating, feels_like, particulate_rating, uv_risk
 from aeolus.functions.rounding import round_even, truncate
@@ -26,7 +26,7 @@ def station_ids(stations: DataFrame, obs: DataFrame) -> DataFrame:
 
 def rain_24h(obs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rain in mm (half-even, 2 places) per station over the given rows; 0 when none."""
-    sums = obs.groupBy("station_id").agg(F.sum("rain").alias("rain"))
+    sums = obs.groupBy("station_id").agg(exact_sum(F.col("rain")).alias("rain"))
     return ids.join(sums, "station_id", "left").select(
         "station_id",
         round_even(inches_to_mm(F.coalesce(F.col("rain"), F.lit(0.0))), 2).alias("rain_24h_mm"))
@@ -38,7 +38,7 @@ def summary_24h(obs: DataFrame, ids: DataFrame) -> DataFrame:
         F.max("outTemp").alias("max_t"), F.min("outTemp").alias("min_t"),
         F.max("windGust").alias("max_g"),
         argmax(F.col("windDir"), F.col("windGust")).alias("gust_dir"),
-        F.sum("rain").alias("rain"))
+        exact_sum(F.col("rain")).alias("rain"))
     return ids.join(agg, "station_id", "left").select(
         "station_id",
         round_even(f_to_c(F.col("max_t")), 1).alias("max_temp_c"),
@@ -52,7 +52,7 @@ def daily_rain(obs: DataFrame) -> DataFrame:
     """Positive rain per station and local date, with the last wet instant; dry days absent."""
     return (obs.filter(F.col("rain") > 0)
             .groupBy("station_id", "local_date")
-            .agg(inches_to_mm(F.sum("rain")).alias("rain_mm"), F.max("ts").alias("last_wet")))
+            .agg(inches_to_mm(exact_sum(F.col("rain"))).alias("rain_mm"), F.max("ts").alias("last_wet")))
 
 
 def wettest_days(daily: DataFrame, k: int = 1) -> DataFrame:
@@ -212,7 +212,7 @@ def live_card(card_rows: DataFrame, rain_rows: DataFrame) -> DataFrame:
     latest = card_rows.groupBy("station_id").agg(
         F.max_by(F.struct(*fields), F.col("dateTime")).alias("r"),
         newest(F.col("outTemp")).alias("last_t"))
-    rain = rain_rows.groupBy("station_id").agg(F.sum("rain").alias("rain"))
+    rain = rain_rows.groupBy("station_id").agg(exact_sum(F.col("rain")).alias("rain"))
     strikes = F.coalesce(F.col("r.lightning_strike_count"), F.lit(0.0)).cast("bigint")
     uv_index = F.coalesce(F.floor(F.col("r.UV") + 0.5), F.lit(0)).cast("bigint")
     return latest.join(rain, "station_id", "left").select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeolus.functions.aggregates import argmax
+from aeolus.functions.aggregates import argmax, exact_sum
 from aeolus.functions.compass import compass16
 from aeolus.functions.rounding import round_even, truncate
 from aeolus.functions.timezones import local_date, week_start, zone_or_default
@@ -65,7 +65,7 @@ def weekly_aggregates(obs: DataFrame) -> DataFrame:
         F.avg("barometer").alias("a_avg_p"),
         F.max("windGust").alias("a_max_g"), F.avg("windSpeed").alias("a_avg_ws"),
         argmax(F.col("windDir"), F.col("windGust")).alias("a_gust_dir"),
-        F.sum("rain").alias("a_rain"),
+        exact_sum(F.col("rain")).alias("a_rain"),
         F.max(uv).alias("a_max_uv"),
         F.avg(F.when(F.col("is_daylight"), uv)).alias("a_day_uv"),
         F.avg(uv).alias("a_all_uv"),

@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeolus.functions.aggregates import argmax, newest
+from aeolus.functions.aggregates import argmax, exact_sum, newest
 from aeolus.functions.ratings import comfort_rating, feels_like, uv_risk
 from aeolus.functions.rounding import round_even
 from aeolus.functions.compass import compass16
@@ -123,7 +123,7 @@ def stream_summary_24h(spark: SparkSession, data_dir: str, out_dir: str | None =
     agg = rows.groupBy("station_id", F.window("ts", "24 hours", "1 hour").alias("w")).agg(
         F.max("outTemp").alias("max_t"), F.min("outTemp").alias("min_t"),
         F.max("windGust").alias("max_g"), argmax(F.col("windDir"), F.col("windGust")).alias("gust_dir"),
-        F.sum("rain").alias("rain"))
+        exact_sum(F.col("rain")).alias("rain"))
 
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select(
