@@ -123,11 +123,21 @@ def week_calendar(stations: DataFrame, as_of_epoch: int, weeks: int) -> DataFram
             .select("station_id", "k", "week_start"))
 
 
-def history_calendar(agg: DataFrame) -> DataFrame:
-    """Every week from each station's first to its last week with readings."""
-    span = agg.groupBy("station_id").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
-    return (span.withColumn("week_start", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))))
-            .select("station_id", "week_start"))
+def with_empty_weeks(agg: DataFrame) -> DataFrame:
+    """Week aggregates plus an all-null row for every week between a station's weeks.
+
+    Each week row is followed by the weeks missing before the station's next
+    week (``lead`` over the station's own weekly rows, a small window), so
+    the whole span from first to last week is covered without a self-join.
+    """
+    w = Window.partitionBy("station_id").orderBy("week_start")
+    gap = F.coalesce(F.datediff(F.lead("week_start").over(w), F.col("week_start")) / 7 - 1, F.lit(0))
+    value_cols = [c for c in agg.columns if c not in ("station_id", "week_start")]
+    spread = (agg.withColumn("_gap", gap.cast("int"))
+              .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_gap")))))
+    return spread.select(
+        "station_id", F.date_add("week_start", F.col("_i") * 7).alias("week_start"),
+        *[F.when(F.col("_i") == 0, F.col(c)).alias(c) for c in value_cols])
 
 
 def summaries_for(calendar: DataFrame, agg: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def weekly_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly summary of every local week of every station's history, empty weeks included."""
     use_utc(spark)
     agg = W.weekly_aggregates(weekly_observations(spark, data_dir))
-    return W.summaries_for(W.history_calendar(agg), agg).select(W.WEEKLY_COLUMNS)
+    return W.weekly_fields(W.with_empty_weeks(agg)).select(W.WEEKLY_COLUMNS)
 
 
 def weekly_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_version_path(base: str) -> str:
     """A fresh, never-before-used folder name under ``base`` for a new table version."""
     return os.path.join(base, f"v-{uuid.uuid4().hex}")
+
+
+def materialise(spark: SparkSession, df):
+    """Cut lineage by writing ``df`` as a Parquet table under the checkpoint folder.
+
+    Used where a job reads an expensive intermediate result more than once
+    (for example several model fits, or a fill that joins a table with its own
+    per-block summary): the written table is read instead of recomputing it,
+    and a lost executor only costs re-reading files, not the whole lineage.
+    """
+    path = new_version_path(os.path.join(checkpoint_dir(spark), "tables"))
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
