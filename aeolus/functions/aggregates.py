@@ -36,3 +36,8 @@ def exact_sum(value: Column) -> Column:
     back into a double (and then converted and rounded for reports).
     """
     return F.sum(value.cast("decimal(38,18)")).cast("double")
+
+
+def exact_avg(value: Column) -> Column:
+    """Mean of the non-null doubles, from an order-independent sum (see ``exact_sum``)."""
+    return exact_sum(value) / F.count(value)

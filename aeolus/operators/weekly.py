@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeolus.functions.aggregates import argmax, exact_sum
+from aeolus.functions.aggregates import argmax, exact_avg, exact_sum
 from aeolus.functions.compass import compass16
 from aeolus.functions.rounding import round_even, truncate
 from aeolus.functions.timezones import local_date, week_start, zone_or_default
@@ -58,20 +58,20 @@ def weekly_aggregates(obs: DataFrame) -> DataFrame:
     uv = F.col("UV")
     return obs.groupBy("station_id", "week_start").agg(
         F.min("outTemp").alias("a_min_t"), F.max("outTemp").alias("a_max_t"),
-        F.avg("outTemp").alias("a_avg_t"),
+        exact_avg(F.col("outTemp")).alias("a_avg_t"),
         F.min("outHumidity").alias("a_min_h"), F.max("outHumidity").alias("a_max_h"),
-        F.avg("outHumidity").alias("a_avg_h"),
+        exact_avg(F.col("outHumidity")).alias("a_avg_h"),
         F.min("barometer").alias("a_min_p"), F.max("barometer").alias("a_max_p"),
-        F.avg("barometer").alias("a_avg_p"),
-        F.max("windGust").alias("a_max_g"), F.avg("windSpeed").alias("a_avg_ws"),
+        exact_avg(F.col("barometer")).alias("a_avg_p"),
+        F.max("windGust").alias("a_max_g"), exact_avg(F.col("windSpeed")).alias("a_avg_ws"),
         argmax(F.col("windDir"), F.col("windGust")).alias("a_gust_dir"),
         exact_sum(F.col("rain")).alias("a_rain"),
         F.max(uv).alias("a_max_uv"),
-        F.avg(F.when(F.col("is_daylight"), uv)).alias("a_day_uv"),
-        F.avg(uv).alias("a_all_uv"),
+        exact_avg(F.when(F.col("is_daylight"), uv)).alias("a_day_uv"),
+        exact_avg(uv).alias("a_all_uv"),
         F.max("lightning_strike_count").alias("a_max_ls"),
         F.sum("lightning_strike_count").alias("a_sum_ls"),
-        F.max("pm10_0").alias("a_max_pm"), F.avg("pm10_0").alias("a_avg_pm"),
+        F.max("pm10_0").alias("a_max_pm"), exact_avg(F.col("pm10_0")).alias("a_avg_pm"),
     )
 
 
