@@ -28,6 +28,9 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))
+                                        and getattr(v, "ndim", 0) > 0):
+        return [_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v)]
     if isinstance(v, pd.Timestamp):
         return v.tz_convert(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if hasattr(v, "item"):
