@@ -117,11 +117,68 @@ def record_fields() -> list[Column]:
 
 
 def all_time_records(obs: DataFrame) -> DataFrame:
-    """Dated all-time records per station, including the wettest local day."""
-    records = record_aggregates(obs).select(*record_fields())
-    wettest = wettest_days(daily_rain(obs), 1).select(
-        "station_id", F.col("rain_mm").alias("wettest_day_rain"), F.col("local_date").alias("wettest_day"))
-    return records.join(wettest, "station_id", "left").select(RECORD_COLUMNS)
+    """Dated all-time records per station, including the wettest local day.
+
+    One scan, two aggregation levels: each (station, local date) first keeps
+    its own extremes (with the reading time for tie-breaks) and its rain
+    total; the per-station level then picks across days. The first level is
+    keyed finely, so a station with a third of all readings is spread over
+    its days, and the second level sees one small row per station-day.
+    """
+    d = F.col("local_date")
+    strikes = F.when(F.col("lightning_strike_count") > 0, F.col("lightning_strike_count"))
+
+    def best(fields: dict, measure: Column, lowest: bool = False) -> Column:
+        payload = F.struct(*[c.alias(n) for n, c in fields.items()], F.col("dateTime").alias("t"))
+        return (argmin if lowest else argmax)(payload, measure)
+
+    daily = obs.groupBy("station_id", "local_date").agg(
+        exact_sum(F.when(F.col("rain") > 0, F.col("rain"))).alias("wet"),
+        best({"v": F.col("outTemp")}, F.col("outTemp")).alias("mx"),
+        best({"v": F.col("outTemp")}, F.col("outTemp"), lowest=True).alias("mn"),
+        best({"v": F.col("outHumidity"), "temp": F.col("outTemp")}, F.col("outHumidity")).alias("hum"),
+        best({"v": F.col("windGust"), "dir": F.col("windDir")}, F.col("windGust")).alias("gust"),
+        best({"v": F.col("UV")}, F.col("UV")).alias("uv"),
+        best({"v": F.col("pm10_0")}, F.col("pm10_0")).alias("pm"),
+        best({"v": strikes}, strikes).alias("ls"),
+    )
+
+    def across_days(name: str, lowest: bool = False) -> Column:
+        v, t = F.col(f"{name}.v"), F.col(f"{name}.t")
+        payload = F.struct(F.col(name).alias("r"), d.alias("d"))
+        if lowest:
+            return F.min_by(payload, F.when(v.isNotNull(), F.struct(v, t)))
+        return F.max_by(payload, F.when(v.isNotNull(), F.struct(v, -t)))
+
+    day_num = F.datediff(d, F.lit("1970-01-01"))
+    per_station = daily.groupBy("station_id").agg(
+        F.min(d).alias("first_date"),
+        across_days("mx").alias("r_max_t"), across_days("mn", lowest=True).alias("r_min_t"),
+        across_days("hum").alias("r_hum"), across_days("gust").alias("r_gust"),
+        across_days("uv").alias("r_uv"), across_days("pm").alias("r_pm"), across_days("ls").alias("r_ls"),
+        F.max_by(F.struct(F.col("wet").alias("v"), d.alias("d")),
+                 F.when(F.col("wet").isNotNull(), F.struct(F.col("wet"), -day_num))).alias("r_wet"),
+    )
+    uv = truncate(F.col("r_uv.r.v"))
+    pm = truncate(F.col("r_pm.r.v"))
+    return per_station.select(
+        "station_id", "first_date",
+        round_even(f_to_c(F.col("r_max_t.r.v")), 1).alias("max_temp"), F.col("r_max_t.d").alias("max_temp_date"),
+        round_even(f_to_c(F.col("r_min_t.r.v")), 1).alias("min_temp"), F.col("r_min_t.d").alias("min_temp_date"),
+        truncate(F.col("r_hum.r.v")).alias("max_humidity"),
+        round_even(f_to_c(F.col("r_hum.r.temp")), 1).alias("max_humidity_temp"),
+        F.col("r_hum.d").alias("max_humidity_date"),
+        round_even(mph_to_kmh(F.col("r_gust.r.v")), 1).alias("max_gust"),
+        compass16(F.col("r_gust.r.dir")).alias("max_gust_direction"),
+        F.col("r_gust.d").alias("max_gust_date"),
+        round_even(inches_to_mm(F.col("r_wet.v")), 1).alias("wettest_day_rain"),
+        F.col("r_wet.d").alias("wettest_day"),
+        uv.alias("max_uv"), uv_risk(uv).alias("max_uv_risk"), F.col("r_uv.d").alias("max_uv_date"),
+        pm.alias("max_pm10"),
+        F.when(pm.isNotNull(), particulate_rating(pm)).alias("max_pm10_rating"),
+        F.col("r_pm.d").alias("max_pm10_date"),
+        truncate(F.col("r_ls.r.v")).alias("max_strikes"), F.col("r_ls.d").alias("max_strikes_date"),
+    )
 
 
 def training_days(obs: DataFrame, ids: DataFrame) -> DataFrame:
