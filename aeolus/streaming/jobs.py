@@ -41,9 +41,14 @@ from aeolus.sources.tables import MEASURES, SCHEMAS, read_stations, read_table
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A stream of the rows of ``<data_dir>/<table>.parquet`` (and files landing beside it)."""
+    """A stream of a table's files in ``data_dir``.
+
+    The table's first file is ``<table>.parquet``; later deliveries land
+    beside it as ``<table>-<anything>.parquet`` and are picked up by the next
+    micro-batch.
+    """
     return (spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}.parquet")
+            .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
             .option("maxFilesPerTrigger", 64)
             .parquet(data_dir))
 

@@ -99,3 +99,25 @@ def test_stream_snapshots_equal_batch_choice(spark, sf001):
 def test_training_set_counts(spark, sf001):
     got = models.training_set(spark, sf001, min_rows=100).collect()
     assert all(r.eligible == (r.labelled_rows >= 100) for r in got)
+
+
+def test_stream_restart_adds_late_rows_once(spark, sf001, tmp_path):
+    import shutil
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    shutil.copy(os.path.join(sf001, "archive.parquet"), folder / "archive.parquet")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    first = streams.stream_series(spark, str(folder), out_dir=out, checkpoint=cp)
+    n_first = first.count()
+    base = spark.read.parquet(str(folder / "archive.parquet"))
+    # A late delivery: rows shifted a year back (new keys) plus exact repeats of old rows.
+    late = base.limit(40).withColumn("dateTime", F.col("dateTime") - 365 * 86400).unionByName(base.limit(25))
+    late.coalesce(1).write.parquet(str(tmp_path / "late"))
+    part = [p for p in os.listdir(tmp_path / "late") if p.endswith(".parquet")][0]
+    shutil.copy(tmp_path / "late" / part, folder / "archive-late.parquet")
+    second = streams.stream_series(spark, str(folder), out_dir=out, checkpoint=cp)
+    keys = second.select("station_id", "dateTime")
+    assert keys.count() == keys.distinct().count()
+    expected = spark.read.parquet(str(folder / "archive.parquet"), str(folder / "archive-late.parquet")) \
+        .select("station_id", "dateTime").distinct().count()
+    assert second.count() == expected and expected > n_first
