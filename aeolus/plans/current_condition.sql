@@ -3,7 +3,8 @@ WITH docs AS (
   SELECT DISTINCT doc_id, station_id, fetched_at, payload FROM feed_docs
   WHERE feed = 'condition' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
     AND fetched_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
-newest AS (SELECT station_id, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id FROM docs GROUP BY station_id),
+newest AS (SELECT station_id, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id FROM docs
+  WHERE station_id IS NOT NULL GROUP BY station_id),
 p AS (
   SELECT d.station_id, d.doc_id, d.fetched_at,
     json_extract(payload, '$.current.condition.code') AS code_j,

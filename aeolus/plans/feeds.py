@@ -23,11 +23,15 @@ def _as_of_ts(as_of: str) -> Column:
 def newest_documents(docs: DataFrame, keys: list[str], as_of: str | None = None) -> DataFrame:
     """Per key, the newest document (greatest fetched_at, then doc_id) at or before as_of.
 
+    Documents whose key is null belong to no station or source and are skipped.
+
     Only the winning ``doc_id`` travels through the aggregation; payloads are
     picked up afterwards by a semi join, so large documents are never shuffled
     for the choice.
     """
     cand = docs if as_of is None else docs.filter(F.col("fetched_at") <= _as_of_ts(as_of))
+    for k in keys:
+        cand = cand.filter(F.col(k).isNotNull())
     pick = cand.groupBy(*keys).agg(F.max_by("doc_id", F.struct("fetched_at", "doc_id")).alias("doc_id"))
     return cand.join(pick.select("doc_id"), "doc_id", "left_semi")
 
