@@ -57,6 +57,14 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
     ``zone`` the rows carry ``tz`` and ``ts`` (the instant).
     """
     raw = read_table(spark, data_dir, "archive")
+    if "local_date" in raw.columns:
+        # The archive is stored partitioned by station-local date (as the
+        # ingest job writes it): bound the dates too, so whole partitions are
+        # skipped. Local dates lie within a day of the UTC date of an instant.
+        if since is not None:
+            raw = raw.filter(F.col("local_date") >= F.date_sub(F.to_date(F.timestamp_seconds(F.lit(since))), 1))
+        if until is not None:
+            raw = raw.filter(F.col("local_date") <= F.date_add(F.to_date(F.timestamp_seconds(F.lit(until))), 1))
     if since is not None:
         raw = raw.filter(F.col("dateTime") > since if since_exclusive else F.col("dateTime") >= since)
     if until is not None:

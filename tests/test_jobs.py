@@ -121,3 +121,20 @@ def test_stream_restart_adds_late_rows_once(spark, sf001, tmp_path):
     expected = spark.read.parquet(str(folder / "archive.parquet"), str(folder / "archive-late.parquet")) \
         .select("station_id", "dateTime").distinct().count()
     assert second.count() == expected and expected > n_first
+
+
+def test_reports_prune_an_ingested_archive(spark, sf001, tmp_path):
+    import shutil
+    from aeolus.plans import summaries
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("stations", "feed_docs"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    summaries.archive_ingest(spark, sf001, out_dir=str(folder / "archive.parquet"))
+    again = summaries.archive_ingest(spark, sf001, out_dir=str(folder / "archive.parquet"))
+    assert again.count() == spark.read.parquet(os.path.join(sf001, "archive.parquet")) \
+        .dropDuplicates(["station_id", "dateTime"]).count()
+    df = weekly.weekly_stats(spark, str(folder))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(local_date" in plan
+    assert_same(df.toPandas(), weekly.weekly_stats(spark, sf001).toPandas(), ["station_id", "week_start"])
