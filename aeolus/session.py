@@ -30,6 +30,10 @@ def build_session(master: str | None = None, app_name: str = "aeolus",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (one key per reading for de-duplication) can outgrow
+        # executor memory; RocksDB keeps it on local disk with memory caching.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
