@@ -138,3 +138,25 @@ def test_reports_prune_an_ingested_archive(spark, sf001, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(local_date" in plan
     assert_same(df.toPandas(), weekly.weekly_stats(spark, sf001).toPandas(), ["station_id", "week_start"])
+
+
+def test_store_import_rules(spark, tmp_path):
+    # Store documents made up for the test: a repeated date key, NaN, a non-object record,
+    # a bad key, an older save, and a truncated newest save for a second station.
+    docs = [
+        (1, 10, "2024-01-01 00:00:00",
+         '{"2024-05-01": {"predicted_max_temp": 20.0, "ai_forecast": "Rain"}, "2024-05-02": 7,'
+         ' "2024-05-01": {"predicted_max_temp": 21.5, "predicted_mean_temp": NaN},'
+         ' "not-a-date": {"predicted_max_temp": 1.0}, "2024-02-30": {"predicted_max_temp": 1.0}}'),
+        (2, 10, "2023-01-01 00:00:00", '{"2023-01-01": {"predicted_max_temp": 5.0}}'),
+        (3, 11, "2024-01-01 00:00:00", '{"2024-05-01": {"predicted_max_temp": 5.0}'),
+        (4, 11, "2023-01-01 00:00:00", '{"2023-01-01": {"predicted_max_temp": 5.0}}'),
+    ]
+    spark.createDataFrame(docs, "doc_id bigint, station_id bigint, saved_at string, payload string") \
+        .withColumn("saved_at", F.to_timestamp("saved_at")) \
+        .write.parquet(str(tmp_path / "forecast_docs.parquet"))
+    rows = forecasts.forecast_store_import(spark, str(tmp_path)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.station_id, str(r.date), r.model, r.predicted_max_temp, r.predicted_mean_temp, r.ai_forecast) == \
+        (10, "2024-05-01", "daily", 21.5, None, None)
