@@ -160,3 +160,18 @@ def test_store_import_rules(spark, tmp_path):
     r = rows[0]
     assert (r.station_id, str(r.date), r.model, r.predicted_max_temp, r.predicted_mean_temp, r.ai_forecast) == \
         (10, "2024-05-01", "daily", 21.5, None, None)
+
+
+def test_weekly_cache_replaces_only_its_weeks(spark, sf001, tmp_path):
+    table = str(tmp_path / "weekly")
+    weekly.weekly_cache_build(spark, sf001, table_dir=table)
+    first = spark.read.parquet(table).toPandas()
+    weekly.weekly_cache_build(spark, sf001, table_dir=table)
+    second = spark.read.parquet(table).toPandas()
+    key = ["station_id", "week_start"]
+    assert len(first) == len(second)
+    assert_same(second, first, key)
+    weekly.weekly_cache_build(spark, sf001, as_of="2024-12-01T00:00:00Z", table_dir=table)
+    third = spark.read.parquet(table)
+    weeks = {str(r.week_start) for r in third.select("week_start").distinct().collect()}
+    assert {str(w)[:10] for w in first["week_start"]} <= weeks and len(weeks) == 6
