@@ -26,11 +26,6 @@ def local_date(ts: Column, tz: Column) -> Column:
     return F.to_date(F.from_utc_timestamp(ts, tz))
 
 
-def local_epoch(ts: Column, tz: Column) -> Column:
-    """Seconds of the station's wall clock since 1970-01-01 00:00 (no zone)."""
-    return F.unix_seconds(F.from_utc_timestamp(ts, tz))
-
-
 def utc_offset_text(ts: Column, tz: Column) -> Column:
     """The zone's UTC offset at ``ts`` as ``+hh:mm``."""
     offset = F.unix_seconds(F.from_utc_timestamp(ts, tz)) - F.unix_seconds(ts)

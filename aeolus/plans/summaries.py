@@ -19,8 +19,7 @@ RECORD_MEASURES = ["outTemp", "outHumidity", "windGust", "windDir", "rain", "UV"
 
 
 def _ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive_ids = read_table(spark, data_dir, "archive").select("station_id")
-    return read_stations(spark, data_dir).select("station_id").union(archive_ids).distinct()
+    return R.station_ids(read_stations(spark, data_dir), read_table(spark, data_dir, "archive"))
 
 
 def rainfall_24h(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
