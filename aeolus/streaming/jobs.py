@@ -4,15 +4,15 @@ Each job reads its table folder as a file stream (new Parquet files are new
 data), runs the same column expressions as the batch reports, and writes
 through ``foreachBatch`` into a result table:
 
-* aggregations run in *complete* mode and each micro-batch overwrites the
-  result table, so a replayed batch after a failure rewrites the same rows;
+* aggregations run in *update* mode: each micro-batch logs only the groups
+  it changed, and the result is the newest logged row per key;
 * row-level outputs run in *append* mode and each micro-batch writes its own
   ``batch=<id>`` folder, overwritten on replay.
 
 Results are exact however late a row arrives: de-duplication and aggregation
 state is kept for every key rather than expired by a watermark. The state is
 one row per key of the output (station, window or week), plus one key per
-reading for de-duplication. Restarting with the same ``checkpoint`` and
+reading for de-duplication, held in the RocksDB state store. Restarting with the same ``checkpoint`` and
 ``out_dir`` resumes where the previous run stopped.
 """
 
@@ -65,18 +65,32 @@ def _paths(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str
     return out, cp
 
 
-def run_complete(spark: SparkSession, agg: DataFrame, finish, name: str,
-                 out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Run an aggregation to the end of the available input; return the finished result."""
+def run_update(spark: SparkSession, agg: DataFrame, finish, keys: list[str], name: str,
+               out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Run an aggregation to the end of the available input; return the finished result.
+
+    The query runs in *update* mode: each micro-batch holds only the groups
+    it changed, and they are written as that batch's ``batch=<id>`` folder of
+    a change log (overwritten if the batch is replayed after a failure). The
+    current result is the newest logged row of each key, so writes stay
+    proportional to what changed rather than to the whole result.
+    """
     out, cp = _paths(spark, name, out_dir, checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(out)
+        finish(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
-    q = (agg.writeStream.outputMode("complete").option("checkpointLocation", cp)
+    q = (agg.writeStream.outputMode("update").option("checkpointLocation", cp)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return current_rows(spark.read.parquet(out), keys)
+
+
+def current_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest logged row of each key in a change log with a ``batch`` column."""
+    cols = [c for c in log.columns if c != "batch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    return newest.select("_r.*")
 
 
 def run_append(spark: SparkSession, rows: DataFrame, name: str,
@@ -139,7 +153,8 @@ def stream_summary_24h(spark: SparkSession, data_dir: str, out_dir: str | None =
             compass16(F.col("gust_dir")).alias("gust_direction"),
             round_even(inches_to_mm(F.coalesce(F.col("rain"), F.lit(0.0))), 1).alias("rain_mm"))
 
-    return run_complete(spark, agg, finish, "stream_summary_24h", out_dir, checkpoint)
+    return run_update(spark, agg, finish, ["station_id", "window_start"], "stream_summary_24h",
+                      out_dir, checkpoint)
 
 
 # ------------------------------------------------------------------ weekly
@@ -152,8 +167,8 @@ def stream_weekly(spark: SparkSession, data_dir: str, out_dir: str | None = None
     zoned = with_week(with_zone(rows, read_stations(spark, data_dir)))
     flagged = with_daylight_flag(zoned, sun_table(spark, data_dir))
     agg = weekly_aggregates(flagged)
-    return run_complete(spark, agg, lambda b: weekly_fields(b).select(WEEKLY_COLUMNS),
-                        "stream_weekly", out_dir, checkpoint)
+    return run_update(spark, agg, lambda b: weekly_fields(b).select(WEEKLY_COLUMNS),
+                      ["station_id", "week_start"], "stream_weekly", out_dir, checkpoint)
 
 
 # ----------------------------------------------------------- station state
@@ -200,7 +215,7 @@ def stream_station_state(spark: SparkSession, data_dir: str, out_dir: str | None
         ).select(*STATE_RECORD_COLUMNS, "last_ts", "last_out_temp_c", "last_humidity", "last_wind_kmh",
                  "last_barometer_hpa", "comfort_ts", "feels_like_c", "comfort")
 
-    return run_complete(spark, agg, finish, "stream_station_state", out_dir, checkpoint)
+    return run_update(spark, agg, finish, ["station_id"], "stream_station_state", out_dir, checkpoint)
 
 
 # ------------------------------------------------------------ conditions
@@ -246,5 +261,5 @@ def stream_feed_snapshots(spark: SparkSession, data_dir: str, out_dir: str | Non
     docs = judge_documents(read_stream(spark, data_dir, "feed_docs")).filter("accepted")
     agg = docs.groupBy("feed", "source_key").agg(
         F.max_by(F.struct("doc_id", "fetched_at"), F.struct("fetched_at", "doc_id")).alias("s"))
-    return run_complete(spark, agg, lambda b: b.select("feed", "source_key", "s.doc_id", "s.fetched_at"),
-                        "stream_feed_snapshots", out_dir, checkpoint)
+    return run_update(spark, agg, lambda b: b.select("feed", "source_key", "s.doc_id", "s.fetched_at"),
+                      ["feed", "source_key"], "stream_feed_snapshots", out_dir, checkpoint)

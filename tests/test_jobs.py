@@ -175,3 +175,23 @@ def test_weekly_cache_replaces_only_its_weeks(spark, sf001, tmp_path):
     third = spark.read.parquet(table)
     weeks = {str(r.week_start) for r in third.select("week_start").distinct().collect()}
     assert {str(w)[:10] for w in first["week_start"]} <= weeks and len(weeks) == 6
+
+
+def test_aggregation_stream_restart_equals_fresh_run(spark, sf001, tmp_path):
+    import shutil
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    shutil.copy(os.path.join(sf001, "archive.parquet"), folder / "archive.parquet")
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    streams.stream_summary_24h(spark, str(folder), out_dir=out, checkpoint=cp)
+    base = spark.read.parquet(str(folder / "archive.parquet"))
+    # A late delivery: changed rain on shifted copies (new keys) and exact repeats of old rows.
+    late = (base.limit(30).withColumn("dateTime", F.col("dateTime") - 3600).withColumn("rain", F.lit(0.5))
+            .unionByName(base.limit(30)))
+    late.coalesce(1).write.parquet(str(tmp_path / "late"))
+    part = [p for p in os.listdir(tmp_path / "late") if p.endswith(".parquet")][0]
+    shutil.copy(tmp_path / "late" / part, folder / "archive-late.parquet")
+    resumed = streams.stream_summary_24h(spark, str(folder), out_dir=out, checkpoint=cp).toPandas()
+    fresh = streams.stream_summary_24h(spark, str(folder)).toPandas()
+    assert len(resumed) == len(fresh)
+    assert_same(resumed, fresh, ["station_id", "window_start"])
