@@ -12,7 +12,7 @@ from aeolus.operators.asof import latest_at_or_before
 from aeolus.plans.common import DEFAULT_AS_OF, epoch
 from aeolus.session import new_version_path, use_utc, warehouse_path
 from aeolus.sources.archive import clean_observations
-from aeolus.sources.feeds import accepted_documents, landed_documents
+from aeolus.sources.feeds import accepted_documents, acceptance, landed_documents
 from aeolus.sources.tables import MEASURES, read_stations, read_table
 
 
@@ -75,6 +75,35 @@ def feed_landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return docs.select(LANDING_COLUMNS)
 
 
+REJECT_SUMMARY_COLUMNS = ["feed", "fetch_date", "documents", "accepted", "rejected",
+                          "empty", "unparsable"]
+
+
+def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and UTC fetch date, distinct documents accepted and rejected by reason.
+
+    Shows which outside feed started sending empty or malformed documents,
+    and when. The verdict is the landing rule; each ``doc_id`` counts once.
+    Re-delivered copies of a document are identical, so every copy is judged
+    where it is read and only the small verdict columns go through the
+    de-duplicating shuffle, never the payloads. The per-day counts are then a
+    partially aggregated ``groupBy`` over a handful of keys.
+    """
+    use_utc(spark)
+    docs = read_table(spark, data_dir, "feed_docs")
+    accepted, reason = acceptance(F.col("feed"), F.col("payload"))
+    verdicts = (docs.select("doc_id", "feed", "fetched_at", accepted.alias("accepted"),
+                            reason.alias("reason"))
+                .dropDuplicates(["doc_id"]))
+    return (verdicts.groupBy("feed", F.to_date("fetched_at").alias("fetch_date"))
+            .agg(F.count("*").alias("documents"),
+                 F.count_if(F.col("accepted")).alias("accepted"),
+                 F.count_if(~F.col("accepted")).alias("rejected"),
+                 F.count_if(F.col("reason") == "empty").alias("empty"),
+                 F.count_if(F.col("reason") == "unparsable").alias("unparsable"))
+            .select(REJECT_SUMMARY_COLUMNS))
+
+
 # -------------------------------------------------------------- conditions
 
 CONDITION_COLUMNS = ["doc_id", "station_id", "fetched_at", "code", "text", "icon", "category"]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeolus.functions.aggregates import exact_avg
+from aeolus.functions.rounding import round_even, truncate
 from aeolus.operators import weekly as W
 from aeolus.operators.daylight import daylight_rows
 from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch, sun_table, zoned_stations
@@ -108,6 +110,37 @@ def daylight_readings(spark: SparkSession, data_dir: str, margin_minutes: int =
     return rows.select("station_id", "dateTime", "local_date")
 
 
+DAYLIGHT_UV_COLUMNS = ["station_id", "local_date", "uv_readings", "daylight_uv_readings",
+                       "all_avg_uv", "daylight_avg_uv", "avg_uv"]
+
+
+def daylight_uv_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local date, the mean UV of daylight readings and of all readings.
+
+    These are the two inputs behind a week's ``avg_uv``, shown per day so a
+    surprising weekly figure can be traced: the daylight mean (readings inside
+    the day's [sunrise, sunset]) is used when the day has sun times and
+    daylight UV readings, otherwise the mean of all the day's readings. Both
+    means are exact (order-independent) and rounded half to even to two
+    places; ``avg_uv`` applies the weekly choice and rounds to a whole number.
+    One row per station-day holding readings, from a single partially
+    aggregated ``groupBy`` over the distinct readings.
+    """
+    use_utc(spark)
+    obs = observations(spark, data_dir, ["UV"], zone=True)
+    flagged = W.with_daylight_flag(W.with_week(obs), sun_table(spark, data_dir))
+    uv = F.col("UV")
+    day_uv = F.when(F.col("is_daylight"), uv)
+    agg = flagged.groupBy("station_id", "local_date").agg(
+        F.count(uv).alias("uv_readings"), F.count(day_uv).alias("daylight_uv_readings"),
+        exact_avg(uv).alias("_all"), exact_avg(day_uv).alias("_day"))
+    return agg.select(
+        "station_id", "local_date", "uv_readings", "daylight_uv_readings",
+        round_even(F.col("_all"), 2).alias("all_avg_uv"),
+        round_even(F.col("_day"), 2).alias("daylight_avg_uv"),
+        truncate(round_even(F.coalesce(F.col("_day"), F.col("_all")))).alias("avg_uv"))
+
+
 def sun_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sunrise and sunset instants per station and requested local date."""
     use_utc(spark)

@@ -195,3 +195,47 @@ def test_aggregation_stream_restart_equals_fresh_run(spark, sf001, tmp_path):
     fresh = streams.stream_summary_24h(spark, str(folder)).toPandas()
     assert len(resumed) == len(fresh)
     assert_same(resumed, fresh, ["station_id", "window_start"])
+
+
+def test_feed_reject_summary_counts_each_document_once(spark, tmp_path):
+    # Feed documents made up for the test: a re-delivered copy, null, blank and
+    # malformed payloads, an unknown feed and a second day.
+    rows = [
+        (1, "sun", "2024-03-01 01:00:00", '{"status": "OK"}'),
+        (1, "sun", "2024-03-01 01:00:00", '{"status": "OK"}'),
+        (2, "sun", "2024-03-01 23:59:59", None),
+        (3, "sun", "2024-03-01 12:00:00", " \n "),
+        (4, "sun", "2024-03-02 00:00:00", '{"status": '),
+        (5, "dams", "2024-03-01 08:00:00", "<html><body>ok</body></html>"),
+        (6, "dams", "2024-03-01 09:00:00", "Service unavailable"),
+        (7, "radar", "2024-03-01 09:00:00", "{}"),
+    ]
+    docs = spark.createDataFrame(
+        [(i, feed, f"{feed}:1", None, t, None, p) for i, feed, t, p in rows],
+        "doc_id bigint, feed string, source_key string, station_id bigint, fetched_at string, "
+        "request_date date, payload string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    docs.write.parquet(os.path.join(str(tmp_path), "feed_docs.parquet"))
+    got = {(r.feed, str(r.fetch_date)): (r.documents, r.accepted, r.rejected, r.empty, r.unparsable)
+           for r in feeds.feed_reject_summary(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("sun", "2024-03-01"): (3, 1, 2, 2, 0),
+        ("sun", "2024-03-02"): (1, 0, 1, 0, 1),
+        ("dams", "2024-03-01"): (2, 1, 1, 0, 1),
+        ("radar", "2024-03-01"): (1, 0, 1, 0, 1),
+    }
+
+
+def test_feed_reject_summary_equals_landing_verdicts(spark, odd):
+    verdicts = feed_source.landed_documents(spark, odd).select(
+        "feed", F.to_date("fetched_at").alias("fetch_date"), "accepted", "reason").toPandas()
+    verdicts["fetch_date"] = verdicts["fetch_date"].astype(str)
+    want = {}
+    for rec in verdicts.itertuples(index=False):
+        n = want.setdefault((rec.feed, rec.fetch_date), [0, 0, 0, 0, 0])
+        n[0] += 1
+        n[1 if rec.accepted else 2] += 1
+        n[3] += rec.reason == "empty"
+        n[4] += rec.reason == "unparsable"
+    got = {(r.feed, str(r.fetch_date)): [r.documents, r.accepted, r.rejected, r.empty, r.unparsable]
+           for r in feeds.feed_reject_summary(spark, odd).collect()}
+    assert got == want
