@@ -10,7 +10,7 @@ from aeolus.operators import summaries as R
 from aeolus.operators.weekly import with_week
 from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch
 from aeolus.session import new_version_path, use_utc, warehouse_path
-from aeolus.sources.archive import observations
+from aeolus.sources.archive import mark_distinct, observations
 from aeolus.sources.tables import MEASURES, read_stations, read_table
 
 SUMMARY_MEASURES = ["outTemp", "windGust", "windDir", "rain"]
@@ -186,7 +186,9 @@ def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Reads under the declared schema, collapses re-delivered copies, turns NaN
     into null and writes Parquet partitioned by ``local_date``. Dynamic
     partition overwrite rewrites exactly the dates present, so a rerun on the
-    same input leaves the table unchanged. Returns the written table.
+    same input leaves the table unchanged. The table is then marked distinct,
+    so reports reading it skip their own de-duplicating shuffle (and prune
+    whole dates when time-bounded). Returns the written table.
     """
     use_utc(spark)
     target = out_dir or warehouse_path(spark, "observations")
@@ -199,6 +201,7 @@ def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
      .sortWithinPartitions("local_date", "station_id", "dateTime")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("local_date").parquet(target))
+    mark_distinct(spark, target)
     return spark.read.schema(_ingested_schema()).parquet(target).select(cols)
 
 

@@ -5,27 +5,56 @@ sharing ``(station_id, dateTime)``. Reports read *distinct* rows with NaN
 turned into null (Spark orders NaN above every number, which would corrupt
 maxima). ``observations`` applies both, after pushing any time bound to the
 Parquet scan so the de-duplicating shuffle only sees rows in range.
+
+The archive written by the ingest job is already distinct. That job leaves a
+small marker table, ``_distinct_readings``, inside its output folder (Spark
+readers skip ``_``-prefixed paths); when the marker is present, reports skip
+the de-duplicating shuffle, so aggregations combine partially right after the
+scan and no full copy of the readings crosses the network. Any other archive,
+partitioned or not, is de-duplicated as usual.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus.functions.timezones import zone_or_default
-from aeolus.sources.tables import MEASURES, read_stations, read_table
+from aeolus.sources.tables import MEASURES, read_stations, read_table, table_path
 
 KEY = ["station_id", "dateTime"]
+DISTINCT_MARK = "_distinct_readings"
 
 
 def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def clean_observations(raw: DataFrame, measures: Iterable[str] | None = None) -> DataFrame:
-    """Distinct rows per (station_id, dateTime) with NaN measures as null."""
+def mark_distinct(spark: SparkSession, folder: str) -> None:
+    """Record in ``folder`` that its rows are distinct per (station_id, dateTime)."""
+    (spark.createDataFrame([(",".join(KEY),)], "distinct_key string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{folder}/{DISTINCT_MARK}"))
+
+
+def is_marked_distinct(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` carries the marker written by ``mark_distinct``."""
+    try:
+        keys = spark.read.parquet(f"{folder}/{DISTINCT_MARK}").first()
+    except AnalysisException:
+        return False
+    return keys is not None and keys["distinct_key"] == ",".join(KEY)
+
+
+def clean_observations(raw: DataFrame, measures: Iterable[str] | None = None,
+                       distinct: bool = False) -> DataFrame:
+    """Distinct rows per (station_id, dateTime) with NaN measures as null.
+
+    ``distinct`` states that ``raw`` holds no repeated keys (an ingested
+    archive), so the de-duplicating shuffle is left out.
+    """
     measures = list(MEASURES if measures is None else measures)
     cols = [F.col(k) for k in KEY]
     for m in measures:
@@ -33,7 +62,8 @@ def clean_observations(raw: DataFrame, measures: Iterable[str] | None = None) ->
             cols.append(F.col(m))
         else:
             cols.append(nan_to_null(F.col(m)).alias(m))
-    return raw.select(*KEY, *measures).dropDuplicates(KEY).select(*cols)
+    rows = raw.select(*KEY, *measures)
+    return (rows if distinct else rows.dropDuplicates(KEY)).select(*cols)
 
 
 def with_zone(obs: DataFrame, stations: DataFrame) -> DataFrame:
@@ -57,6 +87,7 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
     ``zone`` the rows carry ``tz`` and ``ts`` (the instant).
     """
     raw = read_table(spark, data_dir, "archive")
+    ingested = "local_date" in raw.columns and is_marked_distinct(spark, table_path(data_dir, "archive"))
     if "local_date" in raw.columns:
         # The archive is stored partitioned by station-local date (as the
         # ingest job writes it): bound the dates too, so whole partitions are
@@ -69,7 +100,7 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
         raw = raw.filter(F.col("dateTime") > since if since_exclusive else F.col("dateTime") >= since)
     if until is not None:
         raw = raw.filter(F.col("dateTime") <= until)
-    obs = clean_observations(raw, measures)
+    obs = clean_observations(raw, measures, distinct=ingested)
     obs = obs.withColumn("ts", F.timestamp_seconds("dateTime"))
     if zone:
         obs = with_zone(obs, read_stations(spark, data_dir))

@@ -137,7 +137,29 @@ def test_reports_prune_an_ingested_archive(spark, sf001, tmp_path):
     df = weekly.weekly_stats(spark, str(folder))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(local_date" in plan
+    # The ingested table is marked distinct: no aggregation keyed by reading.
+    assert not [line for line in plan.splitlines()
+                if "Aggregate" in line and "keys=[station_id" in line and "dateTime" in line.split("]")[0]]
     assert_same(df.toPandas(), weekly.weekly_stats(spark, sf001).toPandas(), ["station_id", "week_start"])
+    for query, key in ((summaries.all_time_records, ["station_id"]),
+                       (summaries.daily_rain_history, ["station_id", "local_date"]),
+                       (weekly.weekly_summary_history, ["station_id", "week_start"])):
+        assert_same(query(spark, str(folder)).toPandas(), query(spark, sf001).toPandas(), key)
+
+
+def test_unmarked_partitioned_archive_is_still_deduplicated(spark, sf001, tmp_path):
+    import shutil
+    from aeolus.plans import summaries
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("stations", "feed_docs"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    raw = spark.read.parquet(os.path.join(sf001, "archive.parquet"))
+    # Every reading twice, in a date-partitioned folder that no ingest run marked.
+    (raw.unionByName(raw).withColumn("local_date", F.to_date(F.timestamp_seconds("dateTime")))
+     .write.partitionBy("local_date").parquet(str(folder / "archive.parquet")))
+    assert_same(summaries.daily_rain_history(spark, str(folder)).toPandas(),
+                summaries.daily_rain_history(spark, sf001).toPandas(), ["station_id", "local_date"])
 
 
 def test_store_import_rules(spark, tmp_path):
