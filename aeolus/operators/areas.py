@@ -7,10 +7,12 @@ warning area, locality or warning text, with no word boundaries.
 Testing every alert against every suburb is a nested-loop join. Instead the
 distinct suburbs are compiled once per task into an Aho-Corasick automaton,
 which finds every suburb occurring in a text in one pass over the text. The
-watch list is a registry-sized dimension; its size is checked before it is
-shipped to the tasks, and beyond the bound the match falls back to a plain
-Spark join on ``contains``. Matches are then equi-joined back to the
-stations watching each suburb.
+watch list is a registry-sized dimension; its size (suburbs and characters)
+is checked before it is shipped to the tasks. Beyond the bound the match is
+an equi-join instead: every text emits its substrings of each length that
+occurs among the suburbs, and those are joined to the suburbs on equality, so
+no alert is ever paired with every suburb. Matches are then equi-joined back
+to the stations watching each suburb.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from pyspark.sql import types as T
 
 from aeolus.operators.feeds import strip_ws
 
-# Largest number of distinct suburbs shipped to every task as an automaton.
-MAX_BROADCAST_SUBURBS = 2_000_000
+# Largest watch list compiled into an automaton in every task: distinct
+# suburbs, and their total characters (the automaton grows with the latter).
+MAX_AUTOMATON_SUBURBS = 500_000
+MAX_AUTOMATON_CHARS = 4_000_000
 
 _MATCH_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -66,17 +70,36 @@ def _automaton_matcher(words: list[str]):
     return match
 
 
-def suburb_hits(alerts: DataFrame, areas: DataFrame) -> DataFrame:
+def _substring_hits(inputs: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """Exact substring matches as an equi-join of text pieces with suburbs.
+
+    The distinct suburb lengths are few (at most the longest suburb's length),
+    so they are read to the driver and each text is cut into its pieces of
+    those lengths only.
+    """
+    lengths = sorted(r.n for r in suburbs.select(F.length("suburb").alias("n")).distinct().collect())
+    texts = (inputs.select("doc_id", "position", F.explode("match_text").alias("t"))
+             .filter(F.col("t").isNotNull()))
+    spans = (texts.withColumn("n", F.explode(F.array(*[F.lit(n) for n in lengths])))
+             .filter(F.col("n") <= F.length("t")))
+    pieces = spans.select(
+        "doc_id", "position",
+        F.explode(F.transform(F.sequence(F.lit(1), F.length("t") - F.col("n") + 1),
+                              lambda i: F.substr(F.col("t"), i, F.col("n")))).alias("suburb"))
+    return pieces.join(suburbs, "suburb").select("doc_id", "position", "suburb").distinct()
+
+
+def suburb_hits(alerts: DataFrame, areas: DataFrame,
+                max_suburbs: int = MAX_AUTOMATON_SUBURBS,
+                max_chars: int = MAX_AUTOMATON_CHARS) -> DataFrame:
     """Distinct (doc_id, position, suburb) where a watched suburb occurs in the alert."""
     suburbs = areas.select("suburb").distinct()
-    n = suburbs.count()
+    size = suburbs.agg(F.count("*").alias("n"), F.sum(F.length("suburb")).alias("chars")).first()
     inputs = alerts.select("doc_id", "position", "match_text")
-    if n == 0:
+    if size.n == 0:
         return inputs.sparkSession.createDataFrame([], _MATCH_SCHEMA)
-    if n > MAX_BROADCAST_SUBURBS:
-        texts = inputs.select("doc_id", "position", F.explode("match_text").alias("t"))
-        return (texts.join(suburbs, F.col("t").contains(F.col("suburb")))
-                .select("doc_id", "position", "suburb").distinct())
+    if size.n > max_suburbs or size.chars > max_chars:
+        return _substring_hits(inputs, suburbs)
     words = sorted(r.suburb for r in suburbs.collect())
     return inputs.mapInPandas(_automaton_matcher(words), _MATCH_SCHEMA)
 
