@@ -150,6 +150,10 @@ def csv_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     ``station_id=<id>``). Any period but ``7d``/``30d`` is an error, and so is
     a requested station with no rows in range. Without ``station_ids`` every
     station with rows in range is exported. Returns the written rows.
+
+    One file per station means one writing task per station. That task's
+    load is bounded whatever the archive's size: distinct readings are keyed
+    by (station, second), so a 30-day file holds at most 2,592,000 rows.
     """
     if period not in S.EXPORT_PERIODS:
         raise ValueError(f"period must be one of {sorted(S.EXPORT_PERIODS)}, got {period!r}")
