@@ -12,7 +12,7 @@ from aeolus.operators.asof import latest_at_or_before
 from aeolus.plans.common import DEFAULT_AS_OF, epoch
 from aeolus.session import new_version_path, use_utc, warehouse_path
 from aeolus.sources.archive import clean_observations
-from aeolus.sources.feeds import accepted_documents, acceptance, landed_documents
+from aeolus.sources.feeds import accepted_documents, document_verdicts, landed_documents
 from aeolus.sources.tables import MEASURES, read_stations, read_table
 
 
@@ -90,12 +90,7 @@ def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     partially aggregated ``groupBy`` over a handful of keys.
     """
     use_utc(spark)
-    docs = read_table(spark, data_dir, "feed_docs")
-    accepted, reason = acceptance(F.col("feed"), F.col("payload"))
-    verdicts = (docs.select("doc_id", "feed", "fetched_at", accepted.alias("accepted"),
-                            reason.alias("reason"))
-                .dropDuplicates(["doc_id"]))
-    return (verdicts.groupBy("feed", F.to_date("fetched_at").alias("fetch_date"))
+    return (document_verdicts(spark, data_dir).groupBy("feed", F.to_date("fetched_at").alias("fetch_date"))
             .agg(F.count("*").alias("documents"),
                  F.count_if(F.col("accepted")).alias("accepted"),
                  F.count_if(~F.col("accepted")).alias("rejected"),
@@ -339,7 +334,7 @@ def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = read_table(spark, data_dir, "api_calls").join(F.broadcast(routes), "route")
     scope = F.when(F.col("feed").isin(PER_STATION_FEEDS), F.col("station_id")).otherwise(F.lit(-1)).cast("long")
     calls = calls.withColumn("scope", scope)
-    docs = (landed_documents(spark, data_dir, list({f for f, _ in ROUTE_FEEDS.values()}))
+    docs = (document_verdicts(spark, data_dir, sorted({f for f, _ in ROUTE_FEEDS.values()}))
             .filter(F.col("accepted"))
             .withColumn("scope", scope)
             .select("feed", "scope", "doc_id", "fetched_at"))

@@ -79,3 +79,21 @@ def landed_documents(spark: SparkSession, data_dir: str, feeds: list[str] | None
 def accepted_documents(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Distinct accepted documents of one feed."""
     return landed_documents(spark, data_dir, [feed]).filter(F.col("accepted")).drop("accepted", "reason")
+
+
+VERDICT_COLUMNS = ["doc_id", "feed", "source_key", "station_id", "fetched_at", "request_date",
+                   "accepted", "reason"]
+
+
+def document_verdicts(spark: SparkSession, data_dir: str, feeds: list[str] | None = None) -> DataFrame:
+    """Distinct landed documents with their verdict, without payloads.
+
+    Re-delivered copies of a document are identical, so each copy is judged
+    where it is read and only the small verdict columns go through the
+    de-duplicating shuffle, never the payloads. For jobs that need to know
+    which documents exist and whether they were accepted, not their content.
+    """
+    docs = read_table(spark, data_dir, "feed_docs")
+    if feeds is not None:
+        docs = docs.filter(F.col("feed").isin(feeds))
+    return judge_documents(docs).select(VERDICT_COLUMNS).dropDuplicates(["doc_id"])
