@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeolus.functions.aggregates import exact_avg
 from aeolus.functions.units import inhg_to_hpa
 
 WINDOW_S = 300
@@ -51,8 +52,8 @@ def pressure_at(obs: DataFrame, points: DataFrame) -> DataFrame:
     agg = (joined.filter(((lag >= 0) & (lag < WINDOW_S))
                          | ((lag >= LOOKBACK_S) & (lag < LOOKBACK_S + WINDOW_S)))
            .groupBy("station_id", "dateTime")
-           .agg(F.avg(F.when(lag < WINDOW_S, F.col("b"))).alias("recent"),
-                F.avg(F.when(lag >= LOOKBACK_S, F.col("b"))).alias("previous")))
+           .agg(exact_avg(F.when(lag < WINDOW_S, F.col("b"))).alias("recent"),
+                exact_avg(F.when(lag >= LOOKBACK_S, F.col("b"))).alias("previous")))
     return (points.join(agg, ["station_id", "dateTime"], "left")
             .withColumn("delta", F.col("recent") - F.col("previous")))
 

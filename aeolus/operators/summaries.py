@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeolus.functions.aggregates import argmax, argmin, exact_sum, newest
+from aeolus.functions.aggregates import argmax, argmin, exact_avg, exact_sum, newest
 from aeolus.functions.compass import compass16, compass16_up, compass8
 from aeolus.functions.ratings import comfort_rating, feels_like, particulate_rating, uv_risk
 from aeolus.functions.rounding import round_even, truncate
@@ -245,7 +245,7 @@ def mean_wind_direction(obs: DataFrame, toward: bool = False) -> DataFrame:
     rad = F.radians(F.col("windDir"))
     agg = (obs.filter(F.col("windDir").isNotNull())
            .groupBy("station_id", "local_date")
-           .agg(F.avg(F.sin(rad)).alias("s"), F.avg(F.cos(rad)).alias("c")))
+           .agg(exact_avg(F.sin(rad)).alias("s"), exact_avg(F.cos(rad)).alias("c")))
     bearing = F.pmod(F.degrees(F.atan2(F.col("s"), F.col("c"))), F.lit(360.0))
     if toward:
         bearing = F.pmod(bearing + 180, F.lit(360.0))
@@ -290,5 +290,6 @@ def live_card(card_rows: DataFrame, rain_rows: DataFrame) -> DataFrame:
 def daily_means(obs: DataFrame) -> DataFrame:
     """Mean °C and mean hPa per station and UTC date; days missing either are dropped."""
     return (obs.groupBy("station_id", F.to_date("ts").alias("date"))
-            .agg(f_to_c(F.avg("outTemp")).alias("y"), (F.avg("barometer") * 33.8639).alias("barometer_hpa"))
+            .agg(f_to_c(exact_avg(F.col("outTemp"))).alias("y"),
+                 (exact_avg(F.col("barometer")) * 33.8639).alias("barometer_hpa"))
             .dropna(subset=["y", "barometer_hpa"]))

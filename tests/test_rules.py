@@ -142,3 +142,15 @@ def test_gateway_reading_rules(spark):
     assert rows[0].area_comfort == "Perfect" and rows[0].co2_rating == "Moderate"
     assert rows[1].temp is None and rows[1].co2 is None
     assert rows[2].temp is None and rows[2].pm25_rating == "Unknown"
+
+
+def test_exact_sum_is_order_free_and_survives_huge_values(spark):
+    from aeolus.functions.aggregates import exact_avg, exact_sum
+    # Readings made up for the test; 1e30 stands for a corrupt value.
+    rows = [(1, 0.1), (1, 0.2), (1, 0.3), (2, 1e30), (2, 1.0), (3, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: (r.s, r.a) for r in df.groupBy("g").agg(exact_sum(F.col("v")).alias("s"),
+                                                        exact_avg(F.col("v")).alias("a")).collect()}
+    assert got[1] == (0.6, 0.6 / 3)
+    assert got[2] == (1e30, 5e29)
+    assert got[3] == (None, None)
