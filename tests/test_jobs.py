@@ -286,3 +286,23 @@ def test_feed_reject_summary_equals_landing_verdicts(spark, odd):
     got = {(r.feed, str(r.fetch_date)): [r.documents, r.accepted, r.rejected, r.empty, r.unparsable]
            for r in feeds.feed_reject_summary(spark, odd).collect()}
     assert got == want
+
+
+def test_model_jobs_without_an_eligible_station(spark, sf001, tmp_path):
+    # The smallest tables hold no station with enough labelled rows to train.
+    assert models.training_set(spark, sf001).filter("eligible").count() == 0
+    report = models.classification_report(spark, sf001)
+    assert report.columns == ["model", "class", "precision", "recall", "f1", "support"]
+    assert report.count() == 0
+    r2 = {r.target: (r.r2, r.test_rows) for r in models.regression_r2(spark, sf001).collect()}
+    assert r2 == {"max_temp": (None, 0), "min_temp": (None, 0)}
+    chances = models.event_chances(spark, sf001)
+    assert chances.columns == ["station_id", "dateTime", "weather_class", "wind_class", "chance_of_rain",
+                               "chance_of_rain_confidence", "chance_of_lightning",
+                               "chance_of_lightning_confidence"]
+    assert chances.count() == 0
+    spread = models.temperature_spread(spark, sf001)
+    assert spread.columns == ["station_id", "target", "value_c", "error_c", "confidence"]
+    assert spread.count() == 0
+    assert models.fit_weather_models(spark, sf001, model_dir=str(tmp_path / "models")).count() == 0
+    assert not (tmp_path / "models").exists()
