@@ -10,7 +10,7 @@ from aeolus.operators import summaries as R
 from aeolus.operators.weekly import with_week
 from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch
 from aeolus.session import new_version_path, use_utc, warehouse_path
-from aeolus.sources.archive import mark_distinct, observations
+from aeolus.sources.archive import mark_distinct, observations, read_archive_jdbc
 from aeolus.sources.tables import MEASURES, read_stations, read_table
 
 SUMMARY_MEASURES = ["outTemp", "windGust", "windDir", "rain"]
@@ -184,7 +184,9 @@ def _export_schema():
     return T.StructType(fields)
 
 
-def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   jdbc_url: str | None = None, jdbc_table: str = "archive",
+                   jdbc_properties: dict | None = None) -> DataFrame:
     """Clean the landed archive into a table partitioned by station-local date.
 
     Reads under the declared schema, collapses re-delivered copies, turns NaN
@@ -193,10 +195,17 @@ def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     same input leaves the table unchanged. The table is then marked distinct,
     so reports reading it skip their own de-duplicating shuffle (and prune
     whole dates when time-bounded). Returns the written table.
+
+    With ``jdbc_url`` the archive is read in place from that database table
+    (in parallel ``dateTime`` ranges) instead of ``data_dir``, which then only
+    provides the station registry: the usual way to bring an archive kept in
+    a database into a table the reports read.
     """
     use_utc(spark)
     target = out_dir or warehouse_path(spark, "observations")
-    obs = with_week(observations(spark, data_dir, MEASURES + ["conditions"], zone=True))
+    raw = (read_archive_jdbc(spark, jdbc_url, jdbc_table, jdbc_properties)
+           if jdbc_url is not None else None)
+    obs = with_week(observations(spark, data_dir, MEASURES + ["conditions"], zone=True, raw=raw))
     cols = ["station_id", "dateTime", "ts", "local_date"] + MEASURES + ["conditions"]
     # Range partitioning keeps each output file to a contiguous run of
     # (date, station, time): a busy date is split across tasks by its sampled

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus.functions.timezones import zone_or_default
-from aeolus.sources.tables import MEASURES, read_stations, read_table, table_path
+from aeolus.sources.tables import ARCHIVE_SCHEMA, MEASURES, read_stations, read_table, table_path
 
 KEY = ["station_id", "dateTime"]
 DISTINCT_MARK = "_distinct_readings"
@@ -78,16 +78,50 @@ def with_zone(obs: DataFrame, stations: DataFrame) -> DataFrame:
             .withColumn("tz", zone_or_default(F.col("tz"))))
 
 
+def read_archive_jdbc(spark: SparkSession, url: str, table: str = "archive",
+                      properties: dict | None = None, partitions: int = 64,
+                      bounds: tuple[int, int] | None = None) -> DataFrame:
+    """The archive read in place from a database table over JDBC.
+
+    Spark issues one query per partition, each over an even slice of
+    ``dateTime`` between ``bounds`` (first and last epoch second), so a long
+    archive is fetched in parallel rather than through one connection. Without
+    ``bounds`` they come from a MIN/MAX aggregate that Spark pushes down to the
+    database (quoted in the database's own dialect). Columns are cast to the
+    declared archive schema, whatever the database's column types.
+    """
+    def reader():
+        r = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+        for key, value in (properties or {}).items():
+            r = r.option(key, value)
+        return r
+
+    if bounds is None:
+        edge = (reader().option("pushDownAggregate", "true").load()
+                .agg(F.min("dateTime"), F.max("dateTime")).first())
+        bounds = (0, 0) if edge[0] is None else (int(edge[0]), int(edge[1]))
+    raw = (reader().option("partitionColumn", "dateTime")
+           .option("lowerBound", str(bounds[0])).option("upperBound", str(bounds[1] + 1))
+           .option("numPartitions", str(max(1, partitions))).load())
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields])
+
+
 def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | None = None,
                  since: int | None = None, until: int | None = None,
-                 since_exclusive: bool = False, zone: bool = False) -> DataFrame:
+                 since_exclusive: bool = False, zone: bool = False,
+                 raw: DataFrame | None = None) -> DataFrame:
     """Distinct, NaN-free observations, optionally bounded in time and zoned.
 
     ``since``/``until`` are epoch seconds; ``until`` is inclusive. With
-    ``zone`` the rows carry ``tz`` and ``ts`` (the instant).
+    ``zone`` the rows carry ``tz`` and ``ts`` (the instant). ``raw`` replaces
+    the stored archive table (for example one read by ``read_archive_jdbc``);
+    the station registry still comes from ``data_dir``.
     """
-    raw = read_table(spark, data_dir, "archive")
-    ingested = "local_date" in raw.columns and is_marked_distinct(spark, table_path(data_dir, "archive"))
+    if raw is None:
+        raw = read_table(spark, data_dir, "archive")
+        ingested = "local_date" in raw.columns and is_marked_distinct(spark, table_path(data_dir, "archive"))
+    else:
+        ingested = False
     if "local_date" in raw.columns:
         # The archive is stored partitioned by station-local date (as the
         # ingest job writes it): bound the dates too, so whole partitions are

@@ -306,3 +306,30 @@ def test_model_jobs_without_an_eligible_station(spark, sf001, tmp_path):
     assert spread.count() == 0
     assert models.fit_weather_models(spark, sf001, model_dir=str(tmp_path / "models")).count() == 0
     assert not (tmp_path / "models").exists()
+
+
+def test_ingest_reads_an_archive_kept_in_a_database(spark, sf001, tmp_path):
+    from aeolus.plans import summaries
+    from aeolus.sources.archive import read_archive_jdbc
+    from aeolus.sources.tables import MEASURES
+    # An embedded in-memory database inside this process stands in for the archive's database.
+    url = "jdbc:derby:memory:aeolus_archive;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    raw = spark.read.parquet(os.path.join(sf001, "archive.parquet"))
+    # Databases hold no NaN; it is stored as null, which the reports treat alike.
+    stored = raw.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in MEASURES else F.col(c)
+                          for c in raw.columns])
+    stored.write.jdbc(url, "archive", mode="overwrite", properties=props)
+    read = read_archive_jdbc(spark, url, properties=props, partitions=4)
+    assert read.rdd.getNumPartitions() == 4
+    assert read.count() == raw.count()
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    import shutil
+    for name in ("stations", "feed_docs"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    summaries.archive_ingest(spark, sf001, out_dir=str(folder / "archive.parquet"),
+                             jdbc_url=url, jdbc_properties=props)
+    for query, key in ((weekly.weekly_stats, ["station_id", "week_start"]),
+                       (summaries.all_time_records, ["station_id"])):
+        assert_same(query(spark, str(folder)).toPandas(), query(spark, sf001).toPandas(), key)
