@@ -45,12 +45,23 @@ def pressure_windows(obs: DataFrame) -> DataFrame:
 
 
 def pressure_at(obs: DataFrame, points: DataFrame) -> DataFrame:
-    """recent, previous and delta at given (station_id, dateTime) points only."""
-    b = inhg_to_hpa(F.col("barometer"))
-    joined = obs.select("station_id", F.col("dateTime").alias("u"), b.alias("b")).join(points, "station_id")
+    """recent, previous and delta at given (station_id, dateTime) points only.
+
+    A point at T needs readings in (T - 300, T] and (T - 129900, T - 129600]:
+    at most two 300-second buckets each. Points are expanded to those buckets
+    and joined with the readings on (station_id, bucket), so only readings in
+    the buckets meet their point, however long a station's history is.
+    """
+    rows = obs.select("station_id", F.col("dateTime").alias("u"), inhg_to_hpa(F.col("barometer")).alias("b"),
+                      F.floor(F.col("dateTime") / WINDOW_S).alias("_bucket"))
+    t = F.col("dateTime")
+    edges = [t - (WINDOW_S - 1), t, t - LOOKBACK_S - (WINDOW_S - 1), t - LOOKBACK_S]
+    wanted = points.select("station_id", "dateTime", F.explode(F.array_distinct(
+        F.array(*[F.floor(e / WINDOW_S) for e in edges]))).alias("_bucket"))
     lag = F.col("dateTime") - F.col("u")
-    agg = (joined.filter(((lag >= 0) & (lag < WINDOW_S))
-                         | ((lag >= LOOKBACK_S) & (lag < LOOKBACK_S + WINDOW_S)))
+    agg = (rows.join(wanted, ["station_id", "_bucket"])
+           .filter(((lag >= 0) & (lag < WINDOW_S))
+                   | ((lag >= LOOKBACK_S) & (lag < LOOKBACK_S + WINDOW_S)))
            .groupBy("station_id", "dateTime")
            .agg(exact_avg(F.when(lag < WINDOW_S, F.col("b"))).alias("recent"),
                 exact_avg(F.when(lag >= LOOKBACK_S, F.col("b"))).alias("previous")))

@@ -333,3 +333,14 @@ def test_ingest_reads_an_archive_kept_in_a_database(spark, sf001, tmp_path):
     for query, key in ((weekly.weekly_stats, ["station_id", "week_start"]),
                        (summaries.all_time_records, ["station_id"])):
         assert_same(query(spark, str(folder)).toPandas(), query(spark, sf001).toPandas(), key)
+
+
+def test_pressure_at_points_equals_windows_over_every_reading(spark, sf01):
+    from aeolus.operators.pressure import pressure_at, pressure_windows
+    from aeolus.sources.archive import observations
+    obs = observations(spark, sf01, ["barometer"])
+    points = obs.select("station_id", "dateTime")
+    got = pressure_at(obs, points).select("station_id", "dateTime", "recent", "previous", "delta").toPandas()
+    want = pressure_windows(obs).toPandas()
+    assert len(want) > 0 and want["previous"].notna().any()
+    assert_same(got, want, ["station_id", "dateTime"])
