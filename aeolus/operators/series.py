@@ -63,7 +63,13 @@ def metric_values() -> list:
 
 
 def series_arrays(obs: DataFrame, period: str) -> DataFrame:
-    """Per station, local times and the sixteen measures as parallel arrays."""
+    """Per station, local times and the sixteen measures as parallel arrays.
+
+    The output is one row per station, so a station's points meet in one
+    task. That is bounded by the chart period, not by the archive: at most 28
+    days of distinct readings keyed by the second (2,419,200 points), and the
+    lists are built by partial aggregation before the shuffle.
+    """
     local = F.date_format(F.from_utc_timestamp(F.col("ts"), F.col("tz")), "yyyy-MM-dd HH:mm:ss")
     points = obs.select("station_id", F.struct(
         F.col("dateTime").alias("t"), local.alias("times"), *metric_values()).alias("p"))
