@@ -344,3 +344,25 @@ def test_pressure_at_points_equals_windows_over_every_reading(spark, sf01):
     want = pressure_windows(obs).toPandas()
     assert len(want) > 0 and want["previous"].notna().any()
     assert_same(got, want, ["station_id", "dateTime"])
+
+
+def _newest_share_holds(pdf, fraction=0.2):
+    for _, g in pdf.groupby("station_id"):
+        k = math.ceil(len(g) * fraction)
+        newest = set(g.sort_values("dateTime", ascending=False)["dateTime"].head(k))
+        assert set(g.loc[g["split"] == "test", "dateTime"]) == newest
+
+
+def test_chronological_split_holds_out_each_stations_newest_rows(spark, sf01):
+    from aeolus.plans.models import chronological_rows
+    # Rows made up for the test: station 1 spans three days with its boundary
+    # inside a day, station 2 has three rows, station 3 one row.
+    times = [86400 * d + 60 * m for d in range(3) for m in range(7)]
+    rows = ([(1, t) for t in times] + [(2, 500), (2, 86400 * 5), (2, 86400 * 9 + 1)] + [(3, 42)])
+    df = spark.createDataFrame(rows, "station_id bigint, dateTime bigint")
+    got = chronological_rows(df).toPandas()
+    assert len(got) == len(rows)
+    _newest_share_holds(got)
+    split = models.training_split(spark, sf01, method="chronological").toPandas()
+    assert (split["split"] == "test").any()
+    _newest_share_holds(split)
