@@ -42,7 +42,7 @@ LANDING_COLUMNS = ["doc_id", "feed", "source_key", "station_id", "fetched_at", "
 
 
 def feed_landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every landed document, quarantine rejects, write per-feed tables.
+    """Give every landed document its verdict, quarantine rejects, write per-feed tables.
 
     Documents are read under the declared schema and re-deliveries collapse
     by ``doc_id``. Rejected documents go to ``<out>/quarantine`` (partitioned
