@@ -36,6 +36,21 @@ def newest_documents(docs: DataFrame, keys: list[str], as_of: str | None = None)
     return cand.join(pick.select("doc_id"), "doc_id", "left_semi")
 
 
+def newest_accepted(spark: SparkSession, data_dir: str, feed: str, keys: list[str],
+                    as_of: str | None = None) -> DataFrame:
+    """The newest accepted document of ``feed`` per key (as ``newest_documents``), payload included.
+
+    The choice is made on payload-free verdicts (``document_verdicts``). Only
+    the winners' payloads are then read: a semi join of the landed table with
+    the list of winning ids (one per key, so usually broadcast), after which
+    only the winners' re-delivered copies are de-duplicated.
+    """
+    verdicts = document_verdicts(spark, data_dir, [feed]).filter(F.col("accepted"))
+    winners = newest_documents(verdicts, keys, as_of).select("doc_id")
+    docs = read_table(spark, data_dir, "feed_docs").filter(F.col("feed") == feed)
+    return docs.join(winners, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 # ------------------------------------------------------------------ landing
 
 LANDING_COLUMNS = ["doc_id", "feed", "source_key", "station_id", "fetched_at", "accepted", "reason"]
@@ -113,7 +128,7 @@ def condition_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_condition(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Latest provider condition per station at as_of."""
     use_utc(spark)
-    docs = newest_documents(accepted_documents(spark, data_dir, "condition"), ["station_id"], as_of)
+    docs = newest_accepted(spark, data_dir, "condition", ["station_id"], as_of)
     return FD.condition_readings(docs).select("station_id", "doc_id", "fetched_at", "code", "text", "icon")
 
 
@@ -133,7 +148,7 @@ def air_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_quality_panel(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Latest indoor air reading per station with its ratings."""
     use_utc(spark)
-    docs = newest_documents(accepted_documents(spark, data_dir, "gateway"), ["station_id"], as_of)
+    docs = newest_accepted(spark, data_dir, "gateway", ["station_id"], as_of)
     return FD.rate_air(FD.air_readings(docs)).select("station_id", "doc_id", "fetched_at", *AIR_COLUMNS)
 
 
@@ -186,7 +201,7 @@ def area_alert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_alerts_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Alerts of the newest fire snapshot relevant to each station, newest first."""
     use_utc(spark)
-    snap = newest_documents(accepted_documents(spark, data_dir, "fire"), [], as_of)
+    snap = newest_accepted(spark, data_dir, "fire", [], as_of)
     alerts = FD.fire_alerts(snap)
     matches = area_matches(alerts, read_table(spark, data_dir, "watch_areas"))
     rows = alerts.join(matches.select("doc_id", "position", "station_id"), ["doc_id", "position"])
@@ -236,7 +251,7 @@ def warning_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_warnings_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Warnings of the newest RSS snapshot, split into marine and land."""
     use_utc(spark)
-    snap = newest_documents(accepted_documents(spark, data_dir, "warnings"), [], as_of)
+    snap = newest_accepted(spark, data_dir, "warnings", [], as_of)
     return FD.warning_items(snap).select(WARNING_COLUMNS)
 
 
@@ -257,7 +272,7 @@ def tide_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def tide_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Tide extremes per station from its newest tide snapshot, flagged past or future."""
     use_utc(spark)
-    snap = newest_documents(accepted_documents(spark, data_dir, "tides"), ["station_id"], as_of)
+    snap = newest_accepted(spark, data_dir, "tides", ["station_id"], as_of)
     events = FD.tide_events(snap, read_stations(spark, data_dir))
     return events.withColumn("is_future", F.col("event_time") > _as_of_ts(as_of)).select(TIDE_COLUMNS)
 
@@ -275,7 +290,7 @@ def dam_levels_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
                      targets: list[str] | None = None) -> DataFrame:
     """Watched dam levels from the newest bulk-water page."""
     use_utc(spark)
-    snap = newest_documents(accepted_documents(spark, data_dir, "dams"), [], as_of)
+    snap = newest_accepted(spark, data_dir, "dams", [], as_of)
     return FD.dam_levels(snap, targets).select("name", "volume_ml", "percent_full", "colour")
 
 
@@ -300,7 +315,7 @@ def city_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def capital_cities_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Current-hour and daily forecast per city from its newest forecast document."""
     use_utc(spark)
-    snap = newest_documents(accepted_documents(spark, data_dir, "cities"), ["source_key"], as_of)
+    snap = newest_accepted(spark, data_dir, "cities", ["source_key"], as_of)
     parsed = FD.city_forecasts(snap)
     hour_now = F.hour(F.from_utc_timestamp(_as_of_ts(as_of), F.col("tz_id")))
     entry = FD.current_hour_entry(F.col("fd"), hour_now)
