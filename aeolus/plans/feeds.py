@@ -62,13 +62,15 @@ def feed_landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     Documents are read under the declared schema and re-deliveries collapse
     by ``doc_id``. Rejected documents go to ``<out>/quarantine`` (partitioned
     by feed, with their reason); accepted ones are normalised into one table
-    per feed under ``<out>/<feed>``. Returns the verdict per document.
+    per feed under ``<out>/<feed>``. ``out_dir`` must not exist yet (by
+    default a new folder under the warehouse); an existing one is refused,
+    never emptied. Returns the verdict per document.
     """
     use_utc(spark)
     out = out_dir or new_version_path(warehouse_path(spark, "feeds"))
     docs = landed_documents(spark, data_dir)
     (docs.filter(~F.col("accepted")).select(LANDING_COLUMNS + ["payload"])
-     .write.mode("overwrite").partitionBy("feed").parquet(f"{out}/quarantine"))
+     .write.mode("errorifexists").partitionBy("feed").parquet(f"{out}/quarantine"))
     stations = read_stations(spark, data_dir)
     accepted = docs.filter(F.col("accepted")).drop("accepted", "reason")
 
@@ -86,7 +88,7 @@ def feed_landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
         "cities": _city_history(of("cities")),
     }
     for feed, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{out}/{feed}")
+        table.write.mode("errorifexists").parquet(f"{out}/{feed}")
     return docs.select(LANDING_COLUMNS)
 
 

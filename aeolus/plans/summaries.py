@@ -150,6 +150,8 @@ def csv_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     ``station_id=<id>``). Any period but ``7d``/``30d`` is an error, and so is
     a requested station with no rows in range. Without ``station_ids`` every
     station with rows in range is exported. Returns the written rows.
+    ``out_dir`` must not exist yet (by default a new folder under the
+    warehouse); an existing folder is refused, never emptied.
 
     One file per station means one writing task per station. That task's
     load is bounded whatever the archive's size: distinct readings are keyed
@@ -171,7 +173,7 @@ def csv_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     rows = S.export_rows(obs)
     target = out_dir or new_version_path(warehouse_path(spark, "csv_export"))
     (rows.repartition("station_id").sortWithinPartitions("station_id", "t").drop("t")
-     .write.mode("overwrite").partitionBy("station_id").option("header", True).csv(target))
+     .write.mode("errorifexists").partitionBy("station_id").option("header", True).csv(target))
     written = (spark.read.option("header", True).schema(_export_schema()).csv(target))
     return written.select(S.EXPORT_COLUMNS)
 
@@ -190,9 +192,11 @@ def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Clean the landed archive into a table partitioned by station-local date.
 
     Reads under the declared schema, collapses re-delivered copies, turns NaN
-    into null and writes Parquet partitioned by ``local_date``. Dynamic
-    partition overwrite rewrites exactly the dates present, so a rerun on the
-    same input leaves the table unchanged. The table is then marked distinct,
+    into null and writes Parquet partitioned by ``local_date`` into
+    ``out_dir``, which must not exist yet (by default a new folder under the
+    warehouse): every run writes the whole table afresh, so a rerun on the
+    same input gives the same table, and an existing folder is refused rather
+    than overwritten. The table is then marked distinct,
     so reports reading it skip their own de-duplicating shuffle (and prune
     whole dates when time-bounded). Returns the written table.
 
@@ -202,7 +206,7 @@ def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     a database into a table the reports read.
     """
     use_utc(spark)
-    target = out_dir or warehouse_path(spark, "observations")
+    target = out_dir or new_version_path(warehouse_path(spark, "observations"))
     raw = (read_archive_jdbc(spark, jdbc_url, jdbc_table, jdbc_properties)
            if jdbc_url is not None else None)
     obs = with_week(observations(spark, data_dir, MEASURES + ["conditions"], zone=True, raw=raw))
@@ -212,8 +216,7 @@ def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     # size rather than landing whole in one task.
     (obs.select(cols).repartitionByRange("local_date", "station_id", "dateTime")
      .sortWithinPartitions("local_date", "station_id", "dateTime")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("local_date").parquet(target))
+     .write.mode("errorifexists").partitionBy("local_date").parquet(target))
     mark_distinct(spark, target)
     return spark.read.schema(_ingested_schema()).parquet(target).select(cols)
 

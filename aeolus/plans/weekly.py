@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,24 +75,50 @@ def weekly_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        F.col("metric"))).select(TREND_COLUMNS)
 
 
+VERSION = "version"
+
+
+def _newest_version(spark: SparkSession, table_dir: str) -> tuple[int | None, DataFrame | None]:
+    """(number, rows) of the newest ``version=<n>`` of a versioned table; (None, None) if there is none."""
+    try:
+        table = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None, None
+    newest = table.agg(F.max(VERSION)).first()[0]
+    return newest, table.filter(F.col(VERSION) == newest).drop(VERSION)
+
+
+def weekly_cache_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current weekly cache: the newest version written by ``weekly_cache_build``."""
+    return _newest_version(spark, table_dir)[1]
+
+
 def weekly_cache_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                        table_dir: str | None = None) -> DataFrame:
     """Store the last three weekly summaries and report relative trends.
 
-    Weeks 0-2 of every registered station are written to a Parquet table
-    partitioned by ``week_start``; dynamic partition overwrite replaces only
-    those weeks, so a rerun on the same input leaves the table unchanged. The
-    returned rows compare week 0 with week 1 as stored, by relative change.
+    The cache is a table keyed by (station_id, week_start), partitioned by
+    ``week_start``. Each run writes a new version of it (``version=<n>``
+    beside the older ones, which are kept): the previous version's rows for
+    other weeks plus weeks 0-2 of every registered station, so only those
+    weeks are replaced and a rerun on the same input gives the same rows.
+    Readers take the newest version (``weekly_cache_table``). The returned
+    rows compare week 0 with week 1 as stored, by relative change.
     """
     use_utc(spark)
     table_dir = table_dir or warehouse_path(spark, "weekly_summary")
     weeks = recent_weeks(spark, data_dir, as_of, 3)
     newest = weeks.filter(F.col("k") == 0).select("station_id", "week_start")
-    (weeks.select(W.WEEKLY_COLUMNS)
-     .repartition("week_start")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week_start").parquet(table_dir))
-    stored = spark.read.parquet(table_dir)
+    fresh = weeks.select(W.WEEKLY_COLUMNS)
+    previous_version, previous = _newest_version(spark, table_dir)
+    rows = fresh if previous is None else (
+        previous.join(fresh.select("week_start").distinct(), "week_start", "left_anti")
+        .select(W.WEEKLY_COLUMNS).unionByName(fresh))
+    version = max(time.time_ns(), (previous_version or 0) + 1)
+    target = f"{table_dir}/{VERSION}={version}"
+    (rows.repartition("week_start")
+     .write.mode("errorifexists").partitionBy("week_start").parquet(target))
+    stored = spark.read.parquet(target)
     current = newest.join(stored, ["station_id", "week_start"])
     pairs = W.metric_rows(current).withColumnRenamed("value", "current").join(
         W.metric_rows(stored.join(newest.withColumn("week_start", F.date_sub("week_start", 7)),

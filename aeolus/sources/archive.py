@@ -36,7 +36,7 @@ def nan_to_null(c: Column) -> Column:
 def mark_distinct(spark: SparkSession, folder: str) -> None:
     """Record in ``folder`` that its rows are distinct per (station_id, dateTime)."""
     (spark.createDataFrame([(",".join(KEY),)], "distinct_key string").coalesce(1)
-     .write.mode("overwrite").parquet(f"{folder}/{DISTINCT_MARK}"))
+     .write.mode("ignore").parquet(f"{folder}/{DISTINCT_MARK}"))
 
 
 def is_marked_distinct(spark: SparkSession, folder: str) -> bool:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aeolus.operators import store as ST
@@ -155,10 +158,15 @@ def test_reports_prune_an_ingested_archive(spark, sf001, tmp_path):
     folder.mkdir()
     for name in ("stations", "feed_docs"):
         shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
-    summaries.archive_ingest(spark, sf001, out_dir=str(folder / "archive.parquet"))
-    again = summaries.archive_ingest(spark, sf001, out_dir=str(folder / "archive.parquet"))
-    assert again.count() == spark.read.parquet(os.path.join(sf001, "archive.parquet")) \
+    table = summaries.archive_ingest(spark, sf001, out_dir=str(folder / "archive.parquet"))
+    assert table.count() == spark.read.parquet(os.path.join(sf001, "archive.parquet")) \
         .dropDuplicates(["station_id", "dateTime"]).count()
+    # A rerun gives the same table; into the same folder it is refused and changes nothing.
+    again = summaries.archive_ingest(spark, sf001, out_dir=str(tmp_path / "again"))
+    assert_same(again.toPandas(), table.toPandas(), ["station_id", "dateTime"])
+    with pytest.raises(AnalysisException):
+        summaries.archive_ingest(spark, sf001, out_dir=str(folder / "archive.parquet"))
+    assert_same(table.toPandas(), again.toPandas(), ["station_id", "dateTime"])
     df = weekly.weekly_stats(spark, str(folder))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(local_date" in plan
@@ -212,14 +220,14 @@ def test_store_import_rules(spark, tmp_path):
 def test_weekly_cache_replaces_only_its_weeks(spark, sf001, tmp_path):
     table = str(tmp_path / "weekly")
     weekly.weekly_cache_build(spark, sf001, table_dir=table)
-    first = spark.read.parquet(table).toPandas()
+    first = weekly.weekly_cache_table(spark, table).toPandas()
     weekly.weekly_cache_build(spark, sf001, table_dir=table)
-    second = spark.read.parquet(table).toPandas()
+    second = weekly.weekly_cache_table(spark, table).toPandas()
     key = ["station_id", "week_start"]
     assert len(first) == len(second)
     assert_same(second, first, key)
     weekly.weekly_cache_build(spark, sf001, as_of="2024-12-01T00:00:00Z", table_dir=table)
-    third = spark.read.parquet(table)
+    third = weekly.weekly_cache_table(spark, table)
     weeks = {str(r.week_start) for r in third.select("week_start").distinct().collect()}
     assert {str(w)[:10] for w in first["week_start"]} <= weeks and len(weeks) == 6
 
