@@ -111,9 +111,12 @@ def weekly_cache_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     newest = weeks.filter(F.col("k") == 0).select("station_id", "week_start")
     fresh = weeks.select(W.WEEKLY_COLUMNS)
     previous_version, previous = _newest_version(spark, table_dir)
+    # The rewritten weeks are the calendar's (every station-week of it has a row
+    # in ``fresh``); taking them from the small calendar avoids a second
+    # evaluation of the weekly aggregation.
+    rewritten = W.week_calendar(zoned_stations(spark, data_dir), epoch(as_of), 3).select("week_start").distinct()
     rows = fresh if previous is None else (
-        previous.join(fresh.select("week_start").distinct(), "week_start", "left_anti")
-        .select(W.WEEKLY_COLUMNS).unionByName(fresh))
+        previous.join(rewritten, "week_start", "left_anti").select(W.WEEKLY_COLUMNS).unionByName(fresh))
     version = max(time.time_ns(), (previous_version or 0) + 1)
     target = f"{table_dir}/{VERSION}={version}"
     (rows.repartition("week_start")
