@@ -81,7 +81,7 @@ VERSION = "version"
 def _newest_version(spark: SparkSession, table_dir: str) -> tuple[int | None, DataFrame | None]:
     """(number, rows) of the newest ``version=<n>`` of a versioned table; (None, None) if there is none."""
     try:
-        table = spark.read.parquet(table_dir)
+        table = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/{VERSION}=*")
     except AnalysisException:
         return None, None
     newest = table.agg(F.max(VERSION)).first()[0]
