@@ -1,0 +1,60 @@
+"""Quality, language and language-model scores: held-out accuracy and odd texts."""
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from aeolus.llm import language, lm_scoring, quality
+from aeolus.llm.frames import stored
+
+ODD = [None, "", " ", "123 !!", "x" * 100_000, "字"]
+
+
+@pytest.fixture(scope="module")
+def folder(sf01):
+    return sf01
+
+
+def test_quality_is_right_on_held_out_documents(spark, folder):
+    found = quality.document_quality(spark, folder).join(stored(spark, folder, "labels"), "doc_id").where("held_out").toPandas()
+    assert (found["predicted"] == found["quality"]).mean() > 0.97 and found["score"].between(0, 1).all()
+
+
+def test_language_is_right_on_held_out_documents(spark, folder):
+    found = language.document_languages(spark, folder).join(stored(spark, folder, "documents"), "doc_id").where("held_out").toPandas()
+    assert (found["lang_pred"] == found["lang"]).mean() > 0.97 and found["score"].between(0, 1).all()
+
+
+def test_target_reads_like_the_target(spark, folder):
+    found = lm_scoring.document_scores(spark, folder).join(stored(spark, folder, "labels"), "doc_id").toPandas()
+    good, bad = found[found.quality == 1].score.to_numpy(), found[found.quality == 0].score.to_numpy()
+    assert np.mean(good[:, None] < bad[None]) > 0.8
+
+
+def test_losses_equal_a_plain_count(spark):
+    """Two documents, one of each half: each is scored by the other's words alone."""
+    ids = spark.range(50).select("id", lm_scoring.half("id").alias("half")).toPandas().groupby("half").id.first()
+    rows = [(int(ids[0]), "a b a b c"), (int(ids[1]), "a b d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in lm_scoring.score_documents(docs, docs.where(F.col("doc_id") == rows[0][0])).collect()}
+    share = lambda n: (n + 1) / (5 + lm_scoring.WORDS)
+    after = lambda pair, before, alone: (pair + lm_scoring.PRIOR * alone) / (before + lm_scoring.PRIOR)
+    wanted = -np.log([share(2), after(2, 2, share(2)), after(0, 2, share(0))]).mean()
+    assert found[rows[1][0]]["target_loss"] == pytest.approx(wanted, rel=1e-4)
+    assert found[rows[1][0]]["background_loss"] == pytest.approx(wanted, rel=1e-4)
+
+
+def test_odd_texts_and_empty_tables(spark):
+    docs = spark.createDataFrame([*enumerate(ODD), (1, "")], "doc_id long, text string")
+    docs = docs.selectExpr("*", "CAST(NULL AS string) AS lang", "1 AS score", "2 AS place", "3 AS in_target")
+    labels = spark.createDataFrame([(4, 1), (5, 0), (3, None)], "doc_id long, quality int")
+    for rows in (docs, docs.limit(0)):
+        assert quality.good_documents(rows, labels).columns == docs.columns
+        scored = lm_scoring.score_documents(rows, labels).toPandas()
+        assert len(scored) == rows.count() and np.isfinite(scored["score"]).all()
+        assert quality.good_documents(rows, labels.limit(0)).count() == rows.count()
+        assert language.with_known_language(rows).count() == 0
+    model = language.train([("the and of", "en"), ("der und die", "de"), (None, "en"), ("12", "en")])
+    found = spark.createDataFrame(pd.DataFrame({"text": ODD})).select(language.language(F.col("text"), model).alias("f")).select("f.*").collect()
+    assert [r["lang_pred"] == "und" for r in found] == [True] * 4 + [False] * 2
