@@ -80,7 +80,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_column: str =
     table gives an empty one, and an empty target a target model without counts.
     """
     wanted = free_name(docs, "in_target")
-    known = target_ids.select(id_column).distinct().withColumn(wanted, F.lit(True))
+    # A target may be as long as the corpus, so its ids are never broadcast.
+    known = target_ids.select(id_column).distinct().withColumn(wanted, F.lit(True)).hint("merge")
     counts = count_models(docs.select(id_column, text).join(known, id_column, "left"), text, F.col(wanted), id_column)
     shared = docs.sparkSession.sparkContext.broadcast(counts)  # 5 MB, whatever the data
 
