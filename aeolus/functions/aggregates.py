@@ -33,14 +33,14 @@ def exact_sum(value: Column) -> Column:
 
     Each value is taken exactly to 18 decimal places and added as a decimal,
     so every partitioning and engine gets the same total before it is turned
-    back into a double (and then converted and rounded for reports). A group
-    holding a value or total beyond the decimal's 20 integer digits (a corrupt
-    reading) gets the plain double sum instead of failing the job.
+    back into a double (and then converted and rounded for reports). Values of
+    a thousand million or more (corrupt readings) don't fit that decimal; they
+    are added as doubles and their sum put on top.
     """
-    exact = value.try_cast("decimal(38,18)")
-    total = F.try_sum(exact)
-    fits = (F.count(exact) == F.count(value)) & (total.isNotNull() | (F.count(value) == 0))
-    return F.when(fits, total.cast("double")).otherwise(F.sum(value))
+    fits = F.abs(value) < 1e9
+    exact = F.sum(F.when(fits, value.cast("decimal(38,18)"))).cast("double")
+    rest = F.sum(F.when(~fits, value))
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def exact_avg(value: Column) -> Column:

@@ -17,6 +17,8 @@ _OPS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge
 # UV index to sun-burn risk.
 UV_BANDS = [("<=", 2, "Low"), ("<=", 5, "Moderate"), ("<=", 7, "High"), ("<=", 10, "Very High")]
 UV_TOP = "Extreme"
+# UV risk to the least and most minutes in which unprotected skin burns; null: no bound.
+BURN_MINUTES = {"Low": (60, None), "Moderate": (30, 45), "High": (15, 25), "Very High": (10, 15), "Extreme": (None, 10)}
 # Particulate matter (PM2.5 and PM10), micrograms per cubic metre.
 PM_BANDS = [("<=", 12, "Good"), ("<=", 35.4, "Moderate"), ("<=", 55.4, "Poor"),
             ("<=", 150.4, "Unhealthy"), ("<=", 250.4, "Severe")]
@@ -60,6 +62,13 @@ def uv_risk(uv_index: Column) -> Column:
     return band(uv_index, UV_BANDS, UV_TOP)
 
 
+def burn_minutes(uv_index: Column) -> tuple[Column, Column]:
+    """Least and most minutes to sunburn at a UV index."""
+    risk = uv_risk(uv_index)
+    bound = lambda i: F.coalesce(*(F.when(risk == name, F.lit(m[i])) for name, m in BURN_MINUTES.items())).cast("int")
+    return bound(0), bound(1)
+
+
 def particulate_rating(pm: Column) -> Column:
     """PM2.5 / PM10 rating; negative or null is Unknown."""
     return band(pm, PM_BANDS, PM_TOP, null_label="Unknown", negative_label="Unknown")

@@ -6,6 +6,8 @@ The session clock is UTC, so a "local wall time" is a timestamp whose UTC
 rendering shows the station's clock.
 """
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def zone_or_default(tz: Column) -> Column:
     return F.coalesce(tz, F.lit(DEFAULT_TZ))
 
 
+def known_zone(tz: Column) -> Column:
+    """The zone name if it is one, else null: Spark fails on names it doesn't know."""
+    return F.when(tz.isin(sorted(z for z in available_timezones() if "/" in z or z == "UTC")), tz)
+
+
 def local_wall_time(ts: Column, tz: Column) -> Column:
     """The station's wall clock for instant ``ts`` (a UTC-rendered timestamp)."""
     return F.from_utc_timestamp(ts, tz)

@@ -4,36 +4,20 @@ A station cares about an alert when one of its watched suburbs (trimmed,
 lower-cased, blanks ignored) is a substring of the alert's lower-cased
 warning area, locality or warning text, with no word boundaries.
 
-Testing every alert against every suburb is a nested-loop join. Instead the
-distinct suburbs are compiled once per task into an Aho-Corasick automaton,
-which finds every suburb occurring in a text in one pass over the text. The
-watch list is a registry-sized dimension; its size (suburbs and characters)
-is checked before it is shipped to the tasks. Beyond the bound the match is
-an equi-join instead: every text emits its substrings of each length that
-occurs among the suburbs, and those are joined to the suburbs on equality, so
-no alert is ever paired with every suburb. Matches are then equi-joined back
-to the stations watching each suburb.
+Testing every alert against every suburb would be a nested-loop join. Instead
+every text emits its substrings of each length that occurs among the suburbs,
+and those are joined to the suburbs on equality, so no alert is ever paired
+with every suburb. Matches are then equi-joined back to the stations watching
+each suburb.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aeolus.operators.feeds import strip_ws
 
-# Largest watch list compiled into an automaton in every task: distinct
-# suburbs, and their total characters (the automaton grows with the latter).
-MAX_AUTOMATON_SUBURBS = 500_000
-MAX_AUTOMATON_CHARS = 4_000_000
-
-_MATCH_SCHEMA = T.StructType([
-    T.StructField("doc_id", T.LongType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("suburb", T.StringType()),
-])
-
 
 def normalised_areas(watch_areas: DataFrame) -> DataFrame:
     """Distinct (station_id, suburb) with suburbs trimmed, lower-cased, blanks dropped."""
@@ -43,67 +27,25 @@ def normalised_areas(watch_areas: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _automaton_matcher(words: list[str]):
-    def match(batches):
-        import ahocorasick
-        import pandas as pd
-
-        automaton = ahocorasick.Automaton()
-        for w in words:
-            automaton.add_word(w, w)
-        automaton.make_automaton()
-        for pdf in batches:
-            out_doc, out_pos, out_sub = [], [], []
-            for doc_id, position, texts in zip(pdf["doc_id"], pdf["position"], pdf["match_text"]):
-                found = set()
-                for text in texts if texts is not None else []:
-                    if text:
-                        for _, word in automaton.iter(text):
-                            found.add(word)
-                for word in found:
-                    out_doc.append(doc_id)
-                    out_pos.append(position)
-                    out_sub.append(word)
-            yield pd.DataFrame({"doc_id": pd.Series(out_doc, dtype="int64"),
-                                "position": pd.Series(out_pos, dtype="int32"),
-                                "suburb": pd.Series(out_sub, dtype="object")})
-    return match
-
-
-def _substring_hits(inputs: DataFrame, suburbs: DataFrame) -> DataFrame:
-    """Exact substring matches as an equi-join of text pieces with suburbs.
+def suburb_hits(alerts: DataFrame, areas: DataFrame) -> DataFrame:
+    """Distinct (doc_id, position, suburb) where a watched suburb occurs in the alert.
 
-    The distinct suburb lengths are few (at most the longest suburb's length),
-    so they are read to the driver and each text is cut into its pieces of
-    those lengths only.
+    Only the distinct suburb lengths come to the driver: at most as many numbers
+    as the longest suburb has characters.
     """
+    suburbs = areas.select("suburb").distinct()
     lengths = sorted(r.n for r in suburbs.select(F.length("suburb").alias("n")).distinct().collect())
-    texts = (inputs.select("doc_id", "position", F.explode("match_text").alias("t"))
+    texts = (alerts.select("doc_id", "position", F.explode(F.array_distinct("match_text")).alias("t"))
              .filter(F.col("t").isNotNull()))
-    spans = (texts.withColumn("n", F.explode(F.array(*[F.lit(n) for n in lengths])))
+    spans = (texts.withColumn("n", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")))
              .filter(F.col("n") <= F.length("t")))
     pieces = spans.select(
         "doc_id", "position",
-        F.explode(F.transform(F.sequence(F.lit(1), F.length("t") - F.col("n") + 1),
-                              lambda i: F.substr(F.col("t"), i, F.col("n")))).alias("suburb"))
+        F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("t") - F.col("n") + 1),
+                                               lambda i: F.substr(F.col("t"), i, F.col("n"))))).alias("suburb"))
     return pieces.join(suburbs, "suburb").select("doc_id", "position", "suburb").distinct()
 
 
-def suburb_hits(alerts: DataFrame, areas: DataFrame,
-                max_suburbs: int = MAX_AUTOMATON_SUBURBS,
-                max_chars: int = MAX_AUTOMATON_CHARS) -> DataFrame:
-    """Distinct (doc_id, position, suburb) where a watched suburb occurs in the alert."""
-    suburbs = areas.select("suburb").distinct()
-    size = suburbs.agg(F.count("*").alias("n"), F.sum(F.length("suburb")).alias("chars")).first()
-    inputs = alerts.select("doc_id", "position", "match_text")
-    if size.n == 0:
-        return inputs.sparkSession.createDataFrame([], _MATCH_SCHEMA)
-    if size.n > max_suburbs or size.chars > max_chars:
-        return _substring_hits(inputs, suburbs)
-    words = sorted(r.suburb for r in suburbs.collect())
-    return inputs.mapInPandas(_automaton_matcher(words), _MATCH_SCHEMA)
-
-
 def area_matches(alerts: DataFrame, watch_areas: DataFrame) -> DataFrame:
     """One row per (doc_id, position, station_id) with the smallest matching suburb."""
     areas = normalised_areas(watch_areas)

@@ -22,13 +22,25 @@ from aeolus.sources.feeds import parse_rss
 BRISBANE = "Australia/Brisbane"
 
 
+NAMED_ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ", "amp": "&"}
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode the XML/HTML character entities a page may carry."""
-    out = c
-    for ent, ch in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-                    ("&nbsp;", " "), ("&amp;", "&")]:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return out
+    """Decode the named and numeric character entities a page may carry, each once."""
+    named = F.create_map(*[F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair])
+    pieces = F.split(c, "&")
+
+    def decoded(piece: Column) -> Column:
+        entity = F.regexp_extract(piece, r"^([a-z]+|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});", 1)
+        code = (F.when(entity.rlike("^#[xX]"), F.conv(F.substring(entity, 3, 6), 16, 10))
+                .when(entity.startswith("#"), F.substring(entity, 2, 7)).cast("long"))
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        char = F.coalesce(F.try_element_at(named, entity),
+                          F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")))
+        rest = F.substr(piece, F.length(entity) + 2)
+        return F.when(char.isNull(), F.concat(F.lit("&"), piece)).otherwise(F.concat(char, rest))
+
+    return F.concat(pieces[0], F.array_join(F.transform(F.slice(pieces, 2, F.size(pieces)), decoded), ""))
 
 
 def strip_ws(c: Column) -> Column:
@@ -59,12 +71,16 @@ def condition_category(code: Column) -> Column:
 
 
 def condition_readings(docs: DataFrame) -> DataFrame:
-    """Code, text and icon of every condition poll; nulls for error objects."""
+    """Code, text and icon of every condition poll; nulls for error objects and values of another type."""
     p = F.from_json("payload", CONDITION_SCHEMA)
+    found = F.try_parse_json("payload")
+
+    def text(name: str) -> Column:
+        value = F.try_variant_get(found, f"$.current.condition.{name}", "variant")
+        return F.when(F.coalesce(F.schema_of_variant(value), F.lit("STRING")) == "STRING", F.col(f"c.{name}")).alias(name)
+
     return (docs.withColumn("c", p.getField("current").getField("condition"))
-            .select("doc_id", "station_id", "fetched_at",
-                    F.col("c.code").alias("code"), F.col("c.text").alias("text"),
-                    F.col("c.icon").alias("icon"))
+            .select("doc_id", "station_id", "fetched_at", F.col("c.code").alias("code"), text("text"), text("icon"))
             .withColumn("category", condition_category(F.col("code"))))
 
 
@@ -180,10 +196,9 @@ FIRE_FIELDS = [  # (output column, payload key, default when the key is absent)
     ("current_status", "CurrentStatus", "Unknown"),
     ("location", "Location", "Unknown"),
 ]
-ISO_WITH_OFFSET = ["yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                   "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mmXXX"]
-ISO_LOCAL = ["yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd'T'HH:mm:ss.SSS",
-             "yyyy-MM-dd'T'HH:mm", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]
+# Date, then optionally hour, minute, second and UTC offset, with or without separators.
+ISO_TIME = (r"^(\d{4})-?(\d\d)-?(\d\d)"
+            r"(?:[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?$")
 
 
 def brisbane_publish_time(text: Column) -> Column:
@@ -193,9 +208,15 @@ def brisbane_publish_time(text: Column) -> Column:
     as Brisbane time already. Absent, empty or unparsable text is 'Unknown'.
     """
     t = strip_ws(text)
-    with_offset = F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in ISO_WITH_OFFSET])
-    local = F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in ISO_LOCAL])
-    wall = F.coalesce(F.from_utc_timestamp(with_offset, BRISBANE), local)
+    part = lambda i: F.lpad(F.regexp_extract(t, ISO_TIME, i), 2, "0")
+    day = F.concat_ws("-", F.regexp_extract(t, ISO_TIME, 1), part(2), part(3))
+    stated = F.try_to_timestamp(F.concat(day, F.lit(" "), F.concat_ws(":", part(4), part(5), part(6))),
+                                F.lit("yyyy-MM-dd HH:mm:ss"))
+    offset = F.regexp_extract(t, ISO_TIME, 7)
+    digits = F.rpad(F.regexp_replace(offset, r"\D", ""), 4, "0")
+    ahead = (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")) * 60
+    seconds = F.unix_seconds(stated) - F.when(offset.startswith("-"), -ahead).otherwise(ahead)
+    wall = F.when(offset == "", stated).otherwise(F.from_utc_timestamp(F.timestamp_seconds(seconds), BRISBANE))
     return F.coalesce(F.date_format(wall, "yyyy-MM-dd HH:mm:ss"), F.lit("Unknown"))
 
 
@@ -304,7 +325,7 @@ def dam_levels(docs: DataFrame, targets: list[str] | None = None) -> DataFrame:
     target_hit = F.lit(False)
     for t in targets:
         target_hit = target_hit | first.contains(t)
-    rest = F.filter(F.slice("cells", 2, 10_000), lambda x: ~x.contains(DAM_MARKER))
+    rest = F.filter(F.slice("cells", 2, F.size("cells")), lambda x: ~x.contains(DAM_MARKER))
     volumes = F.transform(F.filter(rest, lambda x: x.contains("ML")),
                           lambda x: F.regexp_replace(x, r"[\s,]|ML", "").try_cast("double"))
     percents = F.transform(F.filter(rest, lambda x: x.contains("%")),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeolus.functions.timezones import DEFAULT_TZ, local_date, zone_or_default
+from aeolus.functions.timezones import DEFAULT_TZ, known_zone, local_date, zone_or_default
 from aeolus.operators import feeds as FD
 from aeolus.operators.areas import area_matches
 from aeolus.operators.asof import latest_at_or_before
@@ -319,7 +319,7 @@ def capital_cities_board(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     use_utc(spark)
     snap = newest_accepted(spark, data_dir, "cities", ["source_key"], as_of)
     parsed = FD.city_forecasts(snap)
-    hour_now = F.hour(F.from_utc_timestamp(_as_of_ts(as_of), F.col("tz_id")))
+    hour_now = F.hour(F.from_utc_timestamp(_as_of_ts(as_of), known_zone(F.col("tz_id"))))
     entry = FD.current_hour_entry(F.col("fd"), hour_now)
     return parsed.select(
         "city", "doc_id",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeolus.operators import history as H
 from aeolus.operators import series as S
 from aeolus.operators import summaries as R
 from aeolus.operators.weekly import with_week
@@ -38,8 +39,8 @@ def weather_24h(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     return R.summary_24h(obs, _ids(spark, data_dir))
 
 
-def _dated(spark: SparkSession, data_dir: str, measures: list[str]) -> DataFrame:
-    return with_week(observations(spark, data_dir, measures, zone=True))
+def _dated(spark: SparkSession, data_dir: str, measures: list[str], where: Column | None = None) -> DataFrame:
+    return with_week(observations(spark, data_dir, measures, zone=True, where=where))
 
 
 def all_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +62,13 @@ def records_board(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 def daily_rain_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain total and last wet time per station and local date with rain."""
     use_utc(spark)
-    return R.daily_rain(_dated(spark, data_dir, ["rain"]))
+    return R.daily_rain(_dated(spark, data_dir, ["rain"], where=F.col("rain") > 0))
 
 
 def wettest_days(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """Top k wettest local dates per station."""
     use_utc(spark)
-    return R.wettest_days(R.daily_rain(_dated(spark, data_dir, ["rain"])), k)
+    return R.wettest_days(R.daily_rain(_dated(spark, data_dir, ["rain"], where=F.col("rain") > 0)), k)
 
 
 def training_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,8 @@ def comfort_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def lightning_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with lightning strikes, with count and distance in km."""
     use_utc(spark)
-    obs = observations(spark, data_dir, ["lightning_strike_count", "lightning_distance"])
+    obs = observations(spark, data_dir, ["lightning_strike_count", "lightning_distance"],
+                       where=F.col("lightning_strike_count") >= 1)
     return R.lightning_activity(obs)
 
 
@@ -141,6 +143,36 @@ def station_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     return S.series_arrays(obs, used)
 
 
+def last_valid_values(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                      period: str | None = S.DEFAULT_PERIOD) -> DataFrame:
+    """Newest valid value of every charted measure per station within a chart's period."""
+    use_utc(spark)
+    t = epoch(as_of)
+    return H.last_valid(observations(spark, data_dir, S.SERIES_INPUTS, until=t - 300,
+                                     since=t - S.PERIODS[S.chart_period(period)]))
+
+
+def station_outages(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every stretch in which a station logged nothing for over five minutes, open ones included."""
+    use_utc(spark)
+    readings = observations(spark, data_dir, [], until=epoch(as_of)).select("station_id", "dateTime")
+    return H.outages(readings, epoch(as_of))
+
+
+def lightning_24h_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's most lightning strikes in any 24 hours, with the local date they ended on."""
+    use_utc(spark)
+    return H.lightning_records(observations(spark, data_dir, ["lightning_strike_count"], zone=True,
+                                            where=F.col("lightning_strike_count") > 0)
+                               .where("lightning_strike_count > 0"))
+
+
+def sun_protection_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest UV index, time to sunburn and risky hours per station and local date."""
+    use_utc(spark)
+    return H.sun_protection(_dated(spark, data_dir, ["UV"], where=F.col("UV").isNotNull()))
+
+
 def csv_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                station_ids: list[int] | None = None, period: str = "7d",
                out_dir: str | None = None) -> DataFrame:
@@ -148,7 +180,7 @@ def csv_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
 
     Rows are in stored units, oldest first, one CSV file per station (folder
     ``station_id=<id>``). Any period but ``7d``/``30d`` is an error, and so is
-    a requested station with no rows in range. Without ``station_ids`` every
+    a range without any rows or a requested station with none. Without ``station_ids`` every
     station with rows in range is exported. Returns the written rows.
     ``out_dir`` must not exist yet (by default a new folder under the
     warehouse); an existing folder is refused, never emptied.
@@ -170,6 +202,8 @@ def csv_export(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
         missing = sorted(set(wanted) - found)
         if missing:
             raise ValueError(f"no rows in range for stations {missing}")
+    if obs.isEmpty():
+        raise ValueError(f"no rows in the {period} up to {as_of}")
     rows = S.export_rows(obs)
     target = out_dir or new_version_path(warehouse_path(spark, "csv_export"))
     (rows.repartition("station_id").sortWithinPartitions("station_id", "t").drop("t")

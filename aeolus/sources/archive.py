@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeolus.functions.timezones import zone_or_default
-from aeolus.sources.tables import ARCHIVE_SCHEMA, MEASURES, read_stations, read_table, table_path
+from aeolus.sources.tables import ARCHIVE_SCHEMA, MEASURES, has_deliveries, read_stations, read_table, table_path
 
 KEY = ["station_id", "dateTime"]
 DISTINCT_MARK = "_distinct_readings"
@@ -109,17 +109,20 @@ def read_archive_jdbc(spark: SparkSession, url: str, table: str = "archive",
 def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | None = None,
                  since: int | None = None, until: int | None = None,
                  since_exclusive: bool = False, zone: bool = False,
-                 raw: DataFrame | None = None) -> DataFrame:
+                 raw: DataFrame | None = None, where: Column | None = None) -> DataFrame:
     """Distinct, NaN-free observations, optionally bounded in time and zoned.
 
     ``since``/``until`` are epoch seconds; ``until`` is inclusive. With
     ``zone`` the rows carry ``tz`` and ``ts`` (the instant). ``raw`` replaces
     the stored archive table (for example one read by ``read_archive_jdbc``);
-    the station registry still comes from ``data_dir``.
+    the station registry still comes from ``data_dir``. ``where`` keeps only the
+    stored rows it holds for, before copies are dropped (copies are equal, so the
+    result is the same); NaN counts as larger than any number there.
     """
     if raw is None:
         raw = read_table(spark, data_dir, "archive")
-        ingested = "local_date" in raw.columns and is_marked_distinct(spark, table_path(data_dir, "archive"))
+        ingested = ("local_date" in raw.columns and is_marked_distinct(spark, table_path(data_dir, "archive"))
+                    and not has_deliveries(spark, data_dir, "archive"))
     else:
         ingested = False
     if "local_date" in raw.columns:
@@ -134,6 +137,8 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
         raw = raw.filter(F.col("dateTime") > since if since_exclusive else F.col("dateTime") >= since)
     if until is not None:
         raw = raw.filter(F.col("dateTime") <= until)
+    if where is not None:
+        raw = raw.filter(where)
     obs = clean_observations(raw, measures, distinct=ingested)
     obs = obs.withColumn("ts", F.timestamp_seconds("dateTime"))
     if zone:

@@ -30,17 +30,35 @@ RSS_SCHEMA = ("channel struct<item: array<struct<title: string, link: string, pu
               "_corrupt_record string")
 
 
+# What may stand before a document's root element: a byte-order mark, white
+# space, declarations, comments and a document type.
+PROLOG = (r"^\uFEFF?(?:\s+|<\?[\s\S]*?\?>|<!--[\s\S]*?-->"
+          r"|<!DOCTYPE[^>\[]*(?:\[[\s\S]*?\]\s*)?>)*+")
+# Parts of a document whose text is not markup.
+NOT_MARKUP = r"<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>|<\?[\s\S]*?\?>"
+
+
 def parse_rss(payload: Column) -> Column:
-    return F.from_xml(payload, RSS_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_xml(F.regexp_replace(payload, PROLOG, ""), RSS_SCHEMA, {"mode": "PERMISSIVE"})
 
 
 def _is_json_object(payload: Column) -> Column:
-    return F.json_object_keys(payload).isNotNull()
+    """Whether the payload is one JSON object and nothing else.
+
+    Put between brackets it must read as a list of exactly one object; read by
+    itself, whatever follows the first object would be ignored.
+    """
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def _is_rss(payload: Column) -> Column:
-    root_is_rss = payload.rlike(r"^\s*(<\?xml[^>]*\?>\s*)?(<!--[\s\S]*?-->\s*)*<rss[\s>/]")
-    return root_is_rss & parse_rss(payload).getField("_corrupt_record").isNull()
+    """Whether the payload is well-formed XML with the one root element ``rss``."""
+    markup = F.regexp_replace(F.regexp_replace(payload, PROLOG, ""), NOT_MARKUP, "")
+    closed = (F.regexp_count(markup, F.lit(r"</rss\s*>")) == 1) & markup.rlike(r"</rss\s*>\s*$")
+    one_root = markup.rlike(r"^<rss[\s>/]") & (closed | markup.rlike(r"^<rss[^<>]*/>\s*$"))
+    return one_root & parse_rss(payload).getField("_corrupt_record").isNull()
 
 
 def _is_html(payload: Column) -> Column:

@@ -1,13 +1,16 @@
 """Declared schemas and readers for the stored tables.
 
 Every table is read with a declared ``StructType``; nothing is inferred. A
-data folder holds one Parquet dataset per table, named ``<table>.parquet``.
+data folder holds one Parquet dataset per table, named ``<table>.parquet``
+(a file or a folder of files); later deliveries lie beside it as
+``<table>-<anything>.parquet`` and belong to the table.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -79,9 +82,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def all_files(data_dir: str, name: str) -> str:
+    """A path pattern for a stored table with its later deliveries."""
+    return os.path.join(data_dir, f"{name}{{.parquet,-*.parquet}}")
+
+
+def has_deliveries(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether later deliveries lie beside a stored table."""
+    try:
+        spark.read.schema(SCHEMAS[name]).parquet(os.path.join(data_dir, f"{name}-*.parquet"))
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one stored table, with its later deliveries, under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(all_files(data_dir, name))
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,20 +37,13 @@ from aeolus.plans.common import sun_table
 from aeolus.session import checkpoint_dir, use_utc, warehouse_path
 from aeolus.sources.archive import KEY, nan_to_null, with_zone
 from aeolus.sources.feeds import judge_documents
-from aeolus.sources.tables import MEASURES, SCHEMAS, read_stations, read_table
+from aeolus.sources.tables import MEASURES, SCHEMAS, all_files, read_stations, read_table
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A stream of a table's files in ``data_dir``.
-
-    The table's first file is ``<table>.parquet``; later deliveries land
-    beside it as ``<table>-<anything>.parquet`` and are picked up by the next
-    micro-batch.
-    """
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
-            .option("maxFilesPerTrigger", 64)
-            .parquet(data_dir))
+    """A stream of the files of a table in ``data_dir``, later deliveries included."""
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 64)
+            .parquet(all_files(data_dir, table)))
 
 
 def _clean(stream: DataFrame) -> DataFrame:

@@ -45,29 +45,18 @@ def test_area_match_keeps_one_row_and_smallest_suburb(spark):
     assert [(r.doc_id, r.position, r.station_id, r.matched_suburb) for r in rows] == [(1, 0, 7, "samford")]
 
 
-def test_substring_join_equals_automaton(spark, odd):
+def test_suburb_hits_equal_plain_search(spark):
     from aeolus.operators.areas import normalised_areas, suburb_hits
-    from aeolus.operators import feeds as FD
     # Alerts and suburbs made up for the test: repeats, overlaps, a suburb longer
     # than the text, a null text and non-ASCII letters.
-    alerts = spark.createDataFrame(
-        [(1, 0, ["ashgrove and the gap", "the gap"]), (1, 1, [None, "x"]), (2, 0, ["mt cotton–redland bay"]),
-         (3, 0, ["aaaa"])],
-        "doc_id bigint, position int, match_text array<string>")
-    areas = normalised_areas(spark.createDataFrame(
-        [(1, "The Gap"), (1, "gap"), (2, "ashgrove and the gap and more"), (2, "redland bay"),
-         (3, "cotton–redland"), (3, "aa"), (4, "x")], "station_id bigint, suburb string"))
-
-    def hits(a, ar, **bounds):
-        return sorted(tuple(r) for r in suburb_hits(a, ar, **bounds).collect())
-
-    want = hits(alerts, areas)
-    assert want == sorted([(1, 0, "the gap"), (1, 0, "gap"), (1, 1, "x"), (2, 0, "redland bay"),
-                           (2, 0, "cotton–redland"), (3, 0, "aa")])
-    assert hits(alerts, areas, max_chars=0) == want
-    fire = FD.fire_alerts(feed_source.accepted_documents(spark, odd, "fire"))
-    odd_areas = normalised_areas(spark.read.parquet(os.path.join(odd, "watch_areas.parquet")))
-    assert hits(fire, odd_areas, max_suburbs=0) == hits(fire, odd_areas)
+    alerts = [(1, 0, ["ashgrove and the gap", "the gap"]), (1, 1, [None, "x"]), (2, 0, ["mt cotton–redland bay"]), (3, 0, ["aaaa"])]
+    suburbs = ["The Gap", "gap", "ashgrove and the gap and more", "redland bay", "cotton–redland", "aa", "x"]
+    areas = normalised_areas(spark.createDataFrame([(i, s) for i, s in enumerate(suburbs)], "station_id bigint, suburb string"))
+    rows = spark.createDataFrame(alerts, "doc_id bigint, position int, match_text array<string>")
+    wanted = {(d, p, s.lower()) for d, p, texts in alerts for s in suburbs if any(s.lower() in (t or "") for t in texts)}
+    found = [tuple(r) for r in suburb_hits(rows, areas).collect()]
+    assert set(found) == wanted and len(found) == len(wanted)
+    assert suburb_hits(rows, areas.limit(0)).count() == 0
 
 
 def test_upsert_replaces_whole_rows_and_is_idempotent(spark, sf01):
