@@ -5,10 +5,10 @@ lower-cased, blanks ignored) is a substring of the alert's lower-cased
 warning area, locality or warning text, with no word boundaries.
 
 Testing every alert against every suburb would be a nested-loop join. Instead
-every text emits its substrings of each length that occurs among the suburbs,
-and those are joined to the suburbs on equality, so no alert is ever paired
-with every suburb. Matches are then equi-joined back to the stations watching
-each suburb.
+every text emits its substrings of a few lengths, which are joined to the
+beginnings of the suburbs on equality and then checked in full, so no alert is
+ever paired with every suburb. Matches are then equi-joined back to the stations
+watching each suburb.
 """
 
 from __future__ import annotations
@@ -30,20 +30,19 @@ def normalised_areas(watch_areas: DataFrame) -> DataFrame:
 def suburb_hits(alerts: DataFrame, areas: DataFrame) -> DataFrame:
     """Distinct (doc_id, position, suburb) where a watched suburb occurs in the alert.
 
-    Only the distinct suburb lengths come to the driver: at most as many numbers
-    as the longest suburb has characters.
+    A suburb's key is its beginning, as long as the greatest power of two that
+    fits in it. Only these few lengths come to the driver.
     """
-    suburbs = areas.select("suburb").distinct()
-    lengths = sorted(r.n for r in suburbs.select(F.length("suburb").alias("n")).distinct().collect())
-    texts = (alerts.select("doc_id", "position", F.explode(F.array_distinct("match_text")).alias("t"))
-             .filter(F.col("t").isNotNull()))
-    spans = (texts.withColumn("n", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")))
-             .filter(F.col("n") <= F.length("t")))
-    pieces = spans.select(
-        "doc_id", "position",
-        F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("t") - F.col("n") + 1),
-                                               lambda i: F.substr(F.col("t"), i, F.col("n"))))).alias("suburb"))
-    return pieces.join(suburbs, "suburb").select("doc_id", "position", "suburb").distinct()
+    size = F.pow(F.lit(2), F.floor(F.log2(F.length("suburb")))).cast("int")
+    suburbs = areas.select("suburb").distinct().withColumn("key", F.substr("suburb", F.lit(1), size))
+    lengths = [r.n for r in suburbs.select(F.length("key").alias("n")).distinct().collect()]
+    keys = F.flatten(F.array(F.array().cast("array<string>"),
+                             *(F.regexp_extract_all("t", F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in lengths)))
+    found = (alerts.select("doc_id", "position", F.explode("match_text").alias("t")).where("t IS NOT NULL")
+             .select("doc_id", "position", F.explode(F.array_distinct(keys)).alias("key"))
+             .join(suburbs, "key").select("doc_id", "position", "suburb").distinct())
+    return (found.join(alerts.select("doc_id", "position", "match_text"), ["doc_id", "position"])
+            .where(F.exists("match_text", lambda t: t.contains(F.col("suburb")))).select("doc_id", "position", "suburb"))
 
 
 def area_matches(alerts: DataFrame, watch_areas: DataFrame) -> DataFrame:
