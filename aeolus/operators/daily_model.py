@@ -20,27 +20,32 @@ MIN_SEASONAL_DAYS = 14
 Z_80 = 1.2816
 
 
-def next_day_forecast(daily: DataFrame) -> DataFrame:
-    """``daily`` holds (station_id, date, y); returns station_id, date, forecast, lower, upper."""
+def next_day_forecast(daily: DataFrame, *series: str) -> DataFrame:
+    """``daily`` holds (station_id, date, y); returns station_id, date, forecast, lower, upper.
+
+    ``series`` names further columns that tell apart several series of days of one
+    station, each with a forecast of its own; they are returned after station_id.
+    """
+    keys = ["station_id", *series]
     d = (daily.filter(F.col("y").isNotNull())
          .withColumn("t", F.datediff("date", F.lit("1970-01-01")).cast("double"))
          .withColumn("wd", F.dayofweek("date")))
-    per_day = d.groupBy("station_id").agg(
+    per_day = d.groupBy(*keys).agg(
         F.count("*").alias("n"), F.max("date").alias("last"),
         F.regr_sxx("y", "t").alias("sxx"), F.regr_sxy("y", "t").alias("sxy"),
         F.regr_syy("y", "t").alias("syy"), F.avg("t").alias("tm"), F.avg("y").alias("ym"))
-    groups = d.groupBy("station_id", "wd").agg(
+    groups = d.groupBy(*keys, "wd").agg(
         F.count("*").alias("gn"), F.avg("t").alias("gt"), F.avg("y").alias("gy"),
         F.regr_sxx("y", "t").alias("gsxx"), F.regr_sxy("y", "t").alias("gsxy"),
         F.regr_syy("y", "t").alias("gsyy"))
-    pooled = groups.groupBy("station_id").agg(
+    pooled = groups.groupBy(*keys).agg(
         F.sum("gsxx").alias("wsxx"), F.sum("gsxy").alias("wsxy"), F.sum("gsyy").alias("wsyy"),
         F.count("*").alias("k"))
-    target = (per_day.join(pooled, "station_id")
+    target = (per_day.join(pooled, keys)
               .withColumn("date", F.date_add("last", 1))
               .withColumn("t1", F.datediff("date", F.lit("1970-01-01")).cast("double"))
               .withColumn("wd", F.dayofweek("date")))
-    fit = target.join(groups, ["station_id", "wd"], "left")
+    fit = target.join(groups, [*keys, "wd"], "left")
 
     seasonal = F.col("n") >= MIN_SEASONAL_DAYS
     b_seasonal = F.col("wsxy") / F.col("wsxx")
@@ -56,6 +61,6 @@ def next_day_forecast(daily: DataFrame) -> DataFrame:
     return (fit.filter(valid)
             .withColumn("forecast", forecast)
             .withColumn("sigma", sigma)
-            .select("station_id", "date", "forecast",
+            .select(*keys, "date", "forecast",
                     (F.col("forecast") - Z_80 * F.col("sigma")).alias("lower"),
                     (F.col("forecast") + Z_80 * F.col("sigma")).alias("upper")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,36 @@ def zoned_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stations(spark, data_dir).select("station_id", zone_or_default(F.col("tz")).alias("tz"))
 
 
-def sun_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sunrise and sunset per station-day from the landed sun documents."""
-    return sun_times_op(accepted_documents(spark, data_dir, "sun"), read_stations(spark, data_dir))
+def sun_table(spark: SparkSession, data_dir: str, since: int | None = None,
+              until: int | None = None) -> DataFrame:
+    """Sunrise and sunset per station-day from the landed sun documents.
+
+    With ``since`` and ``until`` (epoch seconds) only documents for local dates
+    that instants between them can fall on are read and parsed.
+    """
+    day = F.col("request_date")
+    wanted = []
+    if since is not None:
+        wanted.append(day >= F.date_sub(F.to_date(F.timestamp_seconds(F.lit(since))), 1))
+    if until is not None:
+        wanted.append(day <= F.date_add(F.to_date(F.timestamp_seconds(F.lit(until))), 1))
+    docs = accepted_documents(spark, data_dir, "sun", *wanted)
+    return sun_times_op(docs, read_stations(spark, data_dir))
+
+
+VERSION = "version"
+
+
+def newest_version(spark: SparkSession, table_dir: str) -> tuple[int | None, DataFrame | None]:
+    """(number, rows) of the newest ``version=<n>`` of a versioned table; (None, None) if there is none."""
+    try:
+        table = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/{VERSION}=*")
+    except AnalysisException:
+        return None, None
+    newest = table.agg(F.max(VERSION)).first()[0]
+    return newest, table.filter(F.col(VERSION) == newest).drop(VERSION)
+
+
+def next_version_path(table_dir: str, previous: int | None = None) -> str:
+    """The folder of a table's next version, numbered after ``previous``."""
+    return f"{table_dir}/{VERSION}={max(time.time_ns(), (previous or 0) + 1)}"

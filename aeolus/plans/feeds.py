@@ -344,7 +344,11 @@ SAME_DAY_FEEDS = ["tides", "dams"]
 
 
 def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every logged call to a feed route: the snapshot served, its age and freshness."""
+    """For every logged call to a feed route: the snapshot served, its age and freshness.
+
+    All stations' calls to a regional feed share its snapshots, so the timeline is
+    cut into ten minutes: no task sorts more than one feed's calls of that time.
+    """
     use_utc(spark)
     routes = spark.createDataFrame([(r, f, t) for r, (f, t) in ROUTE_FEEDS.items()],
                                    "route string, feed string, ttl long")
@@ -358,7 +362,7 @@ def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     served = latest_at_or_before(
         docs, calls, ["feed", "scope"],
         event_time=F.unix_micros("fetched_at"), query_time=F.unix_micros("called_at"),
-        tie=F.col("doc_id"), bucket=86400 * 1_000_000,
+        tie=F.col("doc_id"), bucket=600 * 1_000_000,
         event_cols=["doc_id", "fetched_at"],
         query_cols=["call_id", "station_id", "feed", "ttl", "called_at"])
     zones = read_stations(spark, data_dir).select("station_id", "tz")

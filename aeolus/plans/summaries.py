@@ -84,7 +84,7 @@ COMFORT_MEASURES = ["outTemp", "dewpoint", "heatindex", "windchill", "outHumidit
 def comfort_levels(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Latest comfort reading per station at or before as_of."""
     use_utc(spark)
-    obs = observations(spark, data_dir, COMFORT_MEASURES, until=epoch(as_of))
+    obs = observations(spark, data_dir, COMFORT_MEASURES, until=epoch(as_of), keep_copies=True)
     return R.latest_comfort(obs)
 
 

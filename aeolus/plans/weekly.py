@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +9,8 @@ from aeolus.functions.aggregates import exact_avg
 from aeolus.functions.rounding import round_even, truncate
 from aeolus.operators import weekly as W
 from aeolus.operators.daylight import daylight_rows
-from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch, sun_table, zoned_stations
+from aeolus.plans.common import (DAY, DEFAULT_AS_OF, epoch, newest_version, next_version_path, sun_table,
+                                 zoned_stations)
 from aeolus.session import use_utc, warehouse_path
 from aeolus.sources.archive import observations
 
@@ -23,7 +21,7 @@ def weekly_observations(spark: SparkSession, data_dir: str, since: int | None =
                         until: int | None = None) -> DataFrame:
     """Distinct zoned readings with local week and daylight flag."""
     obs = observations(spark, data_dir, W.WEEKLY_MEASURES, since=since, until=until, zone=True)
-    return W.with_daylight_flag(W.with_week(obs), sun_table(spark, data_dir))
+    return W.with_daylight_flag(W.with_week(obs), sun_table(spark, data_dir, since, until))
 
 
 def recent_weeks(spark: SparkSession, data_dir: str, as_of: str, weeks: int) -> DataFrame:
@@ -75,22 +73,9 @@ def weekly_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        F.col("metric"))).select(TREND_COLUMNS)
 
 
-VERSION = "version"
-
-
-def _newest_version(spark: SparkSession, table_dir: str) -> tuple[int | None, DataFrame | None]:
-    """(number, rows) of the newest ``version=<n>`` of a versioned table; (None, None) if there is none."""
-    try:
-        table = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/{VERSION}=*")
-    except AnalysisException:
-        return None, None
-    newest = table.agg(F.max(VERSION)).first()[0]
-    return newest, table.filter(F.col(VERSION) == newest).drop(VERSION)
-
-
 def weekly_cache_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current weekly cache: the newest version written by ``weekly_cache_build``."""
-    return _newest_version(spark, table_dir)[1]
+    return newest_version(spark, table_dir)[1]
 
 
 def weekly_cache_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -110,15 +95,14 @@ def weekly_cache_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     weeks = recent_weeks(spark, data_dir, as_of, 3)
     newest = weeks.filter(F.col("k") == 0).select("station_id", "week_start")
     fresh = weeks.select(W.WEEKLY_COLUMNS)
-    previous_version, previous = _newest_version(spark, table_dir)
+    previous_version, previous = newest_version(spark, table_dir)
     # The rewritten weeks are the calendar's (every station-week of it has a row
     # in ``fresh``); taking them from the small calendar avoids a second
     # evaluation of the weekly aggregation.
     rewritten = W.week_calendar(zoned_stations(spark, data_dir), epoch(as_of), 3).select("week_start").distinct()
     rows = fresh if previous is None else (
         previous.join(rewritten, "week_start", "left_anti").select(W.WEEKLY_COLUMNS).unionByName(fresh))
-    version = max(time.time_ns(), (previous_version or 0) + 1)
-    target = f"{table_dir}/{VERSION}={version}"
+    target = next_version_path(table_dir, previous_version)
     (rows.repartition("week_start")
      .write.mode("errorifexists").partitionBy("week_start").parquet(target))
     stored = spark.read.parquet(target)

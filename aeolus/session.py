@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,12 +61,15 @@ def warehouse_path(spark: SparkSession, *parts: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    It is read from ``spark.checkpoint.dir``. When the setting is absent (a
-    local session) a folder under the warehouse is used and recorded in the
-    session, so later calls agree.
+    It is read from ``spark.checkpoint.dir``. When a local session lacks the
+    setting, a folder under the warehouse is used and recorded in the session,
+    so later calls agree; on a cluster that is an error, since executors and
+    driver need not share the warehouse's disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         path = warehouse_path(spark, "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext

@@ -109,7 +109,8 @@ def read_archive_jdbc(spark: SparkSession, url: str, table: str = "archive",
 def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | None = None,
                  since: int | None = None, until: int | None = None,
                  since_exclusive: bool = False, zone: bool = False,
-                 raw: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+                 raw: DataFrame | None = None, where: Column | None = None,
+                 keep_copies: bool = False) -> DataFrame:
     """Distinct, NaN-free observations, optionally bounded in time and zoned.
 
     ``since``/``until`` are epoch seconds; ``until`` is inclusive. With
@@ -117,7 +118,9 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
     the stored archive table (for example one read by ``read_archive_jdbc``);
     the station registry still comes from ``data_dir``. ``where`` keeps only the
     stored rows it holds for, before copies are dropped (copies are equal, so the
-    result is the same); NaN counts as larger than any number there.
+    result is the same); NaN counts as larger than any number there. ``keep_copies``
+    leaves re-delivered copies in, and the shuffle that drops them out: for the
+    newest reading or an extreme, which copies can't change.
     """
     if raw is None:
         raw = read_table(spark, data_dir, "archive")
@@ -139,7 +142,7 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
         raw = raw.filter(F.col("dateTime") <= until)
     if where is not None:
         raw = raw.filter(where)
-    obs = clean_observations(raw, measures, distinct=ingested)
+    obs = clean_observations(raw, measures, distinct=ingested or keep_copies)
     obs = obs.withColumn("ts", F.timestamp_seconds("dateTime"))
     if zone:
         obs = with_zone(obs, read_stations(spark, data_dir))

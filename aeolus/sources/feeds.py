@@ -86,17 +86,20 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("accepted", accepted).withColumn("reason", reason)
 
 
-def landed_documents(spark: SparkSession, data_dir: str, feeds: list[str] | None = None) -> DataFrame:
-    """Distinct landed documents (optionally of some feeds) with their verdict."""
+def landed_documents(spark: SparkSession, data_dir: str, feeds: list[str] | None = None,
+                     *wanted: Column) -> DataFrame:
+    """Distinct landed documents (optionally of some feeds, and where ``wanted`` holds) with their verdict."""
     docs = read_table(spark, data_dir, "feed_docs")
     if feeds is not None:
         docs = docs.filter(F.col("feed").isin(feeds))
+    for condition in wanted:
+        docs = docs.filter(condition)
     return judge_documents(docs.dropDuplicates(["doc_id"]))
 
 
-def accepted_documents(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Distinct accepted documents of one feed."""
-    return landed_documents(spark, data_dir, [feed]).filter(F.col("accepted")).drop("accepted", "reason")
+def accepted_documents(spark: SparkSession, data_dir: str, feed: str, *wanted: Column) -> DataFrame:
+    """Distinct accepted documents of one feed, where the conditions ``wanted`` hold."""
+    return landed_documents(spark, data_dir, [feed], *wanted).filter(F.col("accepted")).drop("accepted", "reason")
 
 
 VERDICT_COLUMNS = ["doc_id", "feed", "source_key", "station_id", "fetched_at", "request_date",
