@@ -1,74 +1,112 @@
 """Score documents by cross-entropy difference between two language models.
 
 One model is counted over a target corpus, one over a background corpus, both over
-the same hashed vocabulary of words and word pairs. A document's score is its loss
-per word under the target model less that under the background model: the lower,
-the more it reads like the target. Each half of the documents is scored by models
-counted over the other half, so no document meets its own counts.
+all words and word pairs that occur. A document's score is its loss per word under
+the target model less that under the background model: the lower, the more it reads
+like the target. Each half of the documents is scored by models counted over the
+other half, so no document meets its own counts.
+
+Documents are dealt into blocks. A block names each of its words and pairs once,
+with its own counts, to the range of the count table they belong to; the range adds
+up all blocks' counts and answers with the sums, in the order asked. So the table
+grows with the corpus, no machine holds all of it, and a hot word costs one entry a
+block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from aeolus.llm.frames import free_name, stored
-from aeolus.llm.words import pair_hashes, slots, word_hashes
+from aeolus.llm.words import word_keys
 
-WORD_BITS, PAIR_BITS = 16, 18
-WORDS, SIZE = 1 << WORD_BITS, (1 << WORD_BITS) + (1 << PAIR_BITS)
+# Bytes of text in a block; a worker needs some twenty times as much memory.
+BLOCK_BYTES = 16_000_000
 # Weight of a word's own share against the share after the word before it.
 PRIOR = 50.0
-TARGET, BACKGROUND = 0, 1
+FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+class Grams:
+    """Keys of some texts' words (even) and of their pairs (odd), in order."""
+
+    def __init__(self, texts: list[str | None]):
+        found = [word_keys(text) for text in texts]
+        self.lengths = np.array([len(words) for words in found], np.int64)
+        words = np.concatenate([np.zeros(0, np.uint64), *found]) & ~np.uint64(1)
+        self.text = np.repeat(np.arange(len(texts)), self.lengths)  # of each word
+        self.later = np.flatnonzero(self.text[1:] == self.text[:-1]) + 1  # words with one before them
+        pairs = words[self.later - 1] * FIRST + words[self.later] * SECOND | np.uint64(1)
+        self.keys = np.concatenate([words, pairs])
+
+    def within(self, chosen: np.ndarray) -> np.ndarray:
+        """Keys of the chosen texts alone."""
+        words = chosen[self.text]
+        return self.keys[np.concatenate([words, words[self.later]])]
 
+    def losses(self, counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+        """Per text, the sum over its words of the negative logarithm of their chances.
 
-def places(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Places of a text's words and of its pairs in a model's table of counts."""
-    words = word_hashes(text)
-    return slots(words, WORD_BITS), slots(pair_hashes(words), PAIR_BITS) + np.uint32(WORDS)
+        ``counts`` has a model's count for each key, ``total`` all its words; one
+        more word than the vocabulary has stands for those never seen.
+        """
+        words, pairs = np.split(counts, [len(self.text)])
+        chances = (words + 1.0) / (total + vocabulary + 1)
+        chances[self.later] = ((pairs + PRIOR * chances[self.later])
+                               / (np.maximum(words[self.later - 1], pairs) + PRIOR))
+        return np.bincount(self.text, -np.log(chances), len(self.lengths))
 
 
-def losses(counts: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> float:
-    """Sum over a text's words of the negative logarithm of their chances."""
-    alone = (counts[words] + 1.0) / (counts[:WORDS].sum() + WORDS) if len(words) else np.zeros(0)
-    after = (counts[pairs] + PRIOR * alone[1:]) / (np.maximum(counts[words[:-1]], counts[pairs]) + PRIOR)
-    return float(-np.log(alone[:1]).sum() - np.log(after).sum())
+def packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).reshape(-1) for data in column.to_pylist()]
 
 
 def half(id_column: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(11), id_column), F.lit(2)).cast("int")
 
 
-def count_models(docs: DataFrame, text: str, in_target: Column, id_column: str) -> np.ndarray:
-    """Counts of all words and pairs, by half and model: a table of fixed size.
+def count_block(number: int, ids: pa.ChunkedArray, texts: list[str | None], target: pa.ChunkedArray, ranges: int) -> pa.Table:
+    """A block's keys with their counts in the target and in all texts, a row for every range."""
+    grams = Grams(texts)
+    keys, everywhere = np.unique(grams.keys, return_counts=True)
+    chosen, counts = np.unique(grams.within(pc.is_in(ids, target, skip_nulls=True).to_numpy().astype(bool)), return_counts=True)
+    wanted = np.zeros(len(keys), np.int64)
+    wanted[np.searchsorted(keys, chosen)] = counts
+    ends = np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
+    cut = lambda numbers: pa.array([packed(part) for part in np.split(numbers, ends)], pa.binary())
+    return pa.table({"block": pa.array([number] * ranges, pa.int32()), "range": pa.array(range(ranges), pa.int32()),
+                     "keys": cut(keys), "target": cut(wanted), "background": cut(everywhere.astype(np.int64))})
+
+
+def add_up(asked: pa.Table) -> pa.Table:
+    """One range of the count table: every block is told the other half's counts of its keys.
 
-    Each task adds up what it reads and passes on one number per place, so hot
-    words cost no more than others.
+    With them go the range's share of the models' words and of the vocabulary.
     """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2, SIZE), np.int64)
-        for batch in batches:
-            for value, part, wanted in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                found = np.concatenate(places(value.as_py()))
-                np.add.at(sums[part, BACKGROUND], found, 1)
-                if wanted:
-                    np.add.at(sums[part, TARGET], found, 1)
-        flat = sums.reshape(-1)
-        used = np.flatnonzero(flat)
-        for at in range(0, len(used), 100_000):
-            some = used[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(flat[some])], names=["place", "n"])
-
-    rows = docs.select(text, half(id_column), F.coalesce(in_target, F.lit(False)))
-    table = rows.mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    sums = np.zeros(4 * SIZE, np.float32)
-    sums[table["place"].to_numpy()] = table["n"].to_numpy()
-    return sums.reshape(2, 2, SIZE)
+    parts = unpacked(asked["keys"], np.uint64)
+    ends = np.cumsum([len(part) for part in parts])
+    keys, places = np.unique(np.concatenate(parts), return_inverse=True)
+    halves = asked["block"].to_numpy() % 2
+    own = np.repeat(halves, [len(part) for part in parts])
+    words = keys % np.uint64(2) == 0
+    out = {"block": asked["block"], "range": asked["range"]}
+    for model in ("target", "background"):
+        counts = np.concatenate(unpacked(asked[model], np.int64))
+        sums = np.stack([np.bincount(places[own == h], counts[own == h], len(keys)).astype(np.int64) for h in (1, 0)])
+        out[model] = pa.array([packed(part) for part in np.split(sums[own, places], ends[:-1])], pa.binary())
+        out[f"{model}_words"] = pa.array(sums[:, words].sum(axis=1)[halves])
+    out["vocabulary"] = pa.array(np.count_nonzero(sums[:, words], axis=1)[halves])
+    return pa.table(out)
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,24 +117,35 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_column: str =
     Repeated rows count and are scored each; other columns are left out; an empty
     table gives an empty one, and an empty target a target model without counts.
     """
-    wanted = free_name(docs, "in_target")
-    # A target may be as long as the corpus, so its ids are never broadcast.
-    known = target_ids.select(id_column).distinct().withColumn(wanted, F.lit(True)).hint("merge")
-    counts = count_models(docs.select(id_column, text).join(known, id_column, "left"), text, F.col(wanted), id_column)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)  # 5 MB, whatever the data
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def score(texts: pd.Series, parts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, part in zip(texts, parts):
-            words, pairs = places(value)
-            models = shared.value[1 - part]
-            n = max(1, len(words))
-            rows.append((len(words), losses(models[TARGET], words, pairs) / n, losses(models[BACKGROUND], words, pairs) / n))
-        return pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss"])
-
-    return (docs.select(id_column, score(F.col(text), half(id_column)).alias("found")).select(id_column, "found.*")
-            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    pairs_of_blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1) // 2 + 1
+    ranges = 2 * pairs_of_blocks
+    block = free_name(docs, "block")
+    # Blocks with even numbers hold one half of the documents, odd ones the other.
+    number = (2 * F.pmod(F.xxhash64(F.lit(13), id_column), F.lit(pairs_of_blocks)) + half(id_column)).cast("int").alias(block)
+    texts = docs.select(number, id_column, text).groupBy(block)
+    known = target_ids.select(F.col(id_column).try_cast(docs.schema[id_column].dataType).alias(id_column))
+
+    def count(key: tuple[pa.Scalar, ...], own: pa.Table, target: pa.Table) -> pa.Table:
+        return count_block(key[0].as_py(), own[id_column], own[text].to_pylist(), target[id_column], ranges)
+
+    def score(own: pa.Table, told: pa.Table) -> pa.Table:
+        grams, told = Grams(own[text].to_pylist()), told.sort_by("range")
+        places = np.unique(grams.keys, return_inverse=True)[1]
+        n = np.maximum(grams.lengths, 1)
+        target, background = (
+            grams.losses(np.concatenate([np.zeros(0, np.int64), *unpacked(told[model], np.int64)])[places],
+                         pc.sum(told[f"{model}_words"]).as_py() or 0, pc.sum(told["vocabulary"]).as_py() or 0) / n
+            for model in ("target", "background"))
+        return pa.table([own[id_column], grams.lengths, target, background, target - background], names=result.names)
+
+    result = StructType([docs.schema[id_column], StructField("n_words", LongType()),
+                         *(StructField(name, DoubleType()) for name in ("target_loss", "background_loss", "score"))])
+    asked = texts.cogroup(known.select(number, id_column).groupBy(block)).applyInArrow(
+        count, "block int, range int, keys binary, target binary, background binary")
+    told = asked.groupBy("range").applyInArrow(
+        add_up, "block int, range int, target binary, target_words long, background binary, background_words long, vocabulary long")
+    return texts.cogroup(told.groupBy("block")).applyInArrow(score, result)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from zlib import crc32
 
 import numpy as np
+from pandas.util import hash_array
 
 # Runs of letters and digits (beyond ASCII too), and runs of punctuation.
 _PARTS = re.compile(rb"[0-9a-z_\x80-\xff]+|[^0-9a-z_\x80-\xff\s]+").findall
@@ -18,6 +19,11 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(crc32, parts), np.uint32, len(parts))
 
 
+def word_keys(text: str | None) -> np.ndarray:
+    """64-bit hashes of the same words, for tables in which no two words may share an entry."""
+    return hash_array(np.array(_PARTS((text or "").encode().lower()), object), categorize=False)
+
+
 def pair_hashes(words: np.ndarray) -> np.ndarray:
     """Hashes of each word with the one before it."""
     return (words[:-1] * np.uint32(0x9E3779B1)) ^ (words[1:] * np.uint32(0x85EBCA77))

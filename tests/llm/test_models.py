@@ -1,5 +1,7 @@
 """Quality, language and language-model scores: held-out accuracy and odd texts."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -38,13 +40,37 @@ def test_losses_equal_a_plain_count(spark):
     rows = [(int(ids[0]), "a b a b c"), (int(ids[1]), "a b d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: r for r in lm_scoring.score_documents(docs, docs.where(F.col("doc_id") == rows[0][0])).collect()}
-    share = lambda n: (n + 1) / (5 + lm_scoring.WORDS)
+    share = lambda n: (n + 1) / (5 + 3 + 1)  # words, different words, and one for all others
     after = lambda pair, before, alone: (pair + lm_scoring.PRIOR * alone) / (before + lm_scoring.PRIOR)
     wanted = -np.log([share(2), after(2, 2, share(2)), after(0, 2, share(0))]).mean()
     assert found[rows[1][0]]["target_loss"] == pytest.approx(wanted, rel=1e-4)
     assert found[rows[1][0]]["background_loss"] == pytest.approx(wanted, rel=1e-4)
 
 
+def test_every_word_and_pair_has_its_own_count(spark):
+    """More different words and pairs than a small table has places, against plain dictionaries."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.2, 400) % 1_000_000) for _ in range(3000)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = lm_scoring.score_documents(docs, docs.where("doc_id % 3 = 0")).toPandas().set_index("doc_id")
+    halves = docs.select("doc_id", lm_scoring.half("doc_id")).toPandas().set_index("doc_id").iloc[:, 0]
+    words, pairs = defaultdict(Counter), defaultdict(Counter)
+    for i, text in enumerate(texts):
+        own = text.split()
+        for model in ["background", "target"][:1 + (i % 3 == 0)]:
+            words[halves[i], model].update(own)
+            pairs[halves[i], model].update(zip(own, own[1:]))
+    assert len(words[0, "background"]) > 1 << 16
+    for i, text in enumerate(texts[:200]):
+        own, other = text.split(), 1 - halves[i]
+        for model in ("target", "background"):
+            one, two = words[other, model], pairs[other, model]
+            places = one.total() + len(words[other, "background"]) + 1
+            alone = [(one[w] + 1) / places for w in own]
+            after = [(two[a, b] + lm_scoring.PRIOR * share) / (one[a] + lm_scoring.PRIOR) for a, b, share in zip(own, own[1:], alone[1:])]
+            assert found.loc[i, f"{model}_loss"] == pytest.approx(-np.log([alone[0], *after]).mean(), rel=1e-9)
+
+
 def test_odd_texts_and_empty_tables(spark):
     docs = spark.createDataFrame([*enumerate(ODD), (1, "")], "doc_id long, text string")
     docs = docs.selectExpr("*", "CAST(NULL AS string) AS lang", "1 AS score", "2 AS place", "3 AS in_target")
