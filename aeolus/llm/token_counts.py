@@ -1,8 +1,7 @@
-"""Count a text's tokens under a unigram vocabulary, without building the tokens.
+"""Count a text's tokens as the tokenizer of a vocabulary file gives them.
 
-An Aho-Corasick automaton finds every vocabulary piece in a word; going through
-the places where pieces end, only the best score and its number of pieces are
-kept. Of equal scores the longest last piece wins, as in the tokenizer.
+Where no token crosses from a word into the next, each word with the spaces before
+it is encoded once and its count remembered.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 import functools
 import re
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,73 +18,46 @@ from aeolus.llm.frames import stored
 from aeolus.llm.tokens import REMEMBERED, tokenizer_file
 
 SPACE = "▁"  # how a vocabulary writes a space
-UNKNOWN = -10.0   # beyond the lowest score, for a character without a piece
+# A word with the spaces before it, or the spaces at a text's end.
+WORDS = re.compile(r" *[^ ]+| +").findall
 
 
-def unigram_pieces(path: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a vocabulary file, without its control and byte pieces."""
-    model = SentencePieceProcessor(model_file=path)
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-
-
-class UnigramCounter(dict):
+class TokenCounter(dict):
     """Token counts of texts, remembering those of the words it has met."""
 
-    def __init__(self, pieces: list[tuple[str, float]]):
+    def __init__(self, path: str):
         super().__init__()
-        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece, _ in pieces):
-            raise ValueError("a piece goes on past a word's end, so words can't be counted one by one")
-        self.found = ahocorasick.Automaton()
-        for piece, score in pieces:
-            self.found.add_word(piece, (len(piece), score))
-        self.found.make_automaton()
-        self.unknown = min(score for _, score in pieces) + UNKNOWN
+        self.model = SentencePieceProcessor(model_file=path)
+        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        # Words can't be told apart beforehand if the tokenizer changes spaces or letters first.
+        self.by_word = (self.model.normalize(" ﬁ  b ") == f"{SPACE * 2}ﬁ{SPACE * 2}b{SPACE}"
+                        and not any(SPACE in piece.lstrip(SPACE) for piece in pieces))
 
     def __missing__(self, word: str) -> int:
+        """The tokenizer puts a space before what it is given, so the word's first one is left out."""
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = count = self.count_word(word.replace(" ", SPACE))
+        self[word] = count = len(self.model.encode(word[1:])) if word != " " else self.last_space
         return count
 
-    def count_word(self, word: str) -> int:
-        """Number of pieces of the best split; a character without a piece counts as its UTF-8 bytes."""
-        best, counts = [0.0] + [float("-inf")] * len(word), [0] * (len(word) + 1)
-        done, known = 0, False
-
-        def unknown(end: int) -> None:
-            if not known and best[end - 1] + self.unknown > best[end]:
-                best[end] = best[end - 1] + self.unknown
-                counts[end] = counts[end - 1] + len(word[end - 1].encode())
-
-        for last, (length, score) in self.found.iter(word):
-            while done <= last:  # settle all places before this one
-                if done:
-                    unknown(done)
-                done, known = done + 1, False
-            score += best[last + 1 - length]
-            if score > best[last + 1]:  # the automaton gives the longest piece first
-                best[last + 1], counts[last + 1] = score, counts[last + 1 - length] + 1
-            known |= length == 1
-        while done <= len(word):
-            if done:
-                unknown(done)
-            done, known = done + 1, False
-        return counts[-1]
+    @functools.cached_property
+    def last_space(self) -> int:
+        """Tokens of a single space at a text's end; alone, it would be an empty text."""
+        return len(self.model.encode("a ")) - len(self.model.encode("a"))
 
     def count(self, text: str | None) -> int:
-        """Tokens of a whole text, which a space is put before; none for null and empty texts."""
-        return sum(map(self.__getitem__, WORDS(f" {text}"))) if text else 0
-
-
-# A word with the spaces before it; line breaks stand alone.
-WORDS = re.compile(r" *[^ \n]+| +|\n").findall
+        """Tokens of a whole text; none for null and empty texts."""
+        if not text:
+            return 0
+        if not self.by_word:
+            return len(self.model.encode(text))
+        return sum(map(self.__getitem__, WORDS(f" {text.replace(SPACE, ' ')}")))
 
 
 @functools.cache
-def counter(path: str) -> UnigramCounter:
+def counter(path: str) -> TokenCounter:
     """One counter per worker process and file."""
-    return UnigramCounter(unigram_pieces(path))
+    return TokenCounter(path)
 
 
 def token_count(text: Column, vocabulary: str) -> Column:

@@ -1,34 +1,30 @@
-"""Token counts against a unigram tokenizer with the same vocabulary."""
+"""Token counts against the tokenizer's own encoding."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from sentencepiece import SentencePieceProcessor
 
 from aeolus.llm.frames import stored
-from aeolus.llm.token_counts import SPACE, UnigramCounter, document_tokens, unigram_pieces
+from aeolus.llm.token_counts import counter, document_tokens
 from aeolus.llm.tokens import tokenizer_file
 
 
-def tokenizer(pieces):
-    return Tokenizer(models.Unigram([("<unk>", 0.0), *((f"<0x{i:02X}>", 0.0) for i in range(256)), *pieces], 0, True))
+@pytest.fixture(scope="module")
+def tokenizer():
+    return SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
 
 
-def plain_count(made, text):
-    return len(made.encode(f" {text}".replace(" ", SPACE)).ids) if text else 0
+@settings(max_examples=1000, deadline=None)
+@given(text=st.text(st.sampled_from("abthe  é字\n\t▁ﬁ\0\U0001f600")))
+def test_odd_texts(tokenizer, text):
+    own = counter(tokenizer_file("piece_bpe_32k.model"))
+    assert own.by_word and own.count(text) == len(tokenizer.encode(text))
 
 
-SMALL = [("a", -1.0), ("b", -2.0), ("ab", -3.0), ("ba", -3.0), ("aba", -4.0), ("bb", -3.5), (SPACE, -2.0), (f"{SPACE}a", -3.0), ("é", -5.0)]
-
-
-@settings(max_examples=400, deadline=None)
-@given(st.text(st.sampled_from("ab é字\n")))
-def test_ties_go_as_in_the_tokenizer(text):
-    assert UnigramCounter(SMALL).count(text) == plain_count(tokenizer(SMALL), text)
-
-
-def test_stored_documents(spark, sf001):
-    made = tokenizer(unigram_pieces(tokenizer_file("piece_bpe_32k.model")))
-    texts = {r["doc_id"]: r["text"] for r in stored(spark, sf001, "documents").collect()}
-    found = {r["doc_id"]: r["n_tokens"] for r in document_tokens(spark, sf001).collect()}
-    assert found == {i: plain_count(made, t) for i, t in texts.items()}
-    assert UnigramCounter(SMALL).count(None) == 0
+def test_stored_documents(spark, sf01, tokenizer):
+    texts = {r["doc_id"]: r["text"] for r in stored(spark, sf01, "documents").collect()}
+    found = {r["doc_id"]: r["n_tokens"] for r in document_tokens(spark, sf01).collect()}
+    assert found == {i: len(tokenizer.encode(t or "")) for i, t in texts.items()}
+    own = counter(tokenizer_file("piece_bpe_32k.model"))
+    assert own.count(None) == 0 and own.count("The quick brown fox jumps over the lazy dog.") == 12
