@@ -23,6 +23,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 STEP = 32  # windows at once, so that the answers stay in a processor's cache
 UNKNOWN = "und"
+LEAST_ROWS = 200  # with a known language, for a model that may reject texts
 LETTER = regex.compile(r"\p{L}").search
 
 
@@ -136,10 +137,29 @@ def train(rows: list[tuple[str, str]], *, passes: int = 3, batch: int = 64, rate
     return model
 
 
-def fit_language(docs: DataFrame, max_rows: int = 3000) -> LanguageModel:
-    """Train on the ``text`` and non-null ``lang`` of ``docs``; more than ``max_rows`` rows are sampled."""
+def known_rows(docs: DataFrame, max_rows: int = 3000) -> list[tuple[str, str]]:
+    """``text`` and non-null ``lang`` of ``docs``; more than ``max_rows`` rows are sampled."""
     known = docs.where("lang IS NOT NULL").select("doc_id", "lang")
-    return train(labelled_sample(docs.select("doc_id", "text"), known, max_rows, "text", "lang"))
+    return labelled_sample(docs.select("doc_id", "text"), known, max_rows, "text", "lang")
+
+
+def fit_language(docs: DataFrame) -> LanguageModel:
+    """Train on the rows of ``docs`` whose language is known."""
+    return train(known_rows(docs))
+
+
+def train_filter(rows: list[tuple[str, str]], seed: int = 42) -> tuple[LanguageModel, float]:
+    """A model that also knows text without a language, and the chance of that which a clean text may have.
+
+    Such text is learnt from the rows' own letters in random order. Every fourth
+    row is held out: none of these would be rejected.
+    """
+    rng = np.random.default_rng(seed)
+    held_out, learnt = rows[::4], [row for i, row in enumerate(rows) if i % 4]
+    noise = [("".join(rng.permutation([*text[:4 * WINDOW]])), UNKNOWN) for text, _ in learnt[::2]]
+    model = train(learnt + noise, seed=seed)
+    found = zip(*model.predict([text for text, _ in held_out]))
+    return model, max([0.5, *(score for name, score in found if name == UNKNOWN)])
 
 
 def language(text: Column, model: LanguageModel) -> Column:
@@ -154,8 +174,16 @@ def language(text: Column, model: LanguageModel) -> Column:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has a language: those without any letter go."""
-    return docs.where(language(F.col("text"), fit_language(docs))["lang_pred"] != UNKNOWN)
+    """The rows of ``docs`` whose text has a language: those without any letter go, and those the model rejects.
+
+    Where too few rows have a ``lang`` to learn from, every text with letters stays.
+    """
+    rows = [(text, lang) for text, lang in known_rows(docs) if text and LETTER(text) and lang not in ("", UNKNOWN)]
+    if len(rows) < LEAST_ROWS:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    model, most = train_filter(rows)
+    found = language(F.col("text"), model)
+    return docs.where(F.when(found["lang_pred"] == UNKNOWN, found["score"].between(1e-9, most)).otherwise(True))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,15 @@ def test_language_is_right_on_held_out_documents(spark, folder):
     assert (found["lang_pred"] == found["lang"]).mean() > 0.97 and found["score"].between(0, 1).all()
 
 
+def test_only_texts_without_a_language_are_rejected(spark, folder):
+    docs = stored(spark, folder, "documents").select("doc_id", "text", "lang").where("text RLIKE '[a-z]'")
+    rng = np.random.default_rng(5)
+    # Random letters, made up for this test.
+    noise = [(-1 - i, "".join(rng.choice([*"abcdefghijklmnopqrstuvwxyz     "], 500)), None) for i in range(50)]
+    kept = language.with_known_language(docs.union(spark.createDataFrame(noise, docs.schema))).select("doc_id").toPandas()["doc_id"]
+    assert (kept < 0).sum() == 0 and len(kept) >= 0.999 * docs.count()
+
+
 def test_target_reads_like_the_target(spark, folder):
     found = lm_scoring.document_scores(spark, folder).join(stored(spark, folder, "labels"), "doc_id").toPandas()
     good, bad = found[found.quality == 1].score.to_numpy(), found[found.quality == 0].score.to_numpy()
@@ -80,7 +89,8 @@ def test_odd_texts_and_empty_tables(spark):
         scored = lm_scoring.score_documents(rows, labels).toPandas()
         assert len(scored) == rows.count() and np.isfinite(scored["score"]).all()
         assert quality.good_documents(rows, labels.limit(0)).count() == rows.count()
-        assert language.with_known_language(rows).count() == 0
+        kept = {r["doc_id"] for r in language.with_known_language(rows).collect()}  # no lang to learn from
+        assert kept == ({4, 5} if rows is docs else set())
     model = language.train([("the and of", "en"), ("der und die", "de"), (None, "en"), ("12", "en")])
     found = spark.createDataFrame(pd.DataFrame({"text": ODD})).select(language.language(F.col("text"), model).alias("f")).select("f.*").collect()
     assert [r["lang_pred"] == "und" for r in found] == [True] * 4 + [False] * 2
