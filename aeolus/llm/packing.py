@@ -84,7 +84,7 @@ def pack(docs: DataFrame, tokenizer: str, *, id_column: str = "doc_id", text: st
     end = end_id.to_bytes(4, "little")
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(tokenizer).encode
+        encode = byte_bpe(tokenizer).encode_marked
         first = TaskContext.get().partitionId() << 33
 
         def rows(block: list[tuple[object, bytes]]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ import tiktoken
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words remembered by a worker before it starts afresh; about 100 MB.
 REMEMBERED = 500_000
+END_OF_TEXT = "<|endoftext|>"  # its id is the first after the ranks
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -24,7 +25,7 @@ class ByteBpe(dict):
     """Encodes texts, remembering the ids of the words it has met.
 
     Ids are little-endian unsigned 32-bit numbers, one after the other. Strings
-    of special tokens inside a text are ordinary text.
+    of special tokens inside a text are ordinary text, but for ``encode_marked``.
     """
 
     def __init__(self, path: str):
@@ -51,6 +52,11 @@ class ByteBpe(dict):
         ids = [*map(self.__getitem__, words)]
         return self.whole(text or "") if None in ids else self.whole(first) + b"".join(ids)
 
+    def encode_marked(self, text: str | None) -> bytes:
+        """As ``encode``, but every ``<|endoftext|>`` in the text is a single id."""
+        mark = self.encoding.n_vocab.to_bytes(4, "little")
+        return mark.join(map(self.encode, (text or "").split(END_OF_TEXT)))
+
     def decode(self, ids: bytes) -> str:
         return self.encoding.decode(array("I", ids).tolist())
 

@@ -11,14 +11,12 @@ from tokenizers import Tokenizer
 from aeolus.llm.packing import deal, pack, piece_cost
 from aeolus.llm.tokens import byte_bpe, tokenizer_file
 
-ODD = ["", " ", "\n", "a\n\n\nb", "a  b", " a ", "x \ny\t z\n", "I'm   x", "\r\n b", "½²x  y", "  z", "<|endoftext|>", "字€\U0001f600"]
+ODD = ["", " ", "\n", "a\n\n\nb", "a  b", " a ", "x \ny\t z\n", "I'm   x", "\r\n b", "½²x  y", "  z", "<|endoftext|>", "a  <|endoftext|> b\n<|endoftext|>", "字€\U0001f600"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
 
 
 @settings(max_examples=300, deadline=None)
