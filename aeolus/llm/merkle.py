@@ -119,7 +119,7 @@ def manifest(rows: DataFrame, columns: list[str], *, group: str, order: str, fan
 
     nodes = placed(leaves, "sort", "hash")
     most = widest(nodes)
-    if most == 1:  # every leaf is a subroot
+    if most <= 1:  # every leaf is a subroot
         found = nodes.join(join_trees(nodes.select("tree", "hash")).drop("place", "size", "hash"), "tree")
     else:
         found = with_proofs(nodes, most, fanout, join_trees)
