@@ -88,6 +88,13 @@ def condition_readings(docs: DataFrame) -> DataFrame:
 
 GATEWAY_SCHEMA = "co2 array<map<string, string>>, lightning array<map<string, string>>"
 _INT = r"^\s*[+-]?\d+\s*$"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def number(text: Column) -> Column:
+    """A decimal number as double; null for anything else, such as ``12d`` or ``NaN``, which a cast would take."""
+    value = F.when(text.rlike(_NUMBER), strip_ws(text).try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def air_readings(docs: DataFrame) -> DataFrame:
@@ -105,8 +112,7 @@ def air_readings(docs: DataFrame) -> DataFrame:
 
     t_present, t_raw = field("temp")
     h_present, h_raw = field("humidity")
-    temp = strip_ws(t_raw).try_cast("double")
-    humidity = strip_ws(F.replace(h_raw, F.lit("%"), F.lit(""))).try_cast("double")
+    temp, humidity = number(t_raw), number(F.replace(h_raw, F.lit("%"), F.lit("")))
 
     def optional_number(key: str, as_int: bool) -> tuple[Column, Column]:
         present = F.map_contains_key(first, key)
@@ -114,7 +120,7 @@ def air_readings(docs: DataFrame) -> DataFrame:
         if as_int:
             value = F.when(raw.rlike(_INT), strip_ws(raw).try_cast("bigint"))
         else:
-            value = strip_ws(raw).try_cast("double")
+            value = number(raw)
         ok = ~present | value.isNotNull()
         return F.when(present, value).otherwise(F.lit(0).cast("bigint" if as_int else "double")), ok
 
@@ -143,15 +149,16 @@ def rate_air(readings: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- battery
 
-# Devices listed on the device page, as their names appear in the markup.
-PAGE_DEVICES = [("Console", "Console"), ("Outdoor T&RH Sensor", "Outdoor T&amp;RH Sensor"),
-                ("Sensor Array", "Sensor Array")]
+# Devices listed on the device page.
+PAGE_DEVICES = ["Console", "Outdoor T&RH Sensor", "Sensor Array"]
 LIGHTNING_DEVICE = "Lightning"
 CONSOLE_LOW_VOLTS = 4.0
 
 
-def _tooltip_after(markup_name: str) -> Column:
-    pattern = (r"(?s)class=\"device-name\"[^>]*>\s*" + markup_name
+def _tooltip_after(device: str) -> Column:
+    """Text of the tooltip that follows a device's name, in which ``&`` may be written as any entity for it."""
+    name = device.replace("&", "&(?:amp;|#0*38;|#[xX]0*26;)?")
+    pattern = (r"(?s)class=\"device-name\"[^>]*>\s*" + name
                + r"\s*</div>.*?class=\"ivu-tooltip\"[^>]*>(.*?)</div>")
     return F.regexp_extract(F.col("payload"), pattern, 1)
 
@@ -161,7 +168,7 @@ def page_status(device: str, text: Column) -> Column:
     t = strip_ws(text)
     unknown = F.lit("Unknown")
     if device == "Console":
-        volts = strip_ws(F.substring_index(t, "V", 1)).try_cast("double")
+        volts = number(F.substring_index(t, "V", 1))
         return (F.when(t.isNull() | (t == "") | volts.isNull(), unknown)
                 .when(volts < CONSOLE_LOW_VOLTS, F.lit("LOW")).otherwise(F.lit("OK")))
     up = F.upper(t)
@@ -178,8 +185,8 @@ def battery_devices(docs: DataFrame) -> DataFrame:
     """One row per battery page and listed device, with its status."""
     rows = F.array(*[
         F.struct(F.lit(label).alias("device"),
-                 page_status(label, decode_entities(F.nullif(_tooltip_after(markup), F.lit("")))).alias("status"))
-        for label, markup in PAGE_DEVICES])
+                 page_status(label, decode_entities(F.nullif(_tooltip_after(label), F.lit("")))).alias("status"))
+        for label in PAGE_DEVICES])
     return docs.select("doc_id", "station_id", "fetched_at", F.explode(rows).alias("d")).select(
         "doc_id", "station_id", "fetched_at", "d.device", "d.status")
 
@@ -196,19 +203,13 @@ FIRE_FIELDS = [  # (output column, payload key, default when the key is absent)
     ("current_status", "CurrentStatus", "Unknown"),
     ("location", "Location", "Unknown"),
 ]
-ISO_WITH_OFFSET = ["yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-                   "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mmXXX"]
 # Date, then optionally hour, minute, second and UTC offset, with or without separators.
 ISO_TIME = (r"^(\d{4})-?(\d\d)-?(\d\d)"
             r"(?:[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?$")
 
 
-def brisbane_publish_time(text: Column) -> Column:
-    """ISO-8601 text as Brisbane wall time 'yyyy-MM-dd HH:mm:ss', or 'Unknown'.
-
-    Text with an offset is converted to Brisbane; text without one is taken
-    as Brisbane time already. Absent, empty or unparsable text is 'Unknown'.
-    """
+def iso_time(text: Column) -> tuple[Column, Column, Column]:
+    """ISO-8601 text as (wall time as stated, UTC offset in seconds or null without one, fraction in microseconds)."""
     t = strip_ws(text)
     part = lambda i: F.lpad(F.regexp_extract(t, ISO_TIME, i), 2, "0")
     day = F.concat_ws("-", F.regexp_extract(t, ISO_TIME, 1), part(2), part(3))
@@ -217,8 +218,19 @@ def brisbane_publish_time(text: Column) -> Column:
     offset = F.regexp_extract(t, ISO_TIME, 7)
     digits = F.rpad(F.regexp_replace(offset, r"\D", ""), 4, "0")
     ahead = (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")) * 60
-    seconds = F.unix_seconds(stated) - F.when(offset.startswith("-"), -ahead).otherwise(ahead)
-    wall = F.when(offset == "", stated).otherwise(F.from_utc_timestamp(F.timestamp_seconds(seconds), BRISBANE))
+    fraction = F.rpad(F.substring(F.regexp_extract(t, r"[.,](\d+)", 1), 1, 6), 6, "0").cast("long")
+    return stated, F.when(offset != "", F.when(offset.startswith("-"), -ahead).otherwise(ahead)), fraction
+
+
+def brisbane_publish_time(text: Column) -> Column:
+    """ISO-8601 text as Brisbane wall time 'yyyy-MM-dd HH:mm:ss', or 'Unknown'.
+
+    Text with an offset is converted to Brisbane; text without one is taken
+    as Brisbane time already. Absent, empty or unparsable text is 'Unknown'.
+    """
+    stated, offset, _ = iso_time(text)
+    instant = F.timestamp_seconds(F.unix_seconds(stated) - offset)
+    wall = F.when(offset.isNull(), stated).otherwise(F.from_utc_timestamp(instant, BRISBANE))
     return F.coalesce(F.date_format(wall, "yyyy-MM-dd HH:mm:ss"), F.lit("Unknown"))
 
 
@@ -289,10 +301,8 @@ def tide_events(docs: DataFrame, stations: DataFrame) -> DataFrame:
             .withColumn("tz", zone_or_default(F.col("tz")))
             .select("doc_id", "station_id", "fetched_at", "tz", p.getField("meta").alias("meta"),
                     F.explode(p.getField("data")).alias("e")))
-    t = F.col("e.time")
-    utc_text = t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|\+00:00)$")
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in ISO_WITH_OFFSET])
-    event = F.when(utc_text, parsed)
+    stated, offset, fraction = iso_time(F.col("e.time"))
+    event = F.when(offset == 0, F.timestamp_micros(F.unix_seconds(stated) * 1_000_000 + fraction))
     wall = F.from_utc_timestamp(F.col("event_time"), F.col("tz"))
     return (rows.withColumn("event_time", event).filter(F.col("event_time").isNotNull())
             .select("doc_id", "station_id", "fetched_at", "event_time",

@@ -78,8 +78,8 @@ def weekly_aggregates(obs: DataFrame) -> DataFrame:
 def weekly_fields(agg: DataFrame) -> DataFrame:
     """Convert and round raw week aggregates into the reported fields.
 
-    ``agg`` may hold weeks without readings (all aggregates null): totals then
-    read 0 and every other field null.
+    ``agg`` may hold weeks without readings (all aggregates null): totals and
+    ``max_lightning_strikes`` then read 0 and every other field null.
     """
     def r1(c: Column) -> Column:
         return round_even(c, 1)
@@ -102,7 +102,7 @@ def weekly_fields(agg: DataFrame) -> DataFrame:
         r1(inches_to_mm(F.coalesce(F.col("a_rain"), F.lit(0.0)))).alias("total_rainfall"),
         truncate(F.col("a_max_uv")).alias("max_uv"),
         truncate(round_even(F.coalesce(F.col("a_day_uv"), F.col("a_all_uv")))).alias("avg_uv"),
-        truncate(F.col("a_max_ls")).alias("max_lightning_strikes"),
+        truncate(F.coalesce(F.col("a_max_ls"), F.lit(0.0))).alias("max_lightning_strikes"),
         truncate(F.coalesce(F.col("a_sum_ls"), F.lit(0.0))).alias("total_lightning_strikes"),
         truncate(F.col("a_max_pm")).alias("max_pm10"),
         r1(F.col("a_avg_pm")).alias("avg_pm10"),

@@ -9,8 +9,9 @@ from aeolus.functions.timezones import DEFAULT_TZ, known_zone, local_date, zone_
 from aeolus.operators import feeds as FD
 from aeolus.operators.areas import area_matches
 from aeolus.operators.asof import latest_at_or_before
+from aeolus.operators.daylight import sun_readings
 from aeolus.plans.common import DEFAULT_AS_OF, epoch
-from aeolus.session import new_version_path, use_utc, warehouse_path
+from aeolus.session import materialise, new_version_path, use_utc, warehouse_path
 from aeolus.sources.archive import clean_observations
 from aeolus.sources.feeds import accepted_documents, document_verdicts, landed_documents
 from aeolus.sources.tables import MEASURES, read_stations, read_table
@@ -68,7 +69,7 @@ def feed_landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     use_utc(spark)
     out = out_dir or new_version_path(warehouse_path(spark, "feeds"))
-    docs = landed_documents(spark, data_dir)
+    docs = materialise(spark, landed_documents(spark, data_dir))  # judged once, read for every table
     (docs.filter(~F.col("accepted")).select(LANDING_COLUMNS + ["payload"])
      .write.mode("errorifexists").partitionBy("feed").parquet(f"{out}/quarantine"))
     stations = read_stations(spark, data_dir)
@@ -78,6 +79,7 @@ def feed_landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
         return accepted.filter(F.col("feed") == feed)
 
     tables = {
+        "sun": sun_readings(of("sun"), stations),
         "condition": FD.condition_readings(of("condition")),
         "gateway": FD.rate_air(FD.air_readings(of("gateway"))),
         "battery": FD.battery_devices(of("battery")),
@@ -165,16 +167,16 @@ def battery_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Battery status of four devices per station from its newest page and gateway document."""
     use_utc(spark)
-    landed = landed_documents(spark, data_dir, ["battery", "gateway"])
-    station_set = landed.filter(F.col("station_id").isNotNull()).select("station_id").distinct()
-    accepted = landed.filter(F.col("accepted"))
-    pages = newest_documents(accepted.filter(F.col("feed") == "battery"), ["station_id"], as_of)
-    gates = newest_documents(accepted.filter(F.col("feed") == "gateway"), ["station_id"], as_of)
+    station_set = (read_table(spark, data_dir, "feed_docs")
+                   .filter(F.col("feed").isin("battery", "gateway") & F.col("station_id").isNotNull())
+                   .select("station_id").distinct())
+    pages = newest_accepted(spark, data_dir, "battery", ["station_id"], as_of)
+    gates = newest_accepted(spark, data_dir, "gateway", ["station_id"], as_of)
     page_rows = FD.battery_devices(pages).select("station_id", "device", "status")
     light = FD.air_readings(gates).select(
         "station_id", F.lit(FD.LIGHTNING_DEVICE).alias("device"),
         FD.lightning_status(F.col("lightning_battery")).alias("status"))
-    devices = [label for label, _ in FD.PAGE_DEVICES] + [FD.LIGHTNING_DEVICE]
+    devices = [*FD.PAGE_DEVICES, FD.LIGHTNING_DEVICE]
     grid = station_set.withColumn("device", F.explode(F.array(*[F.lit(d) for d in devices])))
     found = page_rows.unionByName(light)
     return (grid.join(found, ["station_id", "device"], "left")

@@ -66,7 +66,7 @@ SELECT c.station_id, c.week_start, CAST(c.week_start + 6 AS DATE) AS week_end,
   round_even(coalesce(rain, 0) * 25.4 * 10, 0) / 10 AS total_rainfall,
   CAST(trunc(max_uv) AS BIGINT) AS max_uv,
   CAST(round_even(coalesce(day_uv, all_uv), 0) AS BIGINT) AS avg_uv,
-  CAST(trunc(max_ls) AS BIGINT) AS max_lightning_strikes,
+  CAST(trunc(coalesce(max_ls, 0)) AS BIGINT) AS max_lightning_strikes,
   CAST(trunc(coalesce(sum_ls, 0)) AS BIGINT) AS total_lightning_strikes,
   CAST(trunc(max_pm) AS BIGINT) AS max_pm10,
   round_even(avg_pm * 10, 0) / 10 AS avg_pm10

@@ -42,7 +42,7 @@ def parse_rss(payload: Column) -> Column:
     return F.from_xml(F.regexp_replace(payload, PROLOG, ""), RSS_SCHEMA, {"mode": "PERMISSIVE"})
 
 
-def _is_json_object(payload: Column) -> Column:
+def is_json_object(payload: Column) -> Column:
     """Whether the payload is one JSON object and nothing else.
 
     Put between brackets it must read as a list of exactly one object; read by
@@ -69,7 +69,7 @@ def _is_html(payload: Column) -> Column:
 def acceptance(feed: Column, payload: Column) -> tuple[Column, Column]:
     """(accepted, reason) for a document of ``feed`` with ``payload``."""
     accepted = (F.when(payload.isNull(), F.lit(False))
-                .when(feed.isin(JSON_FEEDS), _is_json_object(payload))
+                .when(feed.isin(JSON_FEEDS), is_json_object(payload))
                 .when(feed.isin(XML_FEEDS), _is_rss(payload))
                 .when(feed.isin(HTML_FEEDS), _is_html(payload))
                 .otherwise(F.lit(False)))

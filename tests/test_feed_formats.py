@@ -1,15 +1,17 @@
 """Feed payloads at the edges of their formats. All payloads here are made up for the test."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from aeolus.operators import feeds as FD
-from aeolus.operators.store import bulletin
+from aeolus.operators.store import bulletin, store_rows
 from aeolus.plans import summaries
-from aeolus.plans.feeds import warning_items
+from aeolus.plans.feeds import feed_landing_ingest, warning_items
+from aeolus.plans.weekly import weekly_stats
 from aeolus.sources.feeds import acceptance
 
 ITEM = "<channel><item><title>Gale</title></item></channel>"
@@ -101,3 +103,60 @@ def test_later_deliveries_belong_to_a_table(spark, sf001, tmp_path):
 def test_warning_items_are_read(spark, odd):
     rows = warning_items(spark, odd).collect()
     assert rows and len({(r["doc_id"], r["position"]) for r in rows}) == len(rows)
+
+
+DOCUMENT = "doc_id long, station_id long, fetched_at timestamp, payload string"
+
+
+def documents(spark, *payloads):
+    return spark.createDataFrame([(i, 1, dt.datetime(2025, 1, 1), p) for i, p in enumerate(payloads)], DOCUMENT)
+
+
+def test_tide_times_in_every_utc_form(spark):
+    times = ["2025-01-01T00:00:00.1234567Z", "20250101T000000Z", "2025-01-01T00:00Z", "2025-01-01 00:00:00+00:00",
+             "2025-01-01T00:00:00", "2025-01-01T10:00:00+10:00", "soon", None]
+    payload = json.dumps({"data": [{"time": t, "height": 1.5, "type": "High"} for t in times]})
+    stations = spark.createDataFrame([(1, "Australia/Brisbane")], "station_id long, tz string")
+    found = FD.tide_events(documents(spark, payload), stations).collect()
+    assert len(found) == 4 and {r["time_full"] for r in found} == {"2025-01-01 10:00"}
+    assert sorted(r["event_time"].microsecond for r in found) == [0, 0, 0, 123456]
+
+
+@pytest.mark.parametrize("value, wanted", [("12.5", 12.5), (" +1e1 ", 10.0), (".5", 0.5), ("12d", None), ("12f", None), ("NaN", None),
+                                           ("Infinity", None), ("1e999", None), ("", None), (None, None)])
+def test_gateway_numbers(spark, value, wanted):
+    payload = json.dumps({"co2": [{"temp": value, "humidity": "50%"}]})
+    found, = FD.air_readings(documents(spark, payload)).collect()
+    assert (found["temp"], found["humidity"]) == (wanted, None if wanted is None else 50.0)
+
+
+@pytest.mark.parametrize("name", ["Outdoor T&RH Sensor", "Outdoor T&amp;RH Sensor", "Outdoor T&#38;RH Sensor", "Outdoor T&#x26;RH Sensor"])
+def test_device_names_with_any_entity(spark, name):
+    page = f'<html><div class="device-name">{name}</div><div class="ivu-tooltip">Normal</div></html>'
+    found = {r["device"]: r["status"] for r in FD.battery_devices(documents(spark, page)).collect()}
+    assert found == {"Console": "Unknown", "Outdoor T&RH Sensor": "OK", "Sensor Array": "Unknown"}
+
+
+def test_a_corrupt_store_is_empty(spark):
+    good = '{"2025-01-01": {"predicted_mean_temp": NaN, "pressure_forecast": "Fine"}, "2025-01-02": {"ai_forecast": "Rain"}}'
+    found = store_rows(documents(spark, good)).collect()
+    assert {(str(r["date"]), r["model"]) for r in found} == {("2025-01-01", "daily"), ("2025-01-02", "forest")}
+    assert store_rows(documents(spark, good + " and more", good.replace('"', "'"), good[:-1], "[1]", None)).count() == 0
+
+
+def test_landing_writes_a_table_for_every_feed(spark, sf001, tmp_path):
+    out = str(tmp_path / "landed")
+    verdicts = feed_landing_ingest(spark, sf001, out).toPandas()
+    assert verdicts["doc_id"].is_unique and set(verdicts["reason"].dropna()) == {"empty", "unparsable"}
+    assert spark.read.parquet(f"{out}/quarantine").count() == (~verdicts["accepted"]).sum() > 0
+    accepted = verdicts[verdicts["accepted"]].groupby("feed")["doc_id"].nunique()
+    for feed in accepted.index:
+        assert 0 < spark.read.parquet(f"{out}/{feed}").select("doc_id").distinct().count() <= accepted[feed]
+    sun = spark.read.parquet(f"{out}/sun")
+    assert sun.count() == accepted["sun"] and sun.where("sunrise < sunset").count() > 0
+
+
+def test_a_week_without_readings_has_zero_totals(spark, sf01):
+    empty = weekly_stats(spark, sf01, as_of="1999-01-01T00:00:00Z").toPandas()
+    assert len(empty) and (empty[["total_rainfall", "max_lightning_strikes", "total_lightning_strikes"]] == 0).all(axis=None)
+    assert empty[["min_temp", "max_uv", "avg_pm10"]].isna().all(axis=None)
