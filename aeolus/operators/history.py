@@ -7,12 +7,13 @@ of one station, and what links the days is one small row for each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeolus.functions.aggregates import argmax
+from aeolus.functions.aggregates import argmax, exact_avg, exact_sum, newest
 from aeolus.functions.ratings import burn_minutes, uv_risk
 from aeolus.functions.timezones import local_date
+from aeolus.functions.units import f_to_c, inches_to_mm
 from aeolus.operators.series import SERIES_FIELDS, metric_values
 
 DAY = 86_400
@@ -77,3 +78,70 @@ def last_valid(obs: DataFrame) -> DataFrame:
     return newest.select("station_id", F.inline(F.array(*(
         F.struct(F.lit(m).alias("measure"), F.col(m)["value"].alias("value"), F.col(m)["read_at"].alias("read_at"))
         for m in SERIES_FIELDS))))
+
+
+def five_minute_readings(obs: DataFrame) -> DataFrame:
+    """Readings combined over five-minute intervals, named by their end; a reading at an end belongs to it.
+
+    Means of pressure, temperature, humidity and wind, sums of rain and strikes, the
+    least distance of lightning that struck, and the newest condition code. Values
+    keep their units, and intervals without readings have no row.
+    """
+    end = (F.ceil(F.col("dateTime") / CADENCE) * CADENCE).alias("end")
+    means = [exact_avg(F.col(c)).alias(c) for c in ("barometer", "pressure", "outTemp", "outHumidity", "windSpeed")]
+    sums = [exact_sum(F.col(c)).alias(c) for c in ("rain", "lightning_strike_count")]
+    struck = F.when(F.col("lightning_strike_count") >= 1, F.col("lightning_distance"))
+    return (obs.groupBy("station_id", end)
+            .agg(F.count(F.lit(1)).alias("readings"), *means, *sums, F.min(struck).alias("lightning_distance"),
+                 newest(F.col("conditions")).alias("conditions"))
+            .withColumnRenamed("end", "dateTime"))
+
+
+def rain_ahead(obs: DataFrame) -> DataFrame:
+    """Millimetres of rain in the 24 hours after each reading; null without a rain value in that time.
+
+    They are what falls after the reading on its own day, and on the next one up to
+    the same time. Both are running sums within a day, so a station that logs every
+    few seconds costs no more per reading.
+    """
+    at = F.col("dateTime")
+    rows = obs.select("station_id", F.inline(F.array(
+        F.struct(at.alias("reading"), at.alias("at"), F.col("rain").alias("rain"), F.lit(True).alias("own")),
+        F.struct(at.alias("reading"), (at + DAY).alias("at"), F.lit(None).cast("double").alias("rain"), F.lit(False).alias("own")))))
+    day = Window.partitionBy("station_id", "day")
+    until = day.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    wet = F.greatest("rain", F.lit(0.0)).try_cast("decimal(28,18)")  # exact, so that differences are too
+
+    def part(total: Column) -> Column:
+        return F.when(F.col("own"), total.over(day) - total.over(until)).otherwise(total.over(until))
+
+    return (rows.withColumn("day", F.floor(F.col("at") / DAY))
+            .withColumns({"inches": part(F.sum(wet)), "values": part(F.count("rain"))})
+            .groupBy("station_id", F.col("reading").alias("dateTime")).agg(F.sum("inches").alias("inches"), F.sum("values").alias("values"))
+            .select("station_id", "dateTime", F.when(F.col("values") > 0, inches_to_mm(F.col("inches").cast("double"))).alias("rain_next")))
+
+
+def monthly_normals(obs: DataFrame) -> DataFrame:
+    """Each station's months, and beside each the mean of the same month in its other years.
+
+    ``obs`` has ``local_date``. A month's temperature is the mean of its dates' means,
+    and its rain that of a date with rain values, so months with gaps compare.
+    """
+    wet = F.when(F.col("rain") > 0, F.col("rain"))
+    dates = obs.groupBy("station_id", "local_date").agg(
+        f_to_c(exact_avg(F.col("outTemp"))).alias("temp"), exact_sum(wet).alias("wet"), F.count("rain").alias("rains"))
+    months = dates.groupBy("station_id", F.trunc("local_date", "month").alias("month")).agg(
+        F.count("temp").alias("temp_dates"), exact_avg(F.col("temp")).alias("mean_temp_c"),
+        F.count_if(F.col("rains") > 0).alias("rain_dates"), F.coalesce(exact_sum(F.col("wet")), F.lit(0.0)).alias("wet"))
+    months = months.where("temp_dates > 0 OR rain_dates > 0").withColumn(
+        "rain_per_day_mm", F.when(F.col("rain_dates") > 0, inches_to_mm(F.col("wet")) / F.col("rain_dates")))
+    # The other years of a month are the rows before and after it.
+    years = Window.partitionBy("station_id", F.month("month")).orderBy("month")
+    before, after = years.rowsBetween(Window.unboundedPreceding, -1), years.rowsBetween(1, Window.unboundedFollowing)
+
+    def normal(name: str) -> Column:
+        sums = [F.coalesce(F.sum(name).over(w), F.lit(0.0)) for w in (before, after)]
+        return F.try_divide(sums[0] + sums[1], F.count(name).over(before) + F.count(name).over(after))
+
+    return months.select("station_id", "month", "temp_dates", "mean_temp_c", normal("mean_temp_c").alias("normal_temp_c"),
+                         "rain_dates", "rain_per_day_mm", normal("rain_per_day_mm").alias("normal_rain_per_day_mm"))

@@ -10,7 +10,7 @@ from aeolus.operators import feeds as FD
 from aeolus.operators.areas import area_matches
 from aeolus.operators.asof import latest_at_or_before
 from aeolus.operators.daylight import sun_readings
-from aeolus.plans.common import DEFAULT_AS_OF, epoch
+from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch
 from aeolus.session import materialise, new_version_path, use_utc, warehouse_path
 from aeolus.sources.archive import clean_observations
 from aeolus.sources.feeds import accepted_documents, document_verdicts, landed_documents
@@ -343,6 +343,7 @@ ROUTE_FEEDS = {
 }
 PER_STATION_FEEDS = ["battery", "tides"]
 SAME_DAY_FEEDS = ["tides", "dams"]
+SERVED_STALE = ["fire", "cities"]  # shown after a failed fetch, however old
 
 
 def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +379,34 @@ def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(fresh, F.lit(False)).alias("is_fresh"))
 
 
+def failed_fetch_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rejected document of a feed that the dashboard shows: what it can show instead.
+
+    That is the newest accepted document of the same source at or before the failed
+    fetch: ``fresh`` while the feed's time to live allows, after that ``stale`` for
+    the feeds that are served however old, and otherwise ``nothing``.
+    """
+    use_utc(spark)
+    ttl = {feed: seconds for feed, seconds in ROUTE_FEEDS.values()}
+    verdicts = document_verdicts(spark, data_dir, sorted(ttl))
+    found = latest_at_or_before(
+        verdicts.filter(F.col("accepted")), verdicts.filter(~F.col("accepted")), ["feed", "source_key"],
+        event_time=F.unix_micros("fetched_at"), query_time=F.unix_micros("fetched_at"), tie=F.col("doc_id"),
+        bucket=DAY * 1_000_000, event_cols=["doc_id", "fetched_at"],
+        query_cols=["doc_id", "feed", "source_key", "station_id", "fetched_at"])
+    found = found.join(read_stations(spark, data_dir).select("station_id", "tz"), "station_id", "left")
+    zone = F.when(F.col("feed") == "tides", zone_or_default(F.col("tz"))).otherwise(F.lit(DEFAULT_TZ))
+    age = (F.unix_micros("fetched_at") - F.unix_micros("ev.fetched_at")) / 1e6
+    limit = F.try_element_at(F.create_map(*[F.lit(x) for pair in ttl.items() for x in pair]), F.col("feed"))
+    same_day = local_date(F.col("ev.fetched_at"), zone) == local_date(F.col("fetched_at"), zone)
+    served = (F.when((age < limit) & (~F.col("feed").isin(SAME_DAY_FEEDS) | same_day), "fresh")
+              .when(age.isNotNull() & F.col("feed").isin(SERVED_STALE), "stale").otherwise("nothing"))
+    shown = F.col("served") != "nothing"
+    return (found.withColumns({"served": served, "age": age})
+            .select("doc_id", "feed", "source_key", "fetched_at", "served", F.when(shown, F.col("ev.doc_id")).alias("served_doc_id"),
+                    F.when(shown, F.col("age")).alias("age_s")))
+
+
 # --------------------------------------------------------- condition stamps
 
 def condition_stamping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

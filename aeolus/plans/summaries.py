@@ -262,3 +262,23 @@ def _ingested_schema():
     fields += [T.StructField(m, T.DoubleType()) for m in MEASURES]
     fields += [T.StructField("conditions", T.IntegerType()), T.StructField("local_date", T.DateType())]
     return T.StructType(fields)
+
+
+def five_minute_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every station's readings on five-minute intervals, written as a table of their own.
+
+    The row-count features take 12 rows for an hour, which then holds for stations
+    that log every few seconds too. ``out_dir`` must not exist yet (by default it is
+    a new folder under the warehouse).
+    """
+    use_utc(spark)
+    measures = ["barometer", "pressure", "outTemp", "outHumidity", "windSpeed", "rain", "lightning_strike_count", "lightning_distance", "conditions"]
+    target = out_dir or new_version_path(warehouse_path(spark, "five_minute_readings"))
+    H.five_minute_readings(observations(spark, data_dir, measures)).select("station_id", "dateTime", "readings", *measures).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature and rain of every month of every station, beside what is normal for that month in other years."""
+    use_utc(spark)
+    return H.monthly_normals(_dated(spark, data_dir, ["outTemp", "rain"]))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from aeolus.functions.aggregates import exact_avg
 from aeolus.functions.rounding import round_even, truncate
+from aeolus.operators import daylight
 from aeolus.operators import weekly as W
 from aeolus.operators.daylight import daylight_rows
 from aeolus.plans.common import (DAY, DEFAULT_AS_OF, epoch, newest_version, next_version_path, sun_table,
                                  zoned_stations)
 from aeolus.session import use_utc, warehouse_path
 from aeolus.sources.archive import observations
+from aeolus.sources.tables import read_stations
 
 TREND_COLUMNS = ["station_id", "week_start", "metric", "current", "previous", "trend"]
 
@@ -161,3 +163,15 @@ def sun_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sunrise and sunset instants per station and requested local date."""
     use_utc(spark)
     return sun_table(spark, data_dir)
+
+
+def sun_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sunrise and sunset for every local date of every registered station's readings.
+
+    Days without a usable sun-times document get computed instants, so daylight
+    figures need not fall back to whole days.
+    """
+    use_utc(spark)
+    days = (W.with_week(observations(spark, data_dir, [], zone=True, keep_copies=True))
+            .select("station_id", "local_date").distinct())
+    return daylight.sun_calendar(days, read_stations(spark, data_dir), sun_table(spark, data_dir))
