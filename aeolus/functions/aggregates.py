@@ -28,6 +28,22 @@ def newest(value: Column, time: Column | None = None, where: Column | None = Non
     return F.max_by(value, F.when(cond, time))
 
 
+def exact_parts(value: Column) -> tuple[Column, Column]:
+    """The two sums that make up ``exact_sum``: one in decimals, and one of values too large for them.
+
+    Such sums of parts of the data can be summed again, with the same result as over
+    all of it.
+    """
+    fits = F.abs(value) < 1e9
+    return F.sum(F.when(fits, value.cast("decimal(38,18)"))), F.sum(F.when(~fits, value))
+
+
+def exact_total(exact: Column, rest: Column) -> Column:
+    """The sum as a double, from its two parts."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + rest, exact, rest)
+
+
 def exact_sum(value: Column) -> Column:
     """Sum of doubles that does not depend on row order.
 
@@ -37,10 +53,7 @@ def exact_sum(value: Column) -> Column:
     a thousand million or more (corrupt readings) don't fit that decimal; they
     are added as doubles and their sum put on top.
     """
-    fits = F.abs(value) < 1e9
-    exact = F.sum(F.when(fits, value.cast("decimal(38,18)"))).cast("double")
-    rest = F.sum(F.when(~fits, value))
-    return F.coalesce(exact + rest, exact, rest)
+    return exact_total(*exact_parts(value))
 
 
 def exact_avg(value: Column) -> Column:

@@ -143,6 +143,13 @@ def all_time_records(obs: DataFrame) -> DataFrame:
         best({"v": strikes}, strikes).alias("ls"),
     )
 
+    return records_of_days(daily)
+
+
+def records_of_days(daily: DataFrame) -> DataFrame:
+    """All-time records from each day's own extremes and its rain ``wet``."""
+    d = F.col("local_date")
+
     def across_days(name: str, lowest: bool = False) -> Column:
         v, t = F.col(f"{name}.v"), F.col(f"{name}.t")
         payload = F.struct(F.col(name).alias("r"), d.alias("d"))

@@ -71,6 +71,12 @@ def newest_version(spark: SparkSession, table_dir: str) -> tuple[int | None, Dat
     return newest, table.filter(F.col(VERSION) == newest).drop(VERSION)
 
 
+def newest_rows(log: DataFrame, keys: list[str], by: str) -> DataFrame:
+    """The row of each key that was logged last, by the column ``by``, which is left out."""
+    cols = [c for c in log.columns if c != by]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(by)).alias("_r")).select("_r.*")
+
+
 def next_version_path(table_dir: str, previous: int | None = None) -> str:
     """The folder of a table's next version, numbered after ``previous``."""
     return f"{table_dir}/{VERSION}={max(time.time_ns(), (previous or 0) + 1)}"

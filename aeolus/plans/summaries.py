@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from aeolus.operators import history as H
 from aeolus.operators import series as S
 from aeolus.operators import summaries as R
+from aeolus.operators.days import all_time_of_days
 from aeolus.operators.weekly import with_week
 from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch
+from aeolus.plans.weekly import day_table
 from aeolus.session import new_version_path, use_utc, warehouse_path
 from aeolus.sources.archive import mark_distinct, observations, read_archive_jdbc
 from aeolus.sources.tables import MEASURES, read_stations, read_table
@@ -43,9 +45,15 @@ def _dated(spark: SparkSession, data_dir: str, measures: list[str], where: Colum
     return with_week(observations(spark, data_dir, measures, zone=True, where=where))
 
 
-def all_time_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated all-time records per station with readings."""
+def all_time_records(spark: SparkSession, data_dir: str, days_dir: str | None = None) -> DataFrame:
+    """Dated all-time records per station with readings.
+
+    With ``days_dir`` they are made from the day aggregates that ``day_table_update``
+    stored there.
+    """
     use_utc(spark)
+    if days_dir:
+        return all_time_of_days(day_table(spark, days_dir))
     return R.all_time_records(_dated(spark, data_dir, RECORD_MEASURES))
 
 

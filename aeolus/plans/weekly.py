@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +11,59 @@ from aeolus.functions.rounding import round_even, truncate
 from aeolus.operators import daylight
 from aeolus.operators import weekly as W
 from aeolus.operators.daylight import daylight_rows
-from aeolus.plans.common import (DAY, DEFAULT_AS_OF, epoch, newest_version, next_version_path, sun_table,
-                                 zoned_stations)
-from aeolus.session import use_utc, warehouse_path
+from aeolus.operators.days import DAY_KEY, DAY_MEASURES, day_aggregates, weeks_of_days
+from aeolus.plans.common import (DAY, DEFAULT_AS_OF, VERSION, epoch, newest_rows, newest_version, next_version_path,
+                                 sun_table, zoned_stations)
+from aeolus.session import new_version_path, use_utc, warehouse_path
 from aeolus.sources.archive import observations
-from aeolus.sources.tables import read_stations
+from aeolus.sources.tables import SCHEMAS, read_stations
 
 TREND_COLUMNS = ["station_id", "week_start", "metric", "current", "previous", "trend"]
 
 
-def weekly_observations(spark: SparkSession, data_dir: str, since: int | None = None,
-                        until: int | None = None) -> DataFrame:
-    """Distinct zoned readings with local week and daylight flag."""
-    obs = observations(spark, data_dir, W.WEEKLY_MEASURES, since=since, until=until, zone=True)
-    return W.with_daylight_flag(W.with_week(obs), sun_table(spark, data_dir, since, until))
+def station_days(spark: SparkSession, data_dir: str, since: int | None = None, until: int | None = None,
+                 only: DataFrame | None = None) -> DataFrame:
+    """Day aggregates of distinct readings; with ``only``, just of these stations' dates."""
+    obs = W.with_week(observations(spark, data_dir, DAY_MEASURES, since=since, until=until, zone=True))
+    if only is not None:
+        obs = obs.join(only, DAY_KEY, "left_semi")
+    return day_aggregates(obs, sun_table(spark, data_dir, since, until))
+
+
+def day_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The day aggregates stored in ``table_dir``, each as last computed; None if there are none."""
+    try:
+        log = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/{VERSION}=*")
+    except AnalysisException:
+        return None
+    return newest_rows(log, DAY_KEY, VERSION)
+
+
+def day_table_update(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                     delivery: str | None = None) -> DataFrame:
+    """Store every station's day aggregates, or bring them up to date after a delivery.
+
+    ``delivery`` is the path of readings that landed since the last run: only the
+    days it has readings of are computed again, from all their readings, and written
+    as a further version. Without it, or where nothing is stored yet, all days are.
+    Weekly summaries and all-time records can be read from the table (``days_dir``).
+    Returns the days written, with their number of temperature readings.
+    """
+    use_utc(spark)
+    table_dir = table_dir or new_version_path(warehouse_path(spark, "station_days"))
+    version = newest_version(spark, table_dir)[0]
+    if delivery is None or version is None:
+        days = station_days(spark, data_dir)
+    else:
+        landed = observations(spark, data_dir, [], zone=True, keep_copies=True,
+                              raw=spark.read.schema(SCHEMAS["archive"]).parquet(delivery))
+        changed = W.with_week(landed).groupBy(*DAY_KEY).agg(F.min("dateTime").alias("lo"), F.max("dateTime").alias("hi"))
+        span = changed.agg(F.min("lo"), F.max("hi")).first()
+        since, until = (0, 0) if span[0] is None else (span[0] - DAY, span[1] + DAY)
+        days = station_days(spark, data_dir, since, until, changed.select(*DAY_KEY))
+    target = next_version_path(table_dir, version)
+    days.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select(*DAY_KEY, F.col("outTemp_n").alias("readings"))
 
 
 def recent_weeks(spark: SparkSession, data_dir: str, as_of: str, weeks: int) -> DataFrame:
@@ -34,7 +74,7 @@ def recent_weeks(spark: SparkSession, data_dir: str, as_of: str, weeks: int) ->
     # offset) before as_of; the newest may run to the end of as_of's local day.
     since = t - (7 * weeks + 8) * DAY
     until = t + 2 * DAY
-    agg = W.weekly_aggregates(weekly_observations(spark, data_dir, since, until))
+    agg = weeks_of_days(station_days(spark, data_dir, since, until))
     return (W.summaries_for(calendar, agg)
             .join(calendar.select("station_id", "week_start", "k"), ["station_id", "week_start"]))
 
@@ -60,10 +100,14 @@ def weekly_trends(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
                                                        F.col("metric"))).select(TREND_COLUMNS)
 
 
-def weekly_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly summary of every local week of every station's history, empty weeks included."""
+def weekly_summary_history(spark: SparkSession, data_dir: str, days_dir: str | None = None) -> DataFrame:
+    """Weekly summary of every local week of every station's history, empty weeks included.
+
+    With ``days_dir`` it is made from the day aggregates that ``day_table_update``
+    stored there, and no reading is read.
+    """
     use_utc(spark)
-    agg = W.weekly_aggregates(weekly_observations(spark, data_dir))
+    agg = weeks_of_days(day_table(spark, days_dir) if days_dir else station_days(spark, data_dir))
     return W.weekly_fields(W.with_empty_weeks(agg)).select(W.WEEKLY_COLUMNS)
 
 

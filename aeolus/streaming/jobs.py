@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeolus.functions.aggregates import argmax, exact_sum, newest
+from aeolus.functions.aggregates import argmax, exact_parts, exact_total, newest
 from aeolus.functions.ratings import comfort_rating, feels_like, uv_risk
 from aeolus.functions.rounding import round_even
 from aeolus.functions.compass import compass16
@@ -33,7 +33,7 @@ from aeolus.operators import feeds as FD
 from aeolus.operators.series import metric_values
 from aeolus.operators.summaries import record_exprs, record_fields
 from aeolus.operators.weekly import WEEKLY_COLUMNS, weekly_aggregates, weekly_fields, with_daylight_flag, with_week
-from aeolus.plans.common import sun_table
+from aeolus.plans.common import newest_rows, sun_table
 from aeolus.session import checkpoint_dir, use_utc, warehouse_path
 from aeolus.sources.archive import KEY, nan_to_null, with_zone
 from aeolus.sources.feeds import judge_documents
@@ -76,14 +76,7 @@ def run_update(spark: SparkSession, agg: DataFrame, finish, keys: list[str], nam
     q = (agg.writeStream.outputMode("update").option("checkpointLocation", cp)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
-    return current_rows(spark.read.parquet(out), keys)
-
-
-def current_rows(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest logged row of each key in a change log with a ``batch`` column."""
-    cols = [c for c in log.columns if c != "batch"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return newest.select("_r.*")
+    return newest_rows(spark.read.parquet(out), keys, "batch")
 
 
 def run_append(spark: SparkSession, rows: DataFrame, name: str,
@@ -127,27 +120,40 @@ def stream_series(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 # ---------------------------------------------------------- 24-hour windows
 
+def windows_of_hours(hours: DataFrame) -> DataFrame:
+    """24-hour summaries from hourly ones; an hour is part of the 24 windows that start in the day before its end."""
+    starts = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda k: F.timestamp_seconds(F.unix_seconds("hour") - k * 3600))
+    gust = F.when(F.col("max_g").isNotNull(), F.struct("max_g", -F.col("gust_at")))
+    rain = exact_total(F.sum("rain_sum"), F.sum("rain_rest"))
+    agg = hours.withColumn("window_start", F.explode(starts)).groupBy("station_id", "window_start").agg(
+        F.max("max_t").alias("max_t"), F.min("min_t").alias("min_t"), F.max("max_g").alias("max_g"),
+        F.max_by("gust_dir", gust).alias("gust_dir"), rain.alias("rain"))
+    return agg.select(
+        "station_id", "window_start",
+        round_even(f_to_c(F.col("max_t")), 1).alias("max_temp_c"),
+        round_even(f_to_c(F.col("min_t")), 1).alias("min_temp_c"),
+        round_even(mph_to_kmh(F.col("max_g")), 1).alias("max_gust_kmh"),
+        compass16(F.col("gust_dir")).alias("gust_direction"),
+        round_even(inches_to_mm(F.coalesce(F.col("rain"), F.lit(0.0))), 1).alias("rain_mm"))
+
+
 def stream_summary_24h(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        checkpoint: str | None = None) -> DataFrame:
-    """Sliding 24-hour summaries per station, one window starting on every UTC hour."""
+    """Sliding 24-hour summaries per station, one window starting on every UTC hour.
+
+    The stream keeps one row per station and hour, which is all that ``out_dir``
+    holds; 24 of them make a window when the result is read.
+    """
     use_utc(spark)
     rows = _clean(read_stream(spark, data_dir, "archive")).dropDuplicates(KEY)
-    agg = rows.groupBy("station_id", F.window("ts", "24 hours", "1 hour").alias("w")).agg(
-        F.max("outTemp").alias("max_t"), F.min("outTemp").alias("min_t"),
-        F.max("windGust").alias("max_g"), argmax(F.col("windDir"), F.col("windGust")).alias("gust_dir"),
-        exact_sum(F.col("rain")).alias("rain"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "station_id", F.col("w.start").alias("window_start"),
-            round_even(f_to_c(F.col("max_t")), 1).alias("max_temp_c"),
-            round_even(f_to_c(F.col("min_t")), 1).alias("min_temp_c"),
-            round_even(mph_to_kmh(F.col("max_g")), 1).alias("max_gust_kmh"),
-            compass16(F.col("gust_dir")).alias("gust_direction"),
-            round_even(inches_to_mm(F.coalesce(F.col("rain"), F.lit(0.0))), 1).alias("rain_mm"))
-
-    return run_update(spark, agg, finish, ["station_id", "window_start"], "stream_summary_24h",
-                      out_dir, checkpoint)
+    exact, rest = exact_parts(F.col("rain"))
+    hours = rows.groupBy("station_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.max("outTemp").alias("max_t"), F.min("outTemp").alias("min_t"), F.max("windGust").alias("max_g"),
+        argmax(F.struct(F.col("windDir").alias("dir"), F.col("dateTime").alias("at")), F.col("windGust")).alias("gust"),
+        exact.alias("rain_sum"), rest.alias("rain_rest"))
+    log = run_update(spark, hours, lambda batch: batch.select("*", F.col("gust.dir").alias("gust_dir"), F.col("gust.at").alias("gust_at")).drop("gust"),
+                     ["station_id", "hour"], "stream_summary_24h", out_dir, checkpoint)
+    return windows_of_hours(log)
 
 
 # ------------------------------------------------------------------ weekly
