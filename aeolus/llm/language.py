@@ -23,7 +23,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 STEP = 32  # windows at once, so that the answers stay in a processor's cache
 UNKNOWN = "und"
-LEAST_ROWS = 200  # with a known language, for a model that may reject texts
 LETTER = regex.compile(r"\p{L}").search
 
 
@@ -88,9 +87,9 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(rows: list[tuple[str, str]], *, passes: int = 3, batch: int = 64, rate: float = 0.01,
-          windows_each: int = 4, seed: int = 42) -> LanguageModel:
-    """Fit ``(text, language)`` rows with Adam, on ``windows_each`` windows spread over each text.
+def train(rows: list[tuple[str, str]], *, passes: int = 1, batch: int = 64, rate: float = 0.01,
+          seed: int = 42) -> LanguageModel:
+    """Fit ``(text, language)`` rows with Adam, on all windows of each text.
 
     Texts without letters teach nothing. Without rows every text is ``und``.
     """
@@ -106,7 +105,6 @@ def train(rows: list[tuple[str, str]], *, passes: int = 3, batch: int = 64, rate
     data, labels = [], []
     for text, lang in rows:
         own = windows(text)
-        own = own[rng.permutation(len(own))[:windows_each]]
         data.append(own)
         labels += [languages.index(lang)] * len(own)
     data, labels = np.concatenate(data), np.array(labels)
@@ -152,14 +150,16 @@ def train_filter(rows: list[tuple[str, str]], seed: int = 42) -> tuple[LanguageM
     """A model that also knows text without a language, and the chance of that which a clean text may have.
 
     Such text is learnt from the rows' own letters in random order. Every fourth
-    row is held out: none of these would be rejected.
+    row is held out: none of these would be rejected. The fewer they are, the
+    nearer to certainty the model must be to reject a text.
     """
     rng = np.random.default_rng(seed)
     held_out, learnt = rows[::4], [row for i, row in enumerate(rows) if i % 4]
-    noise = [("".join(rng.permutation([*text[:4 * WINDOW]])), UNKNOWN) for text, _ in learnt[::2]]
+    noise = [("".join(rng.permutation([*text])), UNKNOWN) for text, _ in learnt[::2]]
     model = train(learnt + noise, seed=seed)
     found = zip(*model.predict([text for text, _ in held_out]))
-    return model, max([0.5, *(score for name, score in found if name == UNKNOWN)])
+    most = max([0.5, *(score for name, score in found if name == UNKNOWN)])
+    return model, most + (1 - most) / len(held_out) ** 0.5
 
 
 def language(text: Column, model: LanguageModel) -> Column:
@@ -176,10 +176,10 @@ def language(text: Column, model: LanguageModel) -> Column:
 def with_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has a language: those without any letter go, and those the model rejects.
 
-    Where too few rows have a ``lang`` to learn from, every text with letters stays.
+    Where no row has a ``lang`` to learn from, every text with letters stays.
     """
     rows = [(text, lang) for text, lang in known_rows(docs) if text and LETTER(text) and lang not in ("", UNKNOWN)]
-    if len(rows) < LEAST_ROWS:
+    if not rows:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     model, most = train_filter(rows)
     found = language(F.col("text"), model)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from aeolus.llm.frames import stored
 from aeolus.llm.tokens import byte_bpe, tokenizer_file
 
+NONE = (float("inf"), -1, 0)
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -28,13 +29,57 @@ def piece_cost(tokens: int, model_width: int = 1024) -> float:
     return tokens + tokens * tokens / (6 * model_width)
 
 
+class OpenSequences:
+    """Sequences with room left, found by it: a tree over all sizes of room holds the cheapest of each range."""
+
+    def __init__(self, room: int, numbers: Iterable[int]):
+        self.size = 1 << room.bit_length()
+        self.heaps = [[] for _ in range(room + 1)]
+        self.best = [NONE] * (2 * self.size)
+        self.heaps[room] = [(0.0, n) for n in numbers]
+        self.renew(room)
+
+    def renew(self, room: int) -> None:
+        at, best = self.size + room, self.best
+        best[at] = (*self.heaps[room][0], room) if self.heaps[room] else NONE
+        while at > 1:
+            at >>= 1
+            best[at] = min(best[2 * at], best[2 * at + 1])
+
+    def cheapest(self, least: int) -> tuple[float, int, int]:
+        """Cost, number and room of the cheapest sequence with ``least`` tokens of room or more; ``NONE`` without one."""
+        low, high, found = self.size + least, 2 * self.size, NONE
+        while low < high:
+            if low & 1:
+                found = min(found, self.best[low])
+                low += 1
+            low, high = low >> 1, high >> 1
+        return found
+
+    def roomiest(self) -> tuple[float, int, int]:
+        at = 1
+        while at < self.size:
+            at = 2 * at + (self.best[2 * at + 1] is not NONE)
+        return self.best[at]
+
+    def fill(self, sequence: tuple[float, int, int], tokens: int, cost: float) -> None:
+        """Put ``tokens`` into a sequence that ``cheapest`` or ``roomiest`` returned."""
+        spent, number, room = sequence
+        heapq.heappop(self.heaps[room])
+        self.renew(room)
+        if room > tokens:
+            heapq.heappush(self.heaps[room - tokens], (spent + cost, number))
+            self.renew(room - tokens)
+
+
 def deal(lengths: list[int], room: int, cost=piece_cost) -> Iterator[tuple[int, int, int, int, int]]:
     """Deal texts of these token counts to as few sequences of ``room`` tokens as hold them.
 
     Yields ``(text, start, length, sequence, offset)``. A text longer than a
-    sequence fills whole ones first. A text that its sequence can't take whole is
-    cut there and goes on in the next, so all sequences of a block but the room of
-    less than one are full.
+    sequence fills whole ones first. The rest, from long to short, goes to the
+    sequence that has cost least and can take it whole. Only where none can is it
+    cut, beginning with the one that has most room, so all sequences of a block but
+    the room of less than one are full.
     """
     sequence, rest = 0, []
     for text, n in enumerate(lengths):
@@ -44,30 +89,16 @@ def deal(lengths: list[int], room: int, cost=piece_cost) -> Iterator[tuple[int,
         if n % room:
             rest.append((n % room, text, n - n % room))
     total = sum(n for n, _, _ in rest)
-    open_ones = [(0.0, sequence + i, 0) for i in range(-(-total // room))]
+    open_ones = OpenSequences(room, range(sequence, sequence + -(-total // room)))
     for n, text, start in sorted(rest, key=lambda r: (-r[0], r[1])):
-        passed = []
-        while open_ones and open_ones[0][2] + n > room:  # too full to take it whole
-            passed.append(heapq.heappop(open_ones))
-            if len(passed) == 16:
-                break
-        if open_ones and open_ones[0][2] + n <= room:
-            passed.append(heapq.heappop(open_ones))
-            passed[0], passed[-1] = passed[-1], passed[0]
-        for i, (spent, into, used) in enumerate(passed):
-            if n:
-                take = min(n, room - used)
-                yield text, start, take, into, used
-                spent, used, start, n = spent + cost(take), used + take, start + take, n - take
-            if used < room:
-                heapq.heappush(open_ones, (spent, into, used))
         while n:
-            spent, into, used = heapq.heappop(open_ones)
-            take = min(n, room - used)
-            yield text, start, take, into, used
+            into = open_ones.cheapest(n)
+            if into is NONE:
+                into = open_ones.roomiest()
+            take = min(n, into[2])
+            yield text, start, take, into[1], room - into[2]
+            open_ones.fill(into, take, cost(take))
             start, n = start + take, n - take
-            if used + take < room:
-                heapq.heappush(open_ones, (spent + cost(take), into, used + take))
 
 
 def pack(docs: DataFrame, tokenizer: str, *, id_column: str = "doc_id", text: str = "text",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeolus.llm.frames import stored
@@ -73,14 +73,18 @@ def train(rows: Iterable[tuple[str | None, int]], *, passes: int = 4, alpha: flo
     return QualityModel(w[:-1].astype(np.float32), float(w[-1]))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, *columns: str) -> list:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, *columns: str,
+                    max_bytes: int = 256_000_000) -> list:
     """At most ``max_rows`` rows of ``docs`` joined with ``labels`` on ``doc_id``, chosen and ordered by hash.
 
-    Only ids are compared to choose them, so texts are read but never shuffled.
+    Only ids are compared to choose them, so texts are read but never shuffled. Of
+    the rows chosen, those come that together have no more than ``max_bytes`` of text.
     """
     chosen = (labels.join(docs.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
               .withColumn("place", F.xxhash64(F.lit(7), "doc_id")).orderBy("place", "doc_id").limit(max_rows))
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("place", *columns).collect()
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("place", "doc_id"))
+    rows = docs.join(F.broadcast(chosen), "doc_id").withColumn("so_far", size).where(F.col("so_far") <= max_bytes)
+    rows = rows.select("place", *columns).collect()
     return [tuple(r)[1:] for r in sorted(rows, key=lambda r: (r[0], str(r)))]
 
 

@@ -50,6 +50,13 @@ def threshold_top(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, query
     return [(int(i), int(s)) for i, s in zip(best_ids, best)]
 
 
+def one_of_each(rows: pd.DataFrame) -> pd.DataFrame:
+    """``rows`` in order of their ids; of those that share one, the first by its vector."""
+    data = np.stack(rows["v"].to_numpy())
+    rows = rows.iloc[np.lexsort((*data.T[::-1], rows["id"]))]
+    return rows[~rows["id"].duplicated()]
+
+
 def whole_numbers(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component."""
     return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
@@ -62,8 +69,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, *, id_column: str =
     Components become ``floor(scale * x)``; scores are exact below 2**53. Null
     vectors and those with a null or non-finite component take no part, and only
     vectors of equal length are compared. A query is never matched with a row of
-    its own id. Equal scores go to the smaller id. Other columns are left out; an
-    empty table gives an empty one.
+    its own id. Equal scores go to the smaller id. Rows that share an id count once,
+    with the least of their vectors. Other columns are left out; an empty table gives
+    an empty one.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.where(F.col(vector).isNotNull() & finite)
@@ -79,6 +87,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, *, id_column: str =
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(block):
+            asked, block = one_of_each(asked), one_of_each(block)
             data, ids = np.stack(block["v"].to_numpy()), block["id"].to_numpy()
             order = np.argsort(data, axis=0, kind="stable").T
             for query, v in zip(asked["id"], asked["v"]):

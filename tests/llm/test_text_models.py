@@ -94,3 +94,56 @@ def test_odd_texts_and_empty_tables(spark):
     model = language.train([("the and of", "en"), ("der und die", "de"), (None, "en"), ("12", "en")])
     found = spark.createDataFrame(pd.DataFrame({"text": ODD})).select(language.language(F.col("text"), model).alias("f")).select("f.*").collect()
     assert [r["lang_pred"] == "und" for r in found] == [True] * 4 + [False] * 2
+
+
+def plain_margin(weights, text):
+    """Weighted mean of a text's words, pairs and repeats, one at a time."""
+    own = [int(h) for h in quality.word_hashes(text)]
+    found = own + [((a * 0x9E3779B1) ^ (b * 0x85EBCA77)) & 0xFFFFFFFF for a, b in zip(own, own[1:])]
+    found += [int(quality.REPEAT) for a, b in zip(own, own[1:]) if a == b]
+    places = [((h * 0xC2B2AE3D) & 0xFFFFFFFF) >> (32 - quality.BITS) for h in found]
+    return places, sum(quality.SCALE * weights.get(p, 0.0) / len(places) for p in places) if places else 0.0
+
+
+def test_quality_equals_a_plain_regularised_leader():
+    rows = [("good clean words here", 1), ("bad bad spam spam !!", 0), ("clean words again", 1), ("spam now !!", 0), (None, 1)] * 3
+    z, n = defaultdict(float), defaultdict(float)
+    weight = lambda i: -np.sign(z[i]) * max(abs(z[i]) - 0.02, 0) / ((1 + n[i] ** 0.5) / 1.0 + 0.01)
+    for _ in range(4):
+        for text, label in rows:
+            places, _ = plain_margin({}, text)
+            values = Counter(places)
+            shares = {i: quality.SCALE * c / len(places) for i, c in values.items()} | {"bias": 1.0}
+            own = {i: weight(i) for i in shares}
+            error = 1 / (1 + np.exp(-sum(own[i] * v for i, v in shares.items()))) - label
+            for i, v in shares.items():
+                g = error * v
+                z[i] += g - ((n[i] + g * g) ** 0.5 - n[i] ** 0.5) * own[i]
+                n[i] += g * g
+    model, weights = quality.train(rows), {i: weight(i) for i in [*z] if i != "bias"}
+    for text in ("clean spam words", "bad bad", "unheard of", None):
+        margin = weight("bias") + plain_margin(weights, text)[1]
+        assert model.score(text) == pytest.approx(1 / (1 + np.exp(-margin)), rel=1e-4)
+
+
+def test_language_chances_equal_a_plain_convolution():
+    model = language.train([("the cat and the dog " * 30, "en"), ("der hund und die katze " * 30, "de"), ("le chat et le chien " * 30, "fr")] * 5)
+    for text in ("the dog", "und die katze " * 40, "é"):
+        chances = []
+        for window in language.windows(text):
+            hidden = []
+            for table in model.tables:
+                answers = [[sum(table[k, window[at + k], f] for k in range(len(table))) for at in range(len(window) - len(table) + 1)]
+                           for f in range(language.FILTERS)]
+                hidden += [max(own) for own in answers]
+            scores = np.maximum(np.array(hidden) + model.bias, 0) @ model.dense
+            chances.append(np.exp(scores) / np.exp(scores).sum())
+        (name,), (score,) = model.predict([text])
+        assert name == model.languages[int(np.mean(chances, axis=0).argmax())] and score == pytest.approx(np.mean(chances, axis=0).max(), rel=1e-4)
+
+
+def test_few_known_languages_reject_no_clean_text(spark):
+    texts = ["the cat and the dog sat on the mat", "der hund und die katze sind da", "où est le chat", "el perro y el gato"]
+    docs = spark.createDataFrame([(i, texts[i % 4] * 5, ("en", "de", "fr", "es")[i % 4] if i < n else None) for n in (12,) for i in range(60)],
+                                 "doc_id long, text string, lang string")
+    assert language.with_known_language(docs).count() == 60

@@ -30,3 +30,10 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     found = topk.top_k(table, F.col("vec_id") % 10 == 0)
     assert sorted(tuple(r) for r in found.collect()) == sorted(wanted)
     assert topk.top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_rows_that_share_an_id_count_once(spark):
+    vectors = [(0, [0.5, 0.5]), (0, [0.5, 0.5]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.25, 0.0]), (2, [0.0, 0.5]), (3, [0.0, 0.25])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = topk.top_k(table, F.col("vec_id") == 0, k=2).collect()
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(1, 2, 128 * 128), (2, 1, 128 * 64)]
