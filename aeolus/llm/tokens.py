@@ -11,7 +11,7 @@ import tiktoken
 
 # How byte-level BPE cuts a text before merging; no token crosses such a cut.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words remembered by a worker before it starts afresh; about 100 MB.
+# Words that a worker remembers before it starts afresh; about 100 MB.
 REMEMBERED = 500_000
 END_OF_TEXT = "<|endoftext|>"  # its id is the first after the ranks
 
@@ -21,36 +21,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class ByteBpe(dict):
-    """Encodes texts, remembering the ids of the words it has met.
+class ByteBpe:
+    """Encodes texts as little-endian unsigned 32-bit ids, one after the other.
 
-    Ids are little-endian unsigned 32-bit numbers, one after the other. Strings
-    of special tokens inside a text are ordinary text, but for ``encode_marked``.
+    Strings of special tokens inside a text are ordinary text, but for ``encode_marked``.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
 
-    def whole(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        """Ids of a word with the space or line break before it; None for white space alone."""
-        spaced = word if word[:1] == "\n" else f" {word}"
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids = None if spaced[1:2].isspace() or len(spaced) == 1 else self.whole(spaced)
-        return ids
-
     def encode(self, text: str | None) -> bytes:
-        """A token may hold a space or line break only at its start, unless white space meets there."""
-        first, *words = (text or "").replace("\n", " \n").split(" ")
-        ids = [*map(self.__getitem__, words)]
-        return self.whole(text or "") if None in ids else self.whole(first) + b"".join(ids)
+        return array("I", self.encoding.encode_ordinary(text or "")).tobytes()
 
     def encode_marked(self, text: str | None) -> bytes:
         """As ``encode``, but every ``<|endoftext|>`` in the text is a single id."""

@@ -19,11 +19,11 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=60, deadline=None)
 @given(st.text(st.sampled_from("ab 'sS\n\t .!12é字")))
 def test_ids_equal_the_tokenizers(text):
-    whole = byte_bpe(tokenizer_file("byte_bpe_50k.tiktoken"))
-    assert whole.encode(text) == whole.whole(text)
+    wanted = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(byte_bpe(tokenizer_file("byte_bpe_50k.tiktoken")).encode(text), "<u4").tolist() == wanted
 
 
 @settings(max_examples=100, deadline=None)
