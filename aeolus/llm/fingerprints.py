@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 40
+SAMPLES = 36
 DIGITS = 4  # hexadecimal digits of one sample
 
 
