@@ -5,9 +5,10 @@ lower-cased, blanks ignored) is a substring of the alert's lower-cased
 warning area, locality or warning text, with no word boundaries.
 
 Testing every alert against every suburb would be a nested-loop join. Instead
-every text emits its substrings of a few lengths, which are joined to the
-beginnings of the suburbs on equality and then checked in full, so no alert is
-ever paired with every suburb. Matches are then equi-joined back to the stations
+every text emits its substrings of a few lengths, which are joined to one piece of
+each suburb on equality and then checked in full, so no alert is ever paired with
+every suburb. The piece is the one that fewest suburbs share: "mount" at the start
+of many names makes no common key. Matches are then equi-joined back to the stations
 watching each suburb.
 """
 
@@ -27,14 +28,25 @@ def normalised_areas(watch_areas: DataFrame) -> DataFrame:
             .distinct())
 
 
+def suburb_keys(areas: DataFrame) -> DataFrame:
+    """Each distinct ``suburb`` with its ``key``: of its pieces the one that fewest suburbs have.
+
+    Pieces are as long as the greatest power of two that fits in the name.
+    """
+    size = F.pow(F.lit(2), F.floor(F.log2(F.length("suburb")))).cast("int")
+    starts = F.sequence(F.lit(1), F.length("suburb") - size + 1)
+    pieces = areas.select("suburb").distinct().select(
+        "suburb", F.explode(F.array_distinct(F.transform(starts, lambda i: F.substr("suburb", i, size)))).alias("key"))
+    shared = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return pieces.join(shared, "key").groupBy("suburb").agg(F.min(F.struct("n", "key"))["key"].alias("key"))
+
+
 def suburb_hits(alerts: DataFrame, areas: DataFrame) -> DataFrame:
     """Distinct (doc_id, position, suburb) where a watched suburb occurs in the alert.
 
-    A suburb's key is its beginning, as long as the greatest power of two that
-    fits in it. Only these few lengths come to the driver.
+    Only the few lengths of the suburbs' keys come to the driver.
     """
-    size = F.pow(F.lit(2), F.floor(F.log2(F.length("suburb")))).cast("int")
-    suburbs = areas.select("suburb").distinct().withColumn("key", F.substr("suburb", F.lit(1), size))
+    suburbs = suburb_keys(areas)
     lengths = [r.n for r in suburbs.select(F.length("key").alias("n")).distinct().collect()]
     keys = F.flatten(F.array(F.array().cast("array<string>"),
                              *(F.regexp_extract_all("t", F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in lengths)))

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from aeolus.operators.areas import suburb_hits, suburb_keys
 from aeolus.operators.store import STORE_COLUMNS
 from aeolus.plans import feeds, forecasts
 from aeolus.sources.tables import SCHEMAS
@@ -82,3 +83,15 @@ def test_daily_forecast_run(spark, sf01, tmp_path):
     carried = forecasts.daily_forecast_run(spark, sf01, as_of="2025-01-09T00:00:00Z", refit=False, store_dir=store).toPandas()
     assert set(carried["station_id"]) >= set(made.index) and {str(d) for d in carried["date"]} == {"2025-01-09"}
     assert set(forecasts.newest_version(spark, store)[1].columns) == set(STORE_COLUMNS)
+
+
+def test_common_beginnings_are_no_keys(spark):
+    names = [f"mount {n}" for n in ("elm", "fig", "oak", "ash tree")] + ["mount", "elm", "a"]
+    areas = spark.createDataFrame([(1, n) for n in names], "station_id long, suburb string")
+    keys = {r["suburb"]: r["key"] for r in suburb_keys(areas).collect()}
+    assert set(keys) == set(names) and all(keys[n] in n for n in names)
+    assert len({keys[n] for n in names if n.startswith("mount ")}) == 4
+    texts = ["fire near mount elm road", "mount nothing", "b"]
+    alerts = spark.createDataFrame([(i, 0, [t, None]) for i, t in enumerate(texts)], "doc_id long, position int, match_text array<string>")
+    found = {(r["doc_id"], r["suburb"]) for r in suburb_hits(alerts, areas).collect()}
+    assert found == {(i, n) for i, t in enumerate(texts) for n in names if n in t}
