@@ -14,7 +14,7 @@ watching each suburb.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeolus.operators.feeds import strip_ws
@@ -28,12 +28,14 @@ def normalised_areas(watch_areas: DataFrame) -> DataFrame:
             .distinct())
 
 
-def suburb_keys(areas: DataFrame) -> DataFrame:
-    """Each distinct ``suburb`` with its ``key``: of its pieces the one that fewest suburbs have.
+def key_length() -> Column:
+    """Length of a suburb's key: the greatest power of two that fits in the name."""
+    return F.pow(F.lit(2), F.floor(F.log2(F.length("suburb")))).cast("int")
 
-    Pieces are as long as the greatest power of two that fits in the name.
-    """
-    size = F.pow(F.lit(2), F.floor(F.log2(F.length("suburb")))).cast("int")
+
+def suburb_keys(areas: DataFrame) -> DataFrame:
+    """Each distinct ``suburb`` with its ``key``: of its pieces the one that fewest suburbs have."""
+    size = key_length()
     starts = F.sequence(F.lit(1), F.length("suburb") - size + 1)
     pieces = areas.select("suburb").distinct().select(
         "suburb", F.explode(F.array_distinct(F.transform(starts, lambda i: F.substr("suburb", i, size)))).alias("key"))
@@ -47,7 +49,7 @@ def suburb_hits(alerts: DataFrame, areas: DataFrame) -> DataFrame:
     Only the few lengths of the suburbs' keys come to the driver.
     """
     suburbs = suburb_keys(areas)
-    lengths = [r.n for r in suburbs.select(F.length("key").alias("n")).distinct().collect()]
+    lengths = [r.n for r in areas.select(key_length().alias("n")).distinct().collect()]
     keys = F.flatten(F.array(F.array().cast("array<string>"),
                              *(F.regexp_extract_all("t", F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in lengths)))
     found = (alerts.select("doc_id", "position", F.explode("match_text").alias("t")).where("t IS NOT NULL")
