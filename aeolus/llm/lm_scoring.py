@@ -3,14 +3,15 @@
 One model is counted over a target corpus, one over a background corpus, both over
 all words and word pairs that occur. A document's score is its loss per word under
 the target model less that under the background model: the lower, the more it reads
-like the target. Each half of the documents is scored by models counted over the
-other half, so no document meets its own counts.
+like the target. A document's own counts are taken off both models before they score
+it, so it meets the whole corpus but itself.
 
 Documents are dealt into blocks. A block names each of its words and pairs once,
 with its own counts, to the range of the count table they belong to; the range adds
 up all blocks' counts and answers with the sums, in the order asked. So the table
 grows with the corpus, no machine holds all of it, and a hot word costs one entry a
-block.
+block. A block sends nothing to ranges of which it has no words, so there are never
+more messages than words and pairs, however many blocks and ranges there are.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from aeolus.llm.frames import free_name, stored
 from aeolus.llm.words import word_keys
+from aeolus.session import materialise
 
 # Bytes of text in a block; a worker needs some twenty times as much memory.
 BLOCK_BYTES = 16_000_000
@@ -49,14 +51,25 @@ class Grams:
         words = chosen[self.text]
         return self.keys[np.concatenate([words, words[self.later]])]
 
-    def losses(self, counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+    def own_counts(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key occurs in its own text, and where a text's words occur first.
+
+        ``places`` numbers the different keys.
+        """
+        texts = np.concatenate([self.text, self.text[self.later]])
+        _, first, where, counts = np.unique(texts * (places.max(initial=0) + 1) + places, return_index=True,
+                                            return_inverse=True, return_counts=True)
+        return counts[where], first[first < len(self.text)]
+
+    def losses(self, counts: np.ndarray, totals: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
         """Per text, the sum over its words of the negative logarithm of their chances.
 
-        ``counts`` has a model's count for each key, ``total`` all its words; one
-        more word than the vocabulary has stands for those never seen.
+        ``counts`` has a model's count for each key; ``totals`` and ``vocabulary``
+        have, for each text, all words and the different words of the model that
+        scores it. One more word stands for those never seen.
         """
         words, pairs = np.split(counts, [len(self.text)])
-        chances = (words + 1.0) / (total + vocabulary + 1)
+        chances = (words + 1.0) / (totals + vocabulary + 1)[self.text]
         chances[self.later] = ((pairs + PRIOR * chances[self.later])
                                / (np.maximum(words[self.later - 1], pairs) + PRIOR))
         return np.bincount(self.text, -np.log(chances), len(self.lengths))
@@ -71,41 +84,40 @@ def unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).reshape(-1) for data in column.to_pylist()]
 
 
-def half(id_column: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(11), id_column), F.lit(2)).cast("int")
+def among(ids: pa.ChunkedArray, chosen: pa.ChunkedArray) -> np.ndarray:
+    return pc.is_in(ids, chosen, skip_nulls=True).to_numpy().astype(bool)
 
 
-def count_block(number: int, ids: pa.ChunkedArray, texts: list[str | None], target: pa.ChunkedArray, ranges: int) -> pa.Table:
-    """A block's keys with their counts in the target and in all texts, a row for every range."""
+def count_block(number: int, texts: list[str | None], in_target: np.ndarray, ranges: int) -> pa.Table:
+    """A block's keys with their counts in the target and in all texts, a row for every range that has any."""
     grams = Grams(texts)
     keys, everywhere = np.unique(grams.keys, return_counts=True)
-    chosen, counts = np.unique(grams.within(pc.is_in(ids, target, skip_nulls=True).to_numpy().astype(bool)), return_counts=True)
+    chosen, counts = np.unique(grams.within(in_target), return_counts=True)
     wanted = np.zeros(len(keys), np.int64)
     wanted[np.searchsorted(keys, chosen)] = counts
     ends = np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
-    cut = lambda numbers: pa.array([packed(part) for part in np.split(numbers, ends)], pa.binary())
-    return pa.table({"block": pa.array([number] * ranges, pa.int32()), "range": pa.array(range(ranges), pa.int32()),
+    used = np.flatnonzero(np.diff(ends, prepend=0, append=len(keys)))
+    cut = lambda numbers: pa.array([packed(part) for part in np.split(numbers, ends) if len(part)], pa.binary())
+    return pa.table({"block": pa.array([number] * len(used), pa.int32()), "range": pa.array(used, pa.int32()),
                      "keys": cut(keys), "target": cut(wanted), "background": cut(everywhere.astype(np.int64))})
 
 
 def add_up(asked: pa.Table) -> pa.Table:
-    """One range of the count table: every block is told the other half's counts of its keys.
+    """One range of the count table: every block is told the whole corpus's counts of its keys.
 
-    With them go the range's share of the models' words and of the vocabulary.
+    The first row also has the range's share of the models' words and of the vocabulary.
     """
     parts = unpacked(asked["keys"], np.uint64)
     ends = np.cumsum([len(part) for part in parts])
     keys, places = np.unique(np.concatenate(parts), return_inverse=True)
-    halves = asked["block"].to_numpy() % 2
-    own = np.repeat(halves, [len(part) for part in parts])
     words = keys % np.uint64(2) == 0
+    once = lambda number: pa.array([int(number)] + [0] * (len(parts) - 1), pa.int64())
     out = {"block": asked["block"], "range": asked["range"]}
     for model in ("target", "background"):
-        counts = np.concatenate(unpacked(asked[model], np.int64))
-        sums = np.stack([np.bincount(places[own == h], counts[own == h], len(keys)).astype(np.int64) for h in (1, 0)])
-        out[model] = pa.array([packed(part) for part in np.split(sums[own, places], ends[:-1])], pa.binary())
-        out[f"{model}_words"] = pa.array(sums[:, words].sum(axis=1)[halves])
-    out["vocabulary"] = pa.array(np.count_nonzero(sums[:, words], axis=1)[halves])
+        sums = np.bincount(places, np.concatenate(unpacked(asked[model], np.int64)), len(keys)).astype(np.int64)
+        out[model] = pa.array([packed(part) for part in np.split(sums[places], ends[:-1])], pa.binary())
+        out[f"{model}_words"] = once(sums[words].sum())
+    out["vocabulary"] = once(np.count_nonzero(words))
     return pa.table(out)
 
 
@@ -118,34 +130,42 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_column: str =
     table gives an empty one, and an empty target a target model without counts.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    pairs_of_blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1) // 2 + 1
-    ranges = 2 * pairs_of_blocks
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1)
     block = free_name(docs, "block")
-    # Blocks with even numbers hold one half of the documents, odd ones the other.
-    number = (2 * F.pmod(F.xxhash64(F.lit(13), id_column), F.lit(pairs_of_blocks)) + half(id_column)).cast("int").alias(block)
+    number = F.pmod(F.xxhash64(F.lit(13), id_column), F.lit(blocks)).cast("int").alias(block)
     texts = docs.select(number, id_column, text).groupBy(block)
-    known = target_ids.select(F.col(id_column).try_cast(docs.schema[id_column].dataType).alias(id_column))
+    known = (target_ids.select(F.col(id_column).try_cast(docs.schema[id_column].dataType).alias(id_column))
+             .select(number.alias("block"), F.col(id_column).alias("target_id")))
 
     def count(key: tuple[pa.Scalar, ...], own: pa.Table, target: pa.Table) -> pa.Table:
-        return count_block(key[0].as_py(), own[id_column], own[text].to_pylist(), target[id_column], ranges)
+        return count_block(key[0].as_py(), own[text].to_pylist(), among(own[id_column], target["target_id"]), blocks)
 
     def score(own: pa.Table, told: pa.Table) -> pa.Table:
-        grams, told = Grams(own[text].to_pylist()), told.sort_by("range")
+        grams, in_target = Grams(own[text].to_pylist()), among(own[id_column], told["target_id"])
+        told = told.filter(pc.is_valid(told["range"])).sort_by("range")
         places = np.unique(grams.keys, return_inverse=True)[1]
-        n = np.maximum(grams.lengths, 1)
+        counts = {model: np.concatenate([np.zeros(0, np.int64), *unpacked(told[model], np.int64)])[places]
+                  for model in ("target", "background")}
+        owns, first = grams.own_counts(places)
+        # Words that no other text has are not in the vocabulary that scores this one.
+        only_here = first[counts["background"][first] == owns[first]]
+        vocabulary = totals["vocabulary"] - np.bincount(grams.text[only_here], minlength=len(grams.lengths))
+        key_texts = np.concatenate([grams.text, grams.text[grams.later]])
         target, background = (
-            grams.losses(np.concatenate([np.zeros(0, np.int64), *unpacked(told[model], np.int64)])[places],
-                         pc.sum(told[f"{model}_words"]).as_py() or 0, pc.sum(told["vocabulary"]).as_py() or 0) / n
-            for model in ("target", "background"))
+            grams.losses(counts[model] - owns * counted[key_texts], totals[f"{model}_words"] - grams.lengths * counted, vocabulary)
+            / np.maximum(grams.lengths, 1)
+            for model, counted in (("target", in_target), ("background", np.ones_like(in_target))))
         return pa.table([own[id_column], grams.lengths, target, background, target - background], names=result.names)
 
     result = StructType([docs.schema[id_column], StructField("n_words", LongType()),
                          *(StructField(name, DoubleType()) for name in ("target_loss", "background_loss", "score"))])
-    asked = texts.cogroup(known.select(number, id_column).groupBy(block)).applyInArrow(
+    asked = texts.cogroup(known.groupBy("block")).applyInArrow(
         count, "block int, range int, keys binary, target binary, background binary")
-    told = asked.groupBy("range").applyInArrow(
-        add_up, "block int, range int, target binary, target_words long, background binary, background_words long, vocabulary long")
-    return texts.cogroup(told.groupBy("block")).applyInArrow(score, result)
+    told = materialise(docs.sparkSession, asked.groupBy("range").applyInArrow(
+        add_up, "block int, range int, target binary, target_words long, background binary, background_words long, vocabulary long"))
+    sums = ("target_words", "background_words", "vocabulary")
+    totals = {name: n or 0 for name, n in told.agg(*(F.sum(name).alias(name) for name in sums)).first().asDict().items()}
+    return texts.cogroup(told.drop(*sums).unionByName(known, allowMissingColumns=True).groupBy("block")).applyInArrow(score, result)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,16 +44,16 @@ def test_target_reads_like_the_target(spark, folder):
 
 
 def test_losses_equal_a_plain_count(spark):
-    """Two documents, one of each half: each is scored by the other's words alone."""
-    ids = spark.range(50).select("id", lm_scoring.half("id").alias("half")).toPandas().groupby("half").id.first()
-    rows = [(int(ids[0]), "a b a b c"), (int(ids[1]), "a b d")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r["doc_id"]: r for r in lm_scoring.score_documents(docs, docs.where(F.col("doc_id") == rows[0][0])).collect()}
+    """Two documents: each is scored by the other's words alone."""
+    docs = spark.createDataFrame([(1, "a b a b c"), (2, "a b d")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in lm_scoring.score_documents(docs, docs.where("doc_id = 1")).collect()}
     share = lambda n: (n + 1) / (5 + 3 + 1)  # words, different words, and one for all others
     after = lambda pair, before, alone: (pair + lm_scoring.PRIOR * alone) / (before + lm_scoring.PRIOR)
     wanted = -np.log([share(2), after(2, 2, share(2)), after(0, 2, share(0))]).mean()
-    assert found[rows[1][0]]["target_loss"] == pytest.approx(wanted, rel=1e-4)
-    assert found[rows[1][0]]["background_loss"] == pytest.approx(wanted, rel=1e-4)
+    assert found[2]["target_loss"] == pytest.approx(wanted, rel=1e-9)
+    assert found[2]["background_loss"] == pytest.approx(wanted, rel=1e-9)
+    # Without its only document the target model knows no word.
+    assert found[1]["target_loss"] > found[1]["background_loss"]
 
 
 def test_every_word_and_pair_has_its_own_count(spark):
@@ -62,24 +62,37 @@ def test_every_word_and_pair_has_its_own_count(spark):
     texts = [" ".join(f"w{n}" for n in rng.zipf(1.2, 400) % 1_000_000) for _ in range(3000)]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = lm_scoring.score_documents(docs, docs.where("doc_id % 3 = 0")).toPandas().set_index("doc_id")
-    halves = docs.select("doc_id", lm_scoring.half("doc_id")).toPandas().set_index("doc_id").iloc[:, 0]
     words, pairs = defaultdict(Counter), defaultdict(Counter)
     for i, text in enumerate(texts):
         own = text.split()
         for model in ["background", "target"][:1 + (i % 3 == 0)]:
-            words[halves[i], model].update(own)
-            pairs[halves[i], model].update(zip(own, own[1:]))
-    assert len(words[0, "background"]) > 1 << 16
+            words[model].update(own)
+            pairs[model].update(zip(own, own[1:]))
+    assert len(words["background"]) > 1 << 16
     for i, text in enumerate(texts[:200]):
-        own, other = text.split(), 1 - halves[i]
+        own = text.split()
+        mine, my_pairs = Counter(own), Counter(zip(own, own[1:]))
+        vocabulary = len(words["background"]) - sum(words["background"][w] == n for w, n in mine.items())
         for model in ("target", "background"):
-            one, two = words[other, model], pairs[other, model]
-            places = one.total() + len(words[other, "background"]) + 1
-            alone = [(one[w] + 1) / places for w in own]
-            after = [(two[a, b] + lm_scoring.PRIOR * share) / (one[a] + lm_scoring.PRIOR) for a, b, share in zip(own, own[1:], alone[1:])]
+            counted = model == "background" or i % 3 == 0
+            one = lambda w: words[model][w] - counted * mine[w]
+            two = lambda *pair: pairs[model][pair] - counted * my_pairs[pair]
+            places = words[model].total() - counted * len(own) + vocabulary + 1
+            alone = [(one(w) + 1) / places for w in own]
+            after = [(two(a, b) + lm_scoring.PRIOR * share) / (one(a) + lm_scoring.PRIOR) for a, b, share in zip(own, own[1:], alone[1:])]
             assert found.loc[i, f"{model}_loss"] == pytest.approx(-np.log([alone[0], *after]).mean(), rel=1e-9)
 
 
+def test_twins_see_each_other(spark):
+    """A text that occurs twice is less of a surprise than one of the same make that occurs once."""
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 5000, 80)) for _ in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts + texts[:50])], "doc_id long, text string")
+    found = lm_scoring.score_documents(docs, docs.limit(0)).toPandas().set_index("doc_id").background_loss
+    assert max(found[i] for i in [*range(50), *range(200, 250)]) < min(found[i] for i in range(50, 200))
+    assert all(found[i] == pytest.approx(found[200 + i]) for i in range(50))
+
+
 def test_odd_texts_and_empty_tables(spark):
     docs = spark.createDataFrame([*enumerate(ODD), (1, "")], "doc_id long, text string")
     docs = docs.selectExpr("*", "CAST(NULL AS string) AS lang", "1 AS score", "2 AS place", "3 AS in_target")
