@@ -1,35 +1,42 @@
 """Exact top-k search by inner product with the threshold algorithm.
 
-Candidates are dealt into blocks. In a block every dimension has a list of the
-candidates sorted by value. A query reads all lists from its better ends at once
-and scores whatever it meets; no candidate it hasn't met can score more than the
-values read last would together. Once that bound is below the k-th best score the
-search stops.
+Candidates stay where they are stored, and a task reads its own in blocks. In a
+block every dimension has a list of the candidates sorted by value. A query reads all
+lists from its better ends at once and scores whatever it meets; no candidate it
+hasn't met can score more than the values read last would together. Once that bound
+is below the k-th best score the search stops. A query takes the best it has found to
+the task's next block, so later blocks are left sooner.
+
+Queries visit the candidates in groups of bounded size, one group after the other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeolus.llm.frames import stored
+from aeolus.session import checkpoint_dir, materialise, new_version_path
 
-# Vectors and queries that one task holds.
-CANDIDATES, QUERIES = 8192, 2048
+# Vectors in a block, and numbers in all vectors of a group of queries, which every task holds (32 MB).
+CANDIDATES, QUERY_NUMBERS = 8192, 4_000_000
+Hits = tuple[np.ndarray, np.ndarray]  # ids and their scores, best first
 
 
 def threshold_top(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, query: np.ndarray, own: int,
-                  k: int) -> list[tuple[int, int]]:
-    """The ``k`` best ``(id, score)`` of ``vectors`` but the query's own, ties to smaller ids.
+                  k: int, found: Hits) -> Hits:
+    """The ``k`` best of ``found`` and ``vectors`` but the query's own, ties to smaller ids.
 
     ``order`` has, for each dimension, the rows in ascending order of value.
     """
     n, dims = vectors.shape[0], np.flatnonzero(query)
     weights, rising = query[dims], query[dims] < 0
     met = ids == own
-    best_ids, best, depth, step = ids[:0], query[:0], 0, 16
+    (best_ids, best), depth, step = found, 0, 16
     while depth < n:
         end = min(n, depth + step)
         read = np.where(rising[:, None], order[dims, depth:end], order[dims, n - end:n - depth][:, ::-1]) if len(dims) else \
@@ -47,14 +54,33 @@ def threshold_top(vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, query
         if len(best) == k and len(dims) and vectors[read[:, -1], dims] @ weights < best[-1]:
             break
         depth, step = end, step * 2
-    return [(int(i), int(s)) for i, s in zip(best_ids, best)]
-
-
-def one_of_each(rows: pd.DataFrame) -> pd.DataFrame:
-    """``rows`` in order of their ids; of those that share one, the first by its vector."""
-    data = np.stack(rows["v"].to_numpy())
-    rows = rows.iloc[np.lexsort((*data.T[::-1], rows["id"]))]
-    return rows[~rows["id"].duplicated()]
+    return best_ids, best
+
+
+def blocks_of(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in blocks of at least ``size`` rows, the last one of fewer."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def search(batches: Iterator[pd.DataFrame], asked: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` best of all ``batches`` for each query in ``asked``, among vectors of its length."""
+    best: dict[tuple[int, int], Hits] = {}
+    queries = {dims: [*zip(own["id"], np.stack(own["v"].to_numpy()))] for dims, own in asked.groupby("dims")}
+    for block in blocks_of(batches, CANDIDATES):
+        for dims, rows in block.groupby("dims"):
+            data, ids = np.stack(rows["v"].to_numpy()), rows["id"].to_numpy()
+            order = np.argsort(data, axis=0, kind="stable").T
+            for query, v in queries.get(dims, []):
+                best[query, dims] = threshold_top(data, ids, order, v, query, k, best.get((query, dims), (ids[:0], v[:0])))
+    found = [(query, int(i), int(score)) for (query, _), hits in best.items() for i, score in zip(*hits)]
+    yield pd.DataFrame(found, columns=["query_id", "id", "score"], dtype="int64")
 
 
 def whole_numbers(vector: Column, scale: int) -> Column:
@@ -70,36 +96,26 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, *, id_column: str =
     vectors and those with a null or non-finite component take no part, and only
     vectors of equal length are compared. A query is never matched with a row of
     its own id. Equal scores go to the smaller id. Rows that share an id count once,
-    with the least of their vectors. Other columns are left out; an empty table gives
-    an empty one.
+    with the least of their vectors; rows without an id take no part. Other columns are
+    left out; an empty table gives an empty one.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (vectors.where(F.col(vector).isNotNull() & finite)
-            .select(F.col(id_column).alias("id"), whole_numbers(F.col(vector), scale).alias("v"), is_query.alias("asks"))
-            .withColumn("dims", F.size("v")))
-    counted = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asking")).first()
-    blocks, groups = max(1, -(-counted.n // CANDIDATES)), max(1, -(-counted.asking // QUERIES))
-    part = lambda seed, n: F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    candidates = rows.select("id", "v", "dims", part(1, blocks).alias("block"), each(groups).alias("group"))
-    queries = rows.where("asks").select("id", "v", "dims", each(blocks).alias("block"), part(2, groups).alias("group"))
-
-    def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(block):
-            asked, block = one_of_each(asked), one_of_each(block)
-            data, ids = np.stack(block["v"].to_numpy()), block["id"].to_numpy()
-            order = np.argsort(data, axis=0, kind="stable").T
-            for query, v in zip(asked["id"], asked["v"]):
-                found += [(query, *hit) for hit in threshold_top(data, ids, order, v, query, k)]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"], dtype="int64")
-
-    cell = ["dims", "block", "group"]
-    found = queries.groupBy(*cell).cogroup(candidates.groupBy(*cell)).applyInPandas(
-        search, "query_id long, id long, score long")
+    # Written once, since every group of queries reads all of them.
+    rows = materialise(vectors.sparkSession, vectors.where(F.col(id_column).isNotNull() & F.col(vector).isNotNull() & finite)
+                       .select(F.col(id_column).alias("id"), whole_numbers(F.col(vector), scale).alias("v"), is_query.alias("asks"))
+                       .groupBy("id", F.size("v").alias("dims")).agg(F.min("v").alias("v"), F.max("asks").alias("asks")))
+    numbers = rows.where("asks").agg(F.sum(F.col("dims") + 1)).first()[0] or 0
+    groups = numbers // QUERY_NUMBERS + 1
+    group = F.pmod(F.xxhash64(F.lit(2), "id"), F.lit(groups))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_column), "score"))
+    path = new_version_path(f"{checkpoint_dir(vectors.sparkSession)}/tables")
+    for number in range(groups):
+        asked = rows.where(F.col("asks") & (group == number)).select("id", "dims", "v").toPandas()
+        found = rows.select("id", "dims", "v").mapInPandas(lambda batches, asked=asked: search(batches, asked, k),
+                                                           "query_id long, id long, score long")
+        (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+         .select("query_id", "rank", F.col("id").alias(id_column), "score").write.parquet(f"{path}/group={number}"))
+    return vectors.sparkSession.read.parquet(path).drop("group")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

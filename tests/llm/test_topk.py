@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from aeolus.llm import topk
 
 
-@pytest.mark.parametrize("block", [7, 8192])
-def test_equals_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, numbers", [(7, 60), (8192, 4_000_000)])
+def test_equals_all_pairs(spark, monkeypatch, block, numbers):
     monkeypatch.setattr(topk, "CANDIDATES", block)
-    monkeypatch.setattr(topk, "QUERIES", block)
+    monkeypatch.setattr(topk, "QUERY_NUMBERS", numbers)
     rng = random.Random(2)
     vectors = [(i, [round(rng.gauss(0, 0.1), 2) for _ in range(8)]) for i in range(150)]
     vectors += [(i + 200, v) for i, v in vectors[:40]]  # ties
@@ -33,7 +33,7 @@ def test_equals_all_pairs(spark, monkeypatch, block):
 
 
 def test_rows_that_share_an_id_count_once(spark):
-    vectors = [(0, [0.5, 0.5]), (0, [0.5, 0.5]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.25, 0.0]), (2, [0.0, 0.5]), (3, [0.0, 0.25])]
+    vectors = [(0, [0.5, 0.5]), (0, [0.5, 0.5]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.25, 0.0]), (2, [0.0, 0.5]), (3, [0.0, 0.25]), (None, [9.0, 9.0])]
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
     found = topk.top_k(table, F.col("vec_id") == 0, k=2).collect()
     assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found) == [(1, 2, 128 * 128), (2, 1, 128 * 64)]
