@@ -34,45 +34,38 @@ PRIOR = 50.0
 FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class Grams:
-    """Keys of some texts' words (even) and of their pairs (odd), in order."""
-
-    def __init__(self, texts: list[str | None]):
-        found = [word_keys(text) for text in texts]
-        self.lengths = np.array([len(words) for words in found], np.int64)
-        words = np.concatenate([np.zeros(0, np.uint64), *found]) & ~np.uint64(1)
-        self.text = np.repeat(np.arange(len(texts)), self.lengths)  # of each word
-        self.later = np.flatnonzero(self.text[1:] == self.text[:-1]) + 1  # words with one before them
-        pairs = words[self.later - 1] * FIRST + words[self.later] * SECOND | np.uint64(1)
-        self.keys = np.concatenate([words, pairs])
-
-    def within(self, chosen: np.ndarray) -> np.ndarray:
-        """Keys of the chosen texts alone."""
-        words = chosen[self.text]
-        return self.keys[np.concatenate([words, words[self.later]])]
-
-    def own_counts(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each key occurs in its own text, and where a text's words occur first.
-
-        ``places`` numbers the different keys.
-        """
-        texts = np.concatenate([self.text, self.text[self.later]])
-        _, first, where, counts = np.unique(texts * (places.max(initial=0) + 1) + places, return_index=True,
-                                            return_inverse=True, return_counts=True)
-        return counts[where], first[first < len(self.text)]
-
-    def losses(self, counts: np.ndarray, totals: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-        """Per text, the sum over its words of the negative logarithm of their chances.
-
-        ``counts`` has a model's count for each key; ``totals`` and ``vocabulary``
-        have, for each text, all words and the different words of the model that
-        scores it. One more word stands for those never seen.
-        """
-        words, pairs = np.split(counts, [len(self.text)])
-        chances = (words + 1.0) / (totals + vocabulary + 1)[self.text]
-        chances[self.later] = ((pairs + PRIOR * chances[self.later])
-                               / (np.maximum(words[self.later - 1], pairs) + PRIOR))
-        return np.bincount(self.text, -np.log(chances), len(self.lengths))
+def grams(text: str | None) -> np.ndarray:
+    """Keys of a text's words (even), in order, and then of its pairs (odd)."""
+    words = word_keys(text) & ~np.uint64(1)
+    return np.concatenate([words, words[:-1] * FIRST + words[1:] * SECOND | np.uint64(1)])
+
+
+def joined(parts: list[np.ndarray], kind: type = np.uint64) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+class Models:
+    """Counts of some texts' words and pairs in the target and in all texts, by the place of their key."""
+
+    def __init__(self, keys: np.ndarray, told: pa.Table, totals: dict[str, int]):
+        self.is_word, self.totals = keys % np.uint64(2) == 0, totals
+        self.target, self.background = (joined(unpacked(told[model], np.int64), np.int64) for model in ("target", "background"))
+
+    def losses(self, places: np.ndarray, in_target: bool) -> list[float]:
+        """A text's mean negative logarithm of its words' chances under both models, its own counts taken off."""
+        n = (len(places) + 1) // 2
+        if not n:
+            return [0.0, 0.0]
+        kinds, where, own = np.unique(places, return_inverse=True, return_counts=True)
+        # Words that no other text has are not in the vocabulary that scores this one.
+        vocabulary = self.totals["vocabulary"] - np.count_nonzero(self.is_word[kinds] & (self.background[kinds] == own))
+        found = []
+        for model, counted in (("target", in_target), ("background", True)):
+            words, pairs = np.split((getattr(self, model)[kinds] - own * counted)[where], [n])
+            chances = (words + 1.0) / (self.totals[f"{model}_words"] - n * counted + vocabulary + 1)
+            chances[1:] = (pairs + PRIOR * chances[1:]) / (np.maximum(words[:-1], pairs) + PRIOR)
+            found.append(float(-np.log(chances).mean()))
+        return found
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -90,9 +83,9 @@ def among(ids: pa.ChunkedArray, chosen: pa.ChunkedArray) -> np.ndarray:
 
 def count_block(number: int, texts: list[str | None], in_target: np.ndarray, ranges: int) -> pa.Table:
     """A block's keys with their counts in the target and in all texts, a row for every range that has any."""
-    grams = Grams(texts)
-    keys, everywhere = np.unique(grams.keys, return_counts=True)
-    chosen, counts = np.unique(grams.within(in_target), return_counts=True)
+    found = [grams(text) for text in texts]
+    keys, everywhere = np.unique(joined(found), return_counts=True)
+    chosen, counts = np.unique(joined([own for own, yes in zip(found, in_target) if yes]), return_counts=True)
     wanted = np.zeros(len(keys), np.int64)
     wanted[np.searchsorted(keys, chosen)] = counts
     ends = np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
@@ -141,21 +134,13 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_column: str =
         return count_block(key[0].as_py(), own[text].to_pylist(), among(own[id_column], target["target_id"]), blocks)
 
     def score(own: pa.Table, told: pa.Table) -> pa.Table:
-        grams, in_target = Grams(own[text].to_pylist()), among(own[id_column], told["target_id"])
-        told = told.filter(pc.is_valid(told["range"])).sort_by("range")
-        places = np.unique(grams.keys, return_inverse=True)[1]
-        counts = {model: np.concatenate([np.zeros(0, np.int64), *unpacked(told[model], np.int64)])[places]
-                  for model in ("target", "background")}
-        owns, first = grams.own_counts(places)
-        # Words that no other text has are not in the vocabulary that scores this one.
-        only_here = first[counts["background"][first] == owns[first]]
-        vocabulary = totals["vocabulary"] - np.bincount(grams.text[only_here], minlength=len(grams.lengths))
-        key_texts = np.concatenate([grams.text, grams.text[grams.later]])
-        target, background = (
-            grams.losses(counts[model] - owns * counted[key_texts], totals[f"{model}_words"] - grams.lengths * counted, vocabulary)
-            / np.maximum(grams.lengths, 1)
-            for model, counted in (("target", in_target), ("background", np.ones_like(in_target))))
-        return pa.table([own[id_column], grams.lengths, target, background, target - background], names=result.names)
+        found, in_target = [grams(each) for each in own[text].to_pylist()], among(own[id_column], told["target_id"])
+        keys, places = np.unique(joined(found), return_inverse=True)
+        models = Models(keys, told.filter(pc.is_valid(told["range"])).sort_by("range"), totals)
+        sizes = np.array([len(each) for each in found], np.int64)
+        parts = np.split(places, np.cumsum(sizes)[:-1]) if len(sizes) else []
+        target, background = np.array([models.losses(*each) for each in zip(parts, in_target)]).reshape(-1, 2).T
+        return pa.table([own[id_column], (sizes + 1) // 2, target, background, target - background], names=result.names)
 
     result = StructType([docs.schema[id_column], StructField("n_words", LongType()),
                          *(StructField(name, DoubleType()) for name in ("target_loss", "background_loss", "score"))])
