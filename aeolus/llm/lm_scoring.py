@@ -27,8 +27,9 @@ from aeolus.llm.frames import free_name, stored
 from aeolus.llm.words import word_keys
 from aeolus.session import materialise
 
-# Bytes of text in a block; a worker needs some twenty times as much memory.
-BLOCK_BYTES = 16_000_000
+# Bytes of text in a block, of which a worker needs some thirty times as much memory, and
+# bytes of text for each range of the count table.
+BLOCK_BYTES, RANGE_BYTES = 4_000_000, 16_000_000
 # Weight of a word's own share against the share after the word before it.
 PRIOR = 50.0
 FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -123,7 +124,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_column: str =
     table gives an empty one, and an empty target a target model without counts.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, ranges = max(tasks, size // BLOCK_BYTES + 1), max(tasks, size // RANGE_BYTES + 1)
     block = free_name(docs, "block")
     number = F.pmod(F.xxhash64(F.lit(13), id_column), F.lit(blocks)).cast("int").alias(block)
     texts = docs.select(number, id_column, text).groupBy(block)
@@ -131,13 +133,15 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_column: str =
              .select(number.alias("block"), F.col(id_column).alias("target_id")))
 
     def count(key: tuple[pa.Scalar, ...], own: pa.Table, target: pa.Table) -> pa.Table:
-        return count_block(key[0].as_py(), own[text].to_pylist(), among(own[id_column], target["target_id"]), blocks)
+        return count_block(key[0].as_py(), own[text].to_pylist(), among(own[id_column], target["target_id"]), ranges)
 
     def score(own: pa.Table, told: pa.Table) -> pa.Table:
         found, in_target = [grams(each) for each in own[text].to_pylist()], among(own[id_column], told["target_id"])
-        keys, places = np.unique(joined(found), return_inverse=True)
-        models = Models(keys, told.filter(pc.is_valid(told["range"])).sort_by("range"), totals)
         sizes = np.array([len(each) for each in found], np.int64)
+        found = joined(found)
+        keys, places = np.unique(found, return_inverse=True)
+        del found
+        models = Models(keys, told.filter(pc.is_valid(told["range"])).sort_by("range"), totals)
         parts = np.split(places, np.cumsum(sizes)[:-1]) if len(sizes) else []
         target, background = np.array([models.losses(*each) for each in zip(parts, in_target)]).reshape(-1, 2).T
         return pa.table([own[id_column], (sizes + 1) // 2, target, background, target - background], names=result.names)
