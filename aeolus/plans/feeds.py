@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from aeolus.operators import feeds as FD
 from aeolus.operators.areas import area_matches
 from aeolus.operators.asof import latest_at_or_before
 from aeolus.operators.daylight import sun_readings
-from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch
+from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch, newest_version, next_version_path
 from aeolus.session import materialise, new_version_path, use_utc, warehouse_path
-from aeolus.sources.archive import clean_observations
+from aeolus.sources.archive import KEY, clean_observations
 from aeolus.sources.feeds import accepted_documents, document_verdicts, landed_documents
 from aeolus.sources.tables import MEASURES, read_stations, read_table
 
@@ -409,29 +411,64 @@ def failed_fetch_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- condition stamps
 
+def _observations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (clean_observations(read_table(spark, data_dir, "archive"), MEASURES + ["conditions"])
+            .withColumn("day", F.floor(F.col("dateTime") / DAY)))
+
+
+def stamped_archive(spark: SparkSession, data_dir: str, stamped_dir: str) -> DataFrame:
+    """The archive's readings, each UTC day as the newest run that stamped it left it.
+
+    ``stamped_dir`` is what ``condition_stamping`` wrote to; days that no run has
+    changed come from the stored archive.
+    """
+    stored = _observations_by_day(spark, data_dir)
+    days = newest_version(spark, f"{stamped_dir}/days")[1]
+    if days is None:
+        return stored.drop("day")
+    written = spark.read.parquet(f"{stamped_dir}/readings").join(days, ["day", "run"], "left_semi")
+    return stored.join(days, "day", "left_anti").unionByName(written.select(stored.columns)).drop("day")
+
+
 def condition_stamping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stamp each condition poll's code onto the newest reading at poll time.
 
     Each poll with an integer code targets its station's newest distinct row
     with ``dateTime`` at or before the poll (fractions dropped); a row takes
-    the code of its latest targeting poll and otherwise keeps its own. The
-    stamped archive is written as a new version folder, never over the input.
+    the code of its latest targeting poll and otherwise keeps its own.
+
+    Only UTC days that differ from ``stamped_archive`` are written, to
+    ``out_dir/readings``; a new version of the small table ``out_dir/days`` then
+    names the run that holds each day. The archive itself and earlier runs stay as
+    they are, and a run that finds nothing new writes nothing.
     """
     use_utc(spark)
-    obs = clean_observations(read_table(spark, data_dir, "archive"), MEASURES + ["conditions"])
+    target = out_dir or new_version_path(warehouse_path(spark, "archive_versions"))
+    obs = _observations_by_day(spark, data_dir)
     polls = (FD.condition_readings(accepted_documents(spark, data_dir, "condition"))
              .filter(F.col("code").isNotNull() & F.col("station_id").isNotNull())
              .withColumn("poll_s", F.floor(F.unix_micros("fetched_at") / 1_000_000)))
     targets = latest_at_or_before(
         obs.select("station_id", "dateTime"), polls, ["station_id"],
-        event_time=F.col("dateTime"), query_time=F.col("poll_s"), tie=F.lit(0), bucket=86400,
+        event_time=F.col("dateTime"), query_time=F.col("poll_s"), tie=F.lit(0), bucket=DAY,
         event_cols=["dateTime"], query_cols=["station_id", "doc_id", "fetched_at", "code"])
-    stamps = (targets.filter(F.col("ev").isNotNull())
-              .groupBy("station_id", F.col("ev.dateTime").alias("dateTime"))
-              .agg(F.max_by("code", F.struct("fetched_at", "doc_id")).alias("stamp")))
-    stamped = (obs.join(stamps, ["station_id", "dateTime"], "left")
+    stamps = materialise(spark, targets.filter(F.col("ev").isNotNull())
+                         .groupBy("station_id", F.col("ev.dateTime").alias("dateTime"))
+                         .agg(F.max_by("code", F.struct("fetched_at", "doc_id")).alias("stamp")))
+    stamped = (obs.join(stamps, KEY, "left")
                .withColumn("conditions", F.coalesce(F.col("stamp"), F.col("conditions")).cast("int"))
                .drop("stamp"))
-    target = out_dir or new_version_path(warehouse_path(spark, "archive_versions"))
-    stamped.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select("station_id", "dateTime", "conditions")
+    current = stamped_archive(spark, data_dir, target).select(*KEY, F.struct("conditions").alias("now"))
+    changed = materialise(spark, stamped.select(*KEY, "day", "conditions").join(current, KEY, "left")
+                          .filter(F.col("now").isNull() | ~F.col("conditions").eqNullSafe(F.col("now.conditions")))
+                          .select("day").distinct())
+    if not changed.isEmpty():
+        run = f"run-{uuid.uuid4().hex}"
+        (stamped.join(changed, "day", "left_semi").repartitionByRange("day", *KEY)
+         .write.mode("errorifexists").parquet(f"{target}/readings/run={run}"))
+        version, days = newest_version(spark, f"{target}/days")
+        renewed = changed.withColumn("run", F.lit(run))
+        if days is not None:
+            renewed = renewed.unionByName(days.select("day", "run").join(changed, "day", "left_anti"))
+        renewed.write.mode("errorifexists").parquet(next_version_path(f"{target}/days", version))
+    return stamped_archive(spark, data_dir, target).select(*KEY, "conditions")
