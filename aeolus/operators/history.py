@@ -80,18 +80,18 @@ def last_valid(obs: DataFrame) -> DataFrame:
         for m in SERIES_FIELDS))))
 
 
-def five_minute_readings(obs: DataFrame) -> DataFrame:
+def five_minute_readings(obs: DataFrame, tasks: int) -> DataFrame:
     """Readings combined over five-minute intervals, named by their end; a reading at an end belongs to it.
 
     Means of pressure, temperature, humidity and wind, sums of rain and strikes, the
     least distance of lightning that struck, and the newest condition code. Values
-    keep their units, and intervals without readings have no row.
+    keep their units, and intervals without readings have no row. ``tasks`` tasks share the intervals.
     """
-    end = (F.ceil(F.col("dateTime") / CADENCE) * CADENCE).alias("end")
+    end = F.ceil(F.col("dateTime") / CADENCE) * CADENCE
     means = [exact_avg(F.col(c)).alias(c) for c in ("barometer", "pressure", "outTemp", "outHumidity", "windSpeed")]
     sums = [exact_sum(F.col(c)).alias(c) for c in ("rain", "lightning_strike_count")]
     struck = F.when(F.col("lightning_strike_count") >= 1, F.col("lightning_distance"))
-    return (obs.groupBy("station_id", end)
+    return (obs.withColumn("end", end).repartition(tasks, "station_id", "end").groupBy("station_id", "end")
             .agg(F.count(F.lit(1)).alias("readings"), *means, *sums, F.min(struck).alias("lightning_distance"),
                  newest(F.col("conditions")).alias("conditions"))
             .withColumnRenamed("end", "dateTime"))

@@ -13,7 +13,7 @@ from aeolus.operators.weekly import with_week
 from aeolus.plans.common import DAY, DEFAULT_AS_OF, epoch
 from aeolus.plans.weekly import day_table
 from aeolus.session import new_version_path, use_utc, warehouse_path
-from aeolus.sources.archive import mark_distinct, observations, read_archive_jdbc
+from aeolus.sources.archive import mark_distinct, observations, read_archive_jdbc, task_count
 from aeolus.sources.tables import MEASURES, read_stations, read_table
 
 SUMMARY_MEASURES = ["outTemp", "windGust", "windDir", "rain"]
@@ -282,7 +282,8 @@ def five_minute_readings(spark: SparkSession, data_dir: str, out_dir: str | None
     use_utc(spark)
     measures = ["barometer", "pressure", "outTemp", "outHumidity", "windSpeed", "rain", "lightning_strike_count", "lightning_distance", "conditions"]
     target = out_dir or new_version_path(warehouse_path(spark, "five_minute_readings"))
-    H.five_minute_readings(observations(spark, data_dir, measures)).select("station_id", "dateTime", "readings", *measures).write.mode("errorifexists").parquet(target)
+    tasks = task_count(read_table(spark, data_dir, "archive"))
+    H.five_minute_readings(observations(spark, data_dir, measures, tasks=tasks), tasks).select("station_id", "dateTime", "readings", *measures).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -16,6 +16,7 @@ partitioned or not, is de-duplicated as usual.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -27,6 +28,8 @@ from aeolus.sources.tables import ARCHIVE_SCHEMA, MEASURES, has_deliveries, read
 
 KEY = ["station_id", "dateTime"]
 DISTINCT_MARK = "_distinct_readings"
+# Readings that one task holds at once where a job deals them out by ``task_count``.
+TASK_ROWS = 100_000
 
 
 def nan_to_null(c: Column) -> Column:
@@ -48,12 +51,22 @@ def is_marked_distinct(spark: SparkSession, folder: str) -> bool:
     return keys is not None and keys["distinct_key"] == ",".join(KEY)
 
 
+def task_count(readings: DataFrame) -> int:
+    """How many tasks to deal ``readings`` out to, so that a task's memory doesn't grow with the archive.
+
+    Readings compress so well that tasks sized by their shuffled bytes hold millions of rows.
+    A stored table is counted from its files' footers.
+    """
+    return max(readings.sparkSession.sparkContext.defaultParallelism, math.ceil(readings.count() / TASK_ROWS))
+
+
 def clean_observations(raw: DataFrame, measures: Iterable[str] | None = None,
-                       distinct: bool = False) -> DataFrame:
+                       distinct: bool = False, tasks: int | None = None) -> DataFrame:
     """Distinct rows per (station_id, dateTime) with NaN measures as null.
 
     ``distinct`` states that ``raw`` holds no repeated keys (an ingested
-    archive), so the de-duplicating shuffle is left out.
+    archive), so the de-duplicating shuffle is left out. ``tasks`` is the number
+    of tasks that drop the copies (see ``task_count``).
     """
     measures = list(MEASURES if measures is None else measures)
     cols = [F.col(k) for k in KEY]
@@ -63,6 +76,8 @@ def clean_observations(raw: DataFrame, measures: Iterable[str] | None = None,
         else:
             cols.append(nan_to_null(F.col(m)).alias(m))
     rows = raw.select(*KEY, *measures)
+    if tasks and not distinct:
+        rows = rows.repartition(tasks, *KEY)
     return (rows if distinct else rows.dropDuplicates(KEY)).select(*cols)
 
 
@@ -110,7 +125,7 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
                  since: int | None = None, until: int | None = None,
                  since_exclusive: bool = False, zone: bool = False,
                  raw: DataFrame | None = None, where: Column | None = None,
-                 keep_copies: bool = False) -> DataFrame:
+                 keep_copies: bool = False, tasks: int | None = None) -> DataFrame:
     """Distinct, NaN-free observations, optionally bounded in time and zoned.
 
     ``since``/``until`` are epoch seconds; ``until`` is inclusive. With
@@ -120,7 +135,8 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
     stored rows it holds for, before copies are dropped (copies are equal, so the
     result is the same); NaN counts as larger than any number there. ``keep_copies``
     leaves re-delivered copies in, and the shuffle that drops them out: for the
-    newest reading or an extreme, which copies can't change.
+    newest reading or an extreme, which copies can't change. ``tasks`` is the number of
+    tasks that drop copies.
     """
     if raw is None:
         raw = read_table(spark, data_dir, "archive")
@@ -142,7 +158,7 @@ def observations(spark: SparkSession, data_dir: str, measures: Iterable[str] | N
         raw = raw.filter(F.col("dateTime") <= until)
     if where is not None:
         raw = raw.filter(where)
-    obs = clean_observations(raw, measures, distinct=ingested or keep_copies)
+    obs = clean_observations(raw, measures, distinct=ingested or keep_copies, tasks=tasks)
     obs = obs.withColumn("ts", F.timestamp_seconds("dateTime"))
     if zone:
         obs = with_zone(obs, read_stations(spark, data_dir))
