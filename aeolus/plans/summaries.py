@@ -251,12 +251,13 @@ def archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     target = out_dir or new_version_path(warehouse_path(spark, "observations"))
     raw = (read_archive_jdbc(spark, jdbc_url, jdbc_table, jdbc_properties)
            if jdbc_url is not None else None)
-    obs = with_week(observations(spark, data_dir, MEASURES + ["conditions"], zone=True, raw=raw))
+    tasks = task_count(read_table(spark, data_dir, "archive") if raw is None else raw)
+    obs = with_week(observations(spark, data_dir, MEASURES + ["conditions"], zone=True, raw=raw, tasks=tasks))
     cols = ["station_id", "dateTime", "ts", "local_date"] + MEASURES + ["conditions"]
     # Range partitioning keeps each output file to a contiguous run of
     # (date, station, time): a busy date is split across tasks by its sampled
     # size rather than landing whole in one task.
-    (obs.select(cols).repartitionByRange("local_date", "station_id", "dateTime")
+    (obs.select(cols).repartitionByRange(tasks, "local_date", "station_id", "dateTime")
      .sortWithinPartitions("local_date", "station_id", "dateTime")
      .write.mode("errorifexists").partitionBy("local_date").parquet(target))
     mark_distinct(spark, target)
