@@ -97,12 +97,12 @@ def five_minute_readings(obs: DataFrame, tasks: int) -> DataFrame:
             .withColumnRenamed("end", "dateTime"))
 
 
-def rain_ahead(obs: DataFrame) -> DataFrame:
+def rain_ahead(obs: DataFrame, tasks: int) -> DataFrame:
     """Millimetres of rain in the 24 hours after each reading; null without a rain value in that time.
 
     They are what falls after the reading on its own day, and on the next one up to
     the same time. Both are running sums within a day, so a station that logs every
-    few seconds costs no more per reading.
+    few seconds costs no more per reading. ``tasks`` tasks share the days.
     """
     at = F.col("dateTime")
     rows = obs.select("station_id", F.inline(F.array(
@@ -115,9 +115,10 @@ def rain_ahead(obs: DataFrame) -> DataFrame:
     def part(total: Column) -> Column:
         return F.when(F.col("own"), total.over(day) - total.over(until)).otherwise(total.over(until))
 
-    return (rows.withColumn("day", F.floor(F.col("at") / DAY))
+    return (rows.withColumn("day", F.floor(F.col("at") / DAY)).repartition(tasks, "station_id", "day")
             .withColumns({"inches": part(F.sum(wet)), "values": part(F.count("rain"))})
-            .groupBy("station_id", F.col("reading").alias("dateTime")).agg(F.sum("inches").alias("inches"), F.sum("values").alias("values"))
+            .select("station_id", F.col("reading").alias("dateTime"), "inches", "values").repartition(tasks, "station_id", "dateTime")
+            .groupBy("station_id", "dateTime").agg(F.sum("inches").alias("inches"), F.sum("values").alias("values"))
             .select("station_id", "dateTime", F.when(F.col("values") > 0, inches_to_mm(F.col("inches").cast("double"))).alias("rain_next")))
 
 

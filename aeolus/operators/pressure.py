@@ -26,8 +26,11 @@ CHUNK_S = 86400
 OUTLOOK_DEFAULT = "Mixed or stable weather"
 
 
-def pressure_windows(obs: DataFrame) -> DataFrame:
-    """recent, previous and delta for every distinct reading (``station_id``, ``dateTime``)."""
+def pressure_windows(obs: DataFrame, tasks: int | None = None) -> DataFrame:
+    """recent, previous and delta for every distinct reading (``station_id``, ``dateTime``).
+
+    ``tasks`` is the number of tasks that share the chunks, by default Spark's choice.
+    """
     base = obs.select("station_id", "dateTime", inhg_to_hpa(F.col("barometer")).alias("b"))
     now = base.withColumn("kind", F.lit(0))
     shifted = base.withColumn("dateTime", F.col("dateTime") + LOOKBACK_S).withColumn("kind", F.lit(1))
@@ -35,6 +38,8 @@ def pressure_windows(obs: DataFrame) -> DataFrame:
     halo = (rows.filter(F.col("dateTime") - F.col("chunk") * CHUNK_S >= CHUNK_S - WINDOW_S)
             .withColumn("chunk", F.col("chunk") + 1).withColumn("halo", F.lit(True)))
     rows = rows.withColumn("halo", F.lit(False)).unionByName(halo)
+    if tasks:
+        rows = rows.repartition(tasks, "station_id", "chunk")
     w = (Window.partitionBy("station_id", "chunk").orderBy("dateTime")
          .rangeBetween(-(WINDOW_S - 1), 0))
     out = (rows.withColumn("recent", F.avg(F.when(F.col("kind") == 0, F.col("b"))).over(w))
